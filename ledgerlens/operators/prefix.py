@@ -8,8 +8,8 @@ that owns a third of all movements, that task does almost all the work.
 
 1. collapses ties: one row per (part, order value), via a partial aggregate;
 2. for parts with many distinct values only, splits the value range into
-   ``grid`` range buckets at approximate quantiles (a mergeable sketch, so a
-   hot part is aggregated map-side);
+   ``grid`` range buckets at approximate quantiles (a mergeable sketch
+   computed with the part totals, so a hot part is aggregated map-side);
 3. runs the running sum inside each (part, bucket), many small tasks;
 4. adds the bucket's offset, a running sum over the small bucket-total table.
 
@@ -43,7 +43,8 @@ def ordered_cumulative(
     ``m``: ``m`` (its sum at this value), ``m_upto`` (over values <= this one),
     ``m_before`` (over values < this one) and ``m_total`` (over the part).
     Rows whose ``order_col`` is NULL are ignored.  Measures are summed, so
-    pass counts as ``F.lit(1)`` and flags as 0/1 columns.
+    pass counts as ``F.lit(1)`` and flags as 0/1 columns.  ``order_col`` must
+    be numeric, a date or a timestamp (the types approximate quantiles take).
     """
     parts = list(part_cols)
     names = list(measures)
@@ -54,24 +55,22 @@ def ordered_cumulative(
     # 1. one row per (part, value): partial aggregation before the shuffle
     agg = base.groupBy(*parts, order_col).agg(*[F.sum(measures[m]).alias(m) for m in names])
 
-    # 2. parts too large for one task get quantile bucket bounds
-    sizes = agg.groupBy(*parts).agg(
-        F.count(F.lit(1)).alias("_vals"), *[F.sum(m).alias(f"{m}_total") for m in names]
-    )
-    heavy = sizes.where(F.col("_vals") > values_per_bucket).select(*parts)
+    # 2. per part: size, totals and quantile bounds in one aggregation; only
+    #    parts with more distinct values than one task should take are split
     fracs = [i / grid for i in range(1, grid)]
-    bounds = (
-        agg.join(heavy, parts, "left_semi")
-        .groupBy(*parts)
-        .agg(F.percentile_approx(F.col(order_col).cast("double"), fracs, accuracy).alias("_bounds"))
+    sizes = agg.groupBy(*parts).agg(
+        F.count(F.lit(1)).alias("_vals"),
+        F.percentile_approx(F.col(order_col), fracs, accuracy).alias("_bounds"),
+        *[F.sum(m).alias(f"{m}_total") for m in names],
     )
-    order_value = F.col(order_col).cast("double")
-    tagged = agg.join(bounds, parts, "left").withColumn(
+    order_value = F.col(order_col)
+    tagged = agg.join(sizes.select(*parts, "_vals", "_bounds"), parts).withColumn(
         "_bucket",
-        F.when(F.col("_bounds").isNull(), F.lit(0)).otherwise(
+        F.when(F.col("_vals") <= values_per_bucket, F.lit(0)).otherwise(
             F.size(F.filter("_bounds", lambda b: b < order_value))
         ),
-    ).drop("_bounds")
+    ).drop("_bounds", "_vals")
+    sizes = sizes.drop("_bounds")
 
     # 3. bucket offsets from the small bucket-total table
     before = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

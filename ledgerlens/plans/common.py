@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from ledgerlens.operators.snapshots import latest_delivery
 from ledgerlens.sources.tables import read_table
 
 PANEL_KEYS = ["holder_id", "reference_date"]
@@ -45,13 +46,18 @@ def dedupe_movements(spark: SparkSession, base_dir: str, columns: list[str] | No
     return mv.dropDuplicates(["movement_id"])
 
 
-def latest_delivery(df: DataFrame, key: list[str], version: str = "loaded_at") -> DataFrame:
-    """Per key, the row with the greatest ``version`` (exact copies count once).
+def persist_table(
+    spark: SparkSession, df: DataFrame, job: str, partition_by: list[str] | None = None
+) -> DataFrame:
+    """Write ``df`` to a new folder under the shared checkpoint root and return the written table.
 
-    A max-by aggregate instead of a ranked window: the partial aggregate runs
-    map-side, so a hot key does not land whole in one task.
+    Reading the written table back cuts the lineage: a lost executor later
+    recomputes from these files, not from the raw inputs.
     """
-    others = [c for c in df.columns if c not in key]
-    packed = F.struct(*[F.col(version).alias("_v")], *[F.col(c) for c in others])
-    agg = df.groupBy(*key).agg(F.max(packed).alias("_r"))
-    return agg.select(*key, *[F.col(f"_r.{c}").alias(c) for c in others]).select(*df.columns)
+    from ledgerlens.session import run_folder
+    from ledgerlens.sources.tables import write_table
+
+    path = run_folder(spark, job)
+    write_table(df, path, mode="overwrite", partition_by=partition_by)
+    out = spark.read.parquet(path)
+    return out.select(*[F.col(f"`{c}`") for c in df.columns])
