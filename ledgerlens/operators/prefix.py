@@ -41,7 +41,8 @@ def ordered_cumulative(
 
     Returns one row per (part, distinct order value) with, for every measure
     ``m``: ``m`` (its sum at this value), ``m_upto`` (over values <= this one),
-    ``m_before`` (over values < this one) and ``m_total`` (over the part).
+    ``m_before`` (over values < this one) and ``m_total`` (over the part),
+    plus ``values_total``, the number of distinct order values in the part.
     Rows whose ``order_col`` is NULL are ignored.  Measures are summed, so
     pass counts as ``F.lit(1)`` and flags as 0/1 columns.  ``order_col`` must
     be numeric, a date or a timestamp (the types approximate quantiles take).
@@ -94,8 +95,8 @@ def ordered_cumulative(
         *names,
         *[F.coalesce(F.sum(m).over(within), F.lit(0)).alias(f"_in_{m}") for m in names],
     )
-    out = running.join(offsets, parts + ["_bucket"]).join(sizes.drop("_vals"), parts)
-    cols = [*parts, order_col]
+    out = running.join(offsets, parts + ["_bucket"]).join(sizes, parts)
+    cols = [*parts, order_col, F.col("_vals").alias("values_total")]
     for m in names:
         upto = (F.col(f"_off_{m}") + F.col(f"_in_{m}"))
         cols += [

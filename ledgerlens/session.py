@@ -64,3 +64,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared checkpoint root."""
     return os.path.join(checkpoint_root(spark), job, uuid.uuid4().hex)
+
+
+def materialize(df):
+    """Write ``df`` under the shared checkpoint folder and return the written table.
+
+    Used for intermediate tables that a job reads several times (for example
+    the per-feature, per-value statistics of binning): they are computed once,
+    survive executor loss as files, and keep later plans short.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, "materialized")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

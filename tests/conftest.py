@@ -22,7 +22,9 @@ def spark():
         SparkSession.builder.master("local[8]")
         .appName("ledgerlens-tests")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.adaptive.enabled", "true")
+        # adaptive re-planning pays off on large data; on test-sized inputs it
+        # only adds per-stage latency, and results do not depend on it
+        .config("spark.sql.adaptive.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
