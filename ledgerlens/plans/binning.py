@@ -134,3 +134,106 @@ def special_value_bins(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("count"), F.count_if(F.col("target") == 1).cast("long").alias("events")
     )
     return agg.withColumn("rate", F.col("events") / F.col("count"))
+
+
+def _application_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    from ledgerlens.operators.monotone import value_stats
+
+    return value_stats(application_long(spark, base_dir))
+
+
+def monotone_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Adjacent distinct values of each application feature pooled to a strictly monotone bad rate."""
+    from ledgerlens.operators.monotone import monotone_blocks as blocks_of
+
+    return blocks_of(_application_values(spark, base_dir))
+
+
+def smoothed_woe_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Goods-over-bads WoE and IV of the monotone blocks, one-class blocks smoothed by half a count."""
+    from ledgerlens.operators.monotone import smoothed_woe
+
+    return smoothed_woe(monotone_blocks(spark, base_dir))
+
+
+def _cut_report(spark: SparkSession, base_dir: str, cut_fn) -> DataFrame:
+    long = application_long(spark, base_dir)
+    from ledgerlens.operators.monotone import value_stats
+
+    cuts = cut_fn(value_stats(long))
+    pos = bn.value_positions(long)
+    return bn.bin_report(pos, bn.missing_counts(long), cuts)
+
+
+def isotonic_bins(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bins cut at the level sets of an isotonic fit of the bad flag (direction from Spearman's sign)."""
+    from ledgerlens.operators.monotone import isotonic_cuts
+
+    return _cut_report(spark, base_dir, isotonic_cuts)
+
+
+def monotone_kmeans_bins(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monotone bins cut at the maxima of 1-D k-means clusters, plus two median cut candidates."""
+    from ledgerlens.operators.monotone import kmeans_cuts
+
+    return _cut_report(spark, base_dir, kmeans_cuts)
+
+
+def tree_bins(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bins cut from one regression tree of the bad flag, pooled to a monotone rate."""
+    from ledgerlens.operators.monotone import tree_cuts
+
+    return _cut_report(spark, base_dir, tree_cuts)
+
+
+def optimal_binning(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Constrained optimal binning: monotone blocks merged by t-test under count, size and bad limits."""
+    from ledgerlens.operators.monotone import optimal_bins
+
+    return optimal_bins(monotone_blocks(spark, base_dir), mode="Stats")
+
+
+def optimal_bins_size(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Constrained optimal binning with stronger size penalties and absorption of undersized bins."""
+    from ledgerlens.operators.monotone import optimal_bins
+
+    return optimal_bins(monotone_blocks(spark, base_dir), mode="Size")
+
+
+SEGMENT_FEATURE, SEGMENT_RESPONSE = "age", "income_est"
+
+
+def segment_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Age intervals over which mean estimated income is monotone, with panel aggregates per interval.
+
+    Rows are assigned to intervals by their start points (outer bounds open to
+    -inf / +inf), so rows without income still land in an interval.
+    """
+    from ledgerlens.operators.monotone import monotone_segments
+
+    p = panel(spark, base_dir)
+    x = F.col(SEGMENT_FEATURE).cast("double")
+    r = F.col(SEGMENT_RESPONSE).cast("double")
+    fit = p.where(x.isNotNull() & r.isNotNull()).groupBy(x.alias("x")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(r).alias("s")
+    ).withColumn("feature_name", F.lit(SEGMENT_FEATURE))
+    segs = monotone_segments(fit.select("feature_name", "x", "n", "s"))
+    # at most one row per distinct value of one feature: a small bound table
+    bounds = segs.groupBy("feature_name").agg(F.array_sort(F.collect_list(F.struct("start", "segment_no"))).alias("b"))
+    rows = p.where(x.isNotNull()).select(
+        x.alias("x"), r.alias("r"), F.col("target"), F.col("ext_score"), F.lit(SEGMENT_FEATURE).alias("feature_name")
+    )
+    j = rows.join(F.broadcast(bounds), "feature_name")
+    seg_no = F.greatest(F.size(F.filter("b", lambda e: e["start"] <= F.col("x"))), F.lit(1))
+    agg = j.groupBy("feature_name", seg_no.alias("segment_no")).agg(
+        F.count(F.lit(1)).cast("long").alias("rows"), F.avg("r").alias("response_mean"),
+        F.avg("target").alias("target_rate"), F.avg("ext_score").alias("ext_score_mean"),
+    )
+    out = agg.join(segs, ["feature_name", "segment_no"])
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("feature_name")
+    start = F.when(F.col("segment_no") == F.min("segment_no").over(w), F.lit(float("-inf"))).otherwise(F.col("start"))
+    end = F.when(F.col("segment_no") == F.max("segment_no").over(w), F.lit(float("inf"))).otherwise(F.col("end"))
+    return out.select("feature_name", "segment_no", start.alias("start"), end.alias("end"), "rows",
+                      "response_mean", "target_rate", "ext_score_mean")
