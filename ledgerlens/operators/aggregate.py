@@ -135,20 +135,10 @@ def unpivot(
     return casted.unpivot([q(i) for i in ids], [q(c) for c in cols], name_col, value_col)
 
 
-def signed_category_stats(
-    df: DataFrame,
-    key: str,
-    category_col: str,
-    value_col: str,
-    categories: Sequence[str],
-    all_label: str = "all",
-) -> DataFrame:
-    """Per key, category (plus ``all``) and sign (in / out / tot): rounded sum, count, mean,
-    absolute deviation, damped coefficient of variation, max and min.
+def category_cells(df: DataFrame, key: str, category_col: str, value_col: str, all_label: str = "all") -> DataFrame:
+    """Each movement exploded into the (category, sign) cells it feeds: at most four.
 
-    Each movement feeds at most four (category, sign) cells, so the rows are
-    exploded into their cells and aggregated once; cells without rows are
-    filled from the key x category x sign grid with count 0.
+    Rows with a NULL value feed no cell.  Signs: 'in' v > 0, 'out' v < 0, 'tot' v <> 0.
     """
     v = F.col(value_col)
     cells = F.filter(
@@ -163,9 +153,14 @@ def signed_category_stats(
         lambda s: s["hit"],
     )
     rows = df.where(v.isNotNull()).select(key, F.col(value_col).alias("_amount"), F.explode(cells).alias("_c"))
+    return rows.select(key, F.col("_c.category").alias("category"), F.col("_c.sign").alias("sign"), "_amount")
+
+
+def cell_aggregates(cells: DataFrame, key: str) -> DataFrame:
+    """Mergeable aggregate state of each (key, category, sign) cell (usable in streaming too)."""
     vd = F.col("_amount").cast("double")
     av = F.abs(vd)
-    stats = rows.groupBy(key, F.col("_c.category").alias("category"), F.col("_c.sign").alias("sign")).agg(
+    return cells.groupBy(key, "category", "sign").agg(
         F.count(vd).alias("_n"),
         F.sum("_amount").alias("_sum"),
         F.stddev_samp(av).alias("_s_samp"),
@@ -174,6 +169,11 @@ def signed_category_stats(
         F.max(vd).alias("_max"),
         F.min(vd).alias("_min"),
     )
+
+
+def finish_cell_stats(stats: DataFrame, keys: DataFrame, key: str, categories: Sequence[str],
+                      all_label: str = "all") -> DataFrame:
+    """Rounded statistics on the full key x category x sign grid; empty cells get count 0."""
     out = stats.select(
         key, "category", "sign",
         F.round(F.round(F.col("_sum"), 2).cast("double"), 4).alias("round_sum"),
@@ -187,9 +187,28 @@ def signed_category_stats(
     )
     labels = [*categories, all_label]
     grid_cells = F.array(*[F.struct(F.lit(c).alias("category"), F.lit(s).alias("sign")) for c in labels for s in ("in", "out", "tot")])
-    grid = df.select(key).distinct().select(key, F.inline(grid_cells))
+    grid = keys.select(key).distinct().select(key, F.inline(grid_cells))
     full = grid.join(out, [key, "category", "sign"], "left")
     return full.select(
         key, "category", "sign", "round_sum", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
         "mean", "abs_stddev", "abs_cv", "max", "min",
     )
+
+
+def signed_category_stats(
+    df: DataFrame,
+    key: str,
+    category_col: str,
+    value_col: str,
+    categories: Sequence[str],
+    all_label: str = "all",
+) -> DataFrame:
+    """Per key, category (plus ``all``) and sign (in / out / tot): rounded sum, count, mean,
+    absolute deviation, damped coefficient of variation, max and min.
+
+    Each movement feeds at most four (category, sign) cells, so the rows are
+    exploded into their cells and aggregated once (map-side combine); cells
+    without rows are filled from the key x category x sign grid with count 0.
+    """
+    stats = cell_aggregates(category_cells(df, key, category_col, value_col, all_label), key)
+    return finish_cell_stats(stats, df, key, categories, all_label)

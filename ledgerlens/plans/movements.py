@@ -143,3 +143,17 @@ def write_ingest(valid: DataFrame, bad: DataFrame, root: str) -> None:
     """Write the clean table by booking month and the quarantine; overwrite makes a rerun write each row once."""
     valid.write.mode("overwrite").partitionBy("booking_month").parquet(f"{root}/movements")
     bad.write.mode("overwrite").parquet(f"{root}/quarantine")
+
+
+def movement_features_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-holder movement statistics maintained by a restartable stream over the movement table."""
+    import os
+
+    from ledgerlens.session import run_folder
+    from ledgerlens.streaming.movement_stream import movement_features_from_stream, run_movement_stream
+
+    root = run_folder(spark, "movement_stream")
+    schema = spark.read.parquet(os.path.join(base_dir, "movements.parquet")).schema
+    run_movement_stream(spark, base_dir, schema, os.path.join(root, "table"), os.path.join(root, "checkpoint"),
+                        pattern="movements.parquet")
+    return movement_features_from_stream(spark, os.path.join(root, "table"))
