@@ -18,7 +18,9 @@ def logit(p: Column) -> Column:
 
 
 def clip_probability(p: Column, eps: float = 1e-15) -> Column:
-    return F.least(F.greatest(p.cast("double"), F.lit(eps)), F.lit(1.0 - eps))
+    """``p`` clipped to [eps, 1-eps]; NULL stays NULL (least/greatest alone would skip it)."""
+    d = p.cast("double")
+    return F.when(d.isNull(), F.lit(None).cast("double")).otherwise(F.least(F.greatest(d, F.lit(eps)), F.lit(1.0 - eps)))
 
 
 def log_loss(y: Column, p: Column, eps: float = 1e-15) -> Column:

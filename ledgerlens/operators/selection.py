@@ -53,26 +53,35 @@ def target_correlation(df: DataFrame, features: Sequence[str], target: str) -> D
     return wide.select(F.inline(rows))
 
 
-def correlation_pairs(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Upper triangle of the pairwise-complete correlation matrix, one row per pair in column order."""
+def correlation_pairs(df: DataFrame, features: Sequence[str], block: int = 48) -> DataFrame:
+    """Upper triangle of the pairwise-complete correlation matrix, one row per pair in column order.
+
+    Pairs are aggregated in blocks of ``block`` pairs: each block is one
+    algebraic aggregation over the (pruned) input, which keeps generated code
+    small for wide tables.
+    """
     cols = [missing_as_null(q(f)) for f in features]
-    exprs, meta = [], []
-    k = 0
-    for i in range(len(features)):
-        for j in range(i + 1, len(features)):
-            a, b = cols[i], cols[j]
-            exprs += [F.count_if(a.isNotNull() & b.isNotNull()).alias(f"n{k}"), pearson(b, a).alias(f"r{k}")]
-            meta.append((features[i], features[j], k))
-            k += 1
+    meta = [(i, j) for i in range(len(features)) for j in range(i + 1, len(features))]
     if not meta:
         return df.sparkSession.createDataFrame([], "feature_1 string, feature_2 string, n bigint, r double")
-    wide = df.agg(*exprs)
-    rows = F.array(*[
-        F.struct(F.lit(a).alias("feature_1"), F.lit(b).alias("feature_2"), F.col(f"n{k}").cast("long").alias("n"),
-                 _r(F.col(f"r{k}"), F.col(f"n{k}")).alias("r"))
-        for a, b, k in meta
-    ])
-    return wide.select(F.inline(rows))
+    parts = []
+    for start in range(0, len(meta), block):
+        chunk = meta[start:start + block]
+        exprs = []
+        for k, (i, j) in enumerate(chunk):
+            a, b = cols[i], cols[j]
+            exprs += [F.count_if(a.isNotNull() & b.isNotNull()).alias(f"n{k}"), pearson(b, a).alias(f"r{k}")]
+        wide = df.agg(*exprs)
+        rows = F.array(*[
+            F.struct(F.lit(features[i]).alias("feature_1"), F.lit(features[j]).alias("feature_2"),
+                     F.col(f"n{k}").cast("long").alias("n"), _r(F.col(f"r{k}"), F.col(f"n{k}")).alias("r"))
+            for k, (i, j) in enumerate(chunk)
+        ])
+        parts.append(wide.select(F.inline(rows)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def f_regression(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:

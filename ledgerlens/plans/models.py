@@ -356,3 +356,91 @@ def project_2d(spark: SparkSession, base_dir: str) -> DataFrame:
     num, _ = m.feature_columns(p)
     p = m.numeric_inputs(p, num, fill="zero")
     return principal_projection(p, PANEL_KEYS, num)
+
+
+MUST_HAVE = ["ext_score", "age", "tenure_months"]  # features always offered to the models
+
+
+def screen_features(spark: SparkSession, base_dir: str, corr_threshold: float = 0.7) -> list[tuple[str, str, float, str]]:
+    """Univariate screening on the training quarters: (feature, family, relevance, reason) rows.
+
+    Drops near-empty, constant and class-invariant features, then within each
+    name family (the name up to the first '_') links features with
+    |r| >= ``corr_threshold`` and keeps the one most correlated with the
+    target from each linked group; must-have features are added back.
+    """
+    from ledgerlens.operators import selection as sel
+
+    p = panel(spark, base_dir).where(F.col("reference_date") < _date(TEST_DATE))
+    num, _ = m.feature_columns(p)
+    prof = {r["feature_name"]: r["keep"] for r in sel.feature_profile(p, num, "target").collect()}
+    rel = {r["feature_name"]: abs(r["r"]) for r in sel.target_correlation(p, num, "target").collect()}
+    kept = [f for f in num if prof.get(f)]
+    pairs = [(r["feature_1"], r["feature_2"], r["r"]) for r in sel.correlation_pairs(p, kept).collect()]
+    parent = {f: f for f in kept}
+
+    def find(f):
+        while parent[f] != f:
+            parent[f] = parent[parent[f]]
+            f = parent[f]
+        return f
+
+    family = {f: f.split("_")[0] for f in kept}
+    for a, b, r in pairs:
+        if family[a] == family[b] and abs(r) >= corr_threshold:
+            parent[find(b)] = find(a)
+    groups: dict[str, list[str]] = {}
+    for f in kept:
+        groups.setdefault(find(f), []).append(f)
+    chosen = {max(g, key=lambda f: (rel.get(f, 0.0), -kept.index(f))) for g in groups.values()}
+    rows = [(f, family[f], float(rel.get(f, 0.0)), "screened") for f in kept if f in chosen]
+    for f in MUST_HAVE:
+        if f in num and f not in chosen:
+            rows.append((f, f.split("_")[0], float(rel.get(f, 0.0)), "must_have"))
+    return rows
+
+
+def univariate_screening(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The screened feature list of the training panel, written as a table."""
+    rows = screen_features(spark, base_dir)
+    df = spark.createDataFrame(rows, "feature_name string, family string, relevance double, reason string")
+    path = run_folder(spark, "feature_list")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def multivariate_selection(spark: SparkSession, base_dir: str, bags: int = 10, bag_share: float = 0.3,
+                           quantiles: int = 50, parallel: int = 8) -> DataFrame:
+    """Rank screened features by importance averaged over bagged boosted fits, then score nested
+    top-ranked subsets on the validation quarter and mark the best subset (validation PR area)."""
+    from ledgerlens.operators.sampling import hash_unit
+
+    feats = [r[0] for r in screen_features(spark, base_dir)]
+    p, num, txt = prepared_panel(spark, base_dir)
+    train, _ = _quarter_split(p)
+    fit_rows, valid_rows = train.where(~F.col("is_validation")), train.where(F.col("is_validation"))
+
+    def bag_importance(b):
+        rows = fit_rows.where(hash_unit(PANEL_KEYS, 42, f"bag{b}") < bag_share)
+        model = m.fit_pipeline(rows, feats, [], m.gbt_classifier(max_iter=10, depth=3, validation=None, seed=42 + b))
+        return model.stages[-1].featureImportances.toArray()
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        imps = list(pool.map(bag_importance, range(bags)))
+    mean_imp = [sum(v[i] for v in imps) / len(imps) for i in range(len(feats))]
+    ranking = [f for _, _, f in sorted(((-mean_imp[i], i, f) for i, f in enumerate(feats)))]
+    sizes = sorted({max(1, math.ceil(q * len(ranking) / quantiles)) for q in range(1, quantiles + 1)})
+
+    def score_subset(k):
+        cols = ranking[:k]
+        model = m.fit_pipeline(fit_rows, cols, [], m.gbt_classifier(max_iter=10, depth=3, validation=None))
+        s = m.score(model, valid_rows, ["target"])
+        return k, ev.pr_auc(s, "pred", "target").first()["pr_auc"]
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        results = list(pool.map(score_subset, sizes))
+    best_k = max(results, key=lambda t: (t[1] if t[1] is not None else -1.0, -t[0]))[0]
+    rows = [(i + 1, k, float(a) if a is not None else None, k == best_k, ranking[:k]) for i, (k, a) in enumerate(results)]
+    return spark.createDataFrame(
+        rows, "run int, n_features int, validation_pr_auc double, chosen boolean, feature_names array<string>"
+    )

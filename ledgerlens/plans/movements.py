@@ -104,7 +104,9 @@ def filter_population(spark: SparkSession, base_dir: str) -> DataFrame:
     mv = table(spark, base_dir, "movements")
     spend = F.col("category").isin("POS_PAYMENT", "DIRECT_DEBIT") & (F.col("amount") <= -100)
     no_channel = F.col("channel").isNull() & (F.col("currency") == "EUR")
-    return mv.where(F.coalesce(spend, F.lit(False)) | F.coalesce(no_channel, F.lit(False)))
+    # a NULL part is not true, so NULL OR x keeps exactly the rows where x holds;
+    # written without coalesce the whole predicate reaches the parquet scan
+    return mv.where(spend | no_channel)
 
 
 def validate_movements(mv: DataFrame, holders: DataFrame) -> tuple[DataFrame, DataFrame]:

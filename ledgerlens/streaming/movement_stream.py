@@ -21,11 +21,12 @@ CELL_KEY = ["holder_id", "category", "sign"]
 
 
 def movement_cell_stream(movements: DataFrame) -> DataFrame:
-    """Streaming cell aggregates; a marker cell per holder keeps holders with only NULL amounts."""
+    """Streaming cell aggregates, and the (holder, category) pairs seen, NULL amounts included."""
     rows = movements.dropDuplicates(["movement_id"])
     cells = category_cells(rows, "holder_id", "category", "amount")
     stats = cell_aggregates(cells, "holder_id")
-    seen = rows.groupBy("holder_id").agg(F.count(F.lit(1)).alias("_rows"))
+    # every (holder, category) seen, NULL amounts included: the grid of the final table
+    seen = rows.groupBy("holder_id", "category").agg(F.count(F.lit(1)).alias("_rows"))
     return stats, seen
 
 
@@ -71,7 +72,7 @@ def run_movement_stream(
     stats, seen = movement_cell_stream(stream)
     q1 = (stats.writeStream.outputMode("update").foreachBatch(_upsert(target, "cells", CELL_KEY))
           .option("checkpointLocation", os.path.join(checkpoint, "cells")).trigger(availableNow=True).start())
-    q2 = (seen.writeStream.outputMode("update").foreachBatch(_upsert(target, "holders", ["holder_id"]))
+    q2 = (seen.writeStream.outputMode("update").foreachBatch(_upsert(target, "holders", ["holder_id", "category"]))
           .option("checkpointLocation", os.path.join(checkpoint, "holders")).trigger(availableNow=True).start())
     q1.awaitTermination()
     q2.awaitTermination()
@@ -86,5 +87,5 @@ def movement_features_from_stream(spark: SparkSession, target: str) -> DataFrame
     """The feature table from the streamed state: rounded statistics on the full cell grid."""
     cells = current_table(spark, target, "cells")
     holders = current_table(spark, target, "holders")
-    cats = sorted(r[0] for r in cells.select("category").distinct().collect() if r[0] not in (None, "all"))
+    cats = sorted(r[0] for r in holders.select("category").distinct().collect() if r[0] is not None)
     return finish_cell_stats(cells, holders, "holder_id", cats)
