@@ -1,0 +1,47 @@
+"""Extension points for user code: Arrow-backed Python UDFs, pandas UDFs and table functions.
+
+The library's own operators are native expressions; these wrappers are for
+business rules that only exist as Python.  All of them use Arrow batches,
+never row-at-a-time pickling.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+
+def scalar_udf(fn: Callable, return_type: DataType | str):
+    """A Python function of several columns and literals, evaluated with Arrow (may return None)."""
+    return F.udf(fn, return_type, useArrow=True)
+
+
+def array_udf(fn: Callable, element_type: str = "double"):
+    """A Python function that takes or returns an array; the declared type guards silent NULLs."""
+    return F.udf(fn, f"array<{element_type}>", useArrow=True)
+
+
+def series_udf(fn: Callable[[pd.Series], pd.Series], return_type: str):
+    """A vectorised Series -> Series function."""
+    return F.pandas_udf(fn, return_type)
+
+
+def iterator_udf(fn: Callable[[Iterator[pd.Series]], Iterator[pd.Series]], return_type: str):
+    """An Iterator[Series] -> Iterator[Series] function: set-up once per task, then batch by batch."""
+    return F.pandas_udf(fn, return_type)
+
+
+def grouped_map(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """A per-group pandas function with a declared output schema; groups must be bounded in size."""
+    return df.groupBy(*keys).applyInPandas(fn, schema)
+
+
+def transform_chain(df: DataFrame, *steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Chain table functions like methods, without monkey-patching DataFrame."""
+    for step in steps:
+        df = df.transform(step)
+    return df

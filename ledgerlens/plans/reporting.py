@@ -137,12 +137,13 @@ def portfolio_report(spark: SparkSession, base_dir: str) -> DataFrame:
     # all three parts are keyed by holder: the full joins share one partitioning
     out = funding.join(lending, "holder_id", "full").join(flow, "holder_id", "full")
     report_date = F.coalesce(F.col("_f_date"), F.col("_s_date"), F.col("_l_date"))
-    return out.select(
+    report = out.select(
         "holder_id", "stock_funding", "stock_deposits", "stock_securities", "stock_managed",
         "stock_funding_ly", "stock_deposits_ly", "stock_securities_ly", "stock_managed_ly",
         "stock_lending", "stock_lending_ly", "flow_funding", "flow_deposits", "flow_securities",
         "flow_managed", "flow_managed_booked", report_date.alias("report_date"),
     )
+    return persist_table(spark, report, "portfolio_report")
 
 
 def loan_balance_join(spark: SparkSession, base_dir: str) -> DataFrame:
