@@ -444,3 +444,28 @@ def multivariate_selection(spark: SparkSession, base_dir: str, bags: int = 10, b
     return spark.createDataFrame(
         rows, "run int, n_features int, validation_pr_auc double, chosen boolean, feature_names array<string>"
     )
+
+
+def _pattern_rows(spark: SparkSession, base_dir: str):
+    from ledgerlens.operators.neighbours import pattern_of, pattern_table
+
+    p = panel(spark, base_dir).where(F.col("reference_date") == _date(TEST_DATE))
+    num, _ = m.feature_columns(p)
+    rows = p.select("holder_id", pattern_of(num).alias("mask"))
+    return rows, pattern_table(rows, "holder_id"), len(num)
+
+
+def jaccard_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each holder of the last quarter, the 25 nearest other holders by Jaccard distance of feature patterns."""
+    from ledgerlens.operators.neighbours import exact_pattern_neighbours, holder_neighbours
+
+    rows, pats, _ = _pattern_rows(spark, base_dir)
+    return holder_neighbours(rows, "holder_id", exact_pattern_neighbours(pats))
+
+
+def jaccard_neighbours_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate 25 nearest holders by Jaccard distance, via MinHash LSH over distinct feature patterns."""
+    from ledgerlens.operators.neighbours import approx_pattern_neighbours, holder_neighbours
+
+    rows, pats, nf = _pattern_rows(spark, base_dir)
+    return holder_neighbours(rows, "holder_id", approx_pattern_neighbours(pats, nf))
