@@ -127,21 +127,40 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(os.path.join(path, "model"))
 
 
-def rff_columns(cols: Sequence[str], dims: int = 100, gamma: float | None = None, seed: int = 7) -> list[Column]:
-    """Random Fourier features approximating an RBF kernel (Rahimi and Recht, 2007), as JVM expressions."""
-    import random
+def rff_matrix(d: int, dims: int = 100, gamma: float | None = None, seed: int = 7):
+    """Random Fourier feature weights approximating an RBF kernel (Rahimi and Recht, 2007)."""
+    import numpy as np
 
-    rng = random.Random(seed)
-    d = len(cols)
+    rng = np.random.default_rng(seed)
     g = gamma if gamma is not None else 1.0 / max(d, 1)
-    scale = math.sqrt(2.0 * g)
-    out = []
-    for k in range(dims):
-        w = [rng.gauss(0.0, 1.0) * scale for _ in range(d)]
-        b = rng.uniform(0.0, 2.0 * math.pi)
-        z = sum((F.col(c) * w_j for c, w_j in zip(cols, w)), F.lit(b))
-        out.append((F.cos(z) * math.sqrt(2.0 / dims)).alias(f"_rff{k}"))
-    return out
+    w = rng.normal(0.0, math.sqrt(2.0 * g), size=(d, dims))
+    b = rng.uniform(0.0, 2.0 * math.pi, size=dims)
+    return w, b
+
+
+def rff_features(df: DataFrame, input_col: str, keep: Sequence[str], w, b, out_col: str = "features") -> DataFrame:
+    """Map a standardised vector column to cos(x W + b) * sqrt(2 / D), batch by batch with numpy."""
+    import numpy as np
+    import pandas as pd
+    from pyspark.ml.functions import array_to_vector
+
+    dims = w.shape[1]
+    scale = math.sqrt(2.0 / dims)
+    src = df.select(*keep, vector_to_array(input_col).alias("_x"))
+    schema = src.select(*keep).schema.simpleString()[len("struct<"):-1].replace(":", " ")
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.vstack(pdf["_x"].to_numpy())
+            z = np.cos(x @ w + b) * scale
+            out = pdf[list(keep)].copy()
+            out["_f"] = list(z)
+            yield out
+
+    mapped = src.mapInPandas(run, f"{schema}, _f array<double>")
+    return mapped.select(*keep, array_to_vector("_f").alias(out_col))
 
 
 def fit_kernel_svm(train: DataFrame, numeric: Sequence[str], dims: int = 100, seed: int = 7):
@@ -149,16 +168,13 @@ def fit_kernel_svm(train: DataFrame, numeric: Sequence[str], dims: int = 100, se
     assembler = VectorAssembler(inputCols=list(numeric), outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="_std", withMean=True, withStd=True)
     prep = Pipeline(stages=[assembler, scaler]).fit(train)
+    w, b = rff_matrix(len(numeric), dims, seed=seed)
 
-    def expand(df: DataFrame) -> DataFrame:
-        s = prep.transform(df).withColumn("_z", vector_to_array("_std"))
-        zc = [F.col("_z")[i].alias(f"_s{i}") for i in range(len(numeric))]
-        s = s.select("*", *zc)
-        s = s.select("*", *rff_columns([f"_s{i}" for i in range(len(numeric))], dims=dims, seed=seed))
-        return VectorAssembler(inputCols=[f"_rff{k}" for k in range(dims)], outputCol="features").transform(s)
+    def expand(df: DataFrame, keep: Sequence[str]) -> DataFrame:
+        return rff_features(prep.transform(df), "_std", keep, w, b)
 
     # iterative solvers read the expanded rows many times: keep them for the fit only
-    tr = expand(train).select("target", "features").persist()
+    tr = expand(train, ["target"]).persist()
     try:
         svm = LinearSVC(labelCol="target", featuresCol="features", maxIter=50, regParam=0.01).fit(tr)
         margin = svm.transform(tr).select("target", vector_to_array("rawPrediction")[1].alias("m"))
@@ -169,7 +185,7 @@ def fit_kernel_svm(train: DataFrame, numeric: Sequence[str], dims: int = 100, se
         tr.unpersist()
 
     def predict(df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        m = svm.transform(expand(df)).select(*keep, vector_to_array("rawPrediction")[1].alias("m"))
+        m = svm.transform(expand(df, keep)).select(*keep, vector_to_array("rawPrediction")[1].alias("m"))
         p = calib.transform(VectorAssembler(inputCols=["m"], outputCol="mv").transform(m))
         return p.select(*keep, vector_to_array("probability")[1].alias("pred"))
 
