@@ -141,7 +141,6 @@ def rff_matrix(d: int, dims: int = 100, gamma: float | None = None, seed: int =
 def rff_features(df: DataFrame, input_col: str, keep: Sequence[str], w, b, out_col: str = "features") -> DataFrame:
     """Map a standardised vector column to cos(x W + b) * sqrt(2 / D), batch by batch with numpy."""
     import numpy as np
-    import pandas as pd
     from pyspark.ml.functions import array_to_vector
 
     dims = w.shape[1]

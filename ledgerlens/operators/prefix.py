@@ -8,8 +8,9 @@ that owns a third of all movements, that task does almost all the work.
 
 1. collapses ties: one row per (part, order value), via a partial aggregate;
 2. for parts with many distinct values only, splits the value range into
-   ``grid`` range buckets at approximate quantiles (a mergeable sketch
-   computed with the part totals, so a hot part is aggregated map-side);
+   ``grid`` range buckets at approximate quantiles (a mergeable sketch, so a
+   hot part is aggregated map-side); a part of V distinct values then sorts
+   about V / grid values per task;
 3. runs the running sum inside each (part, bucket), many small tasks;
 4. adds the bucket's offset, a running sum over the small bucket-total table.
 
@@ -20,6 +21,7 @@ of the value.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,14 +30,32 @@ from pyspark.sql import functions as F
 PART = "_part"
 
 
+def bucket_of(value: Column, bounds: Column, n_bounds: int) -> Column:
+    """Number of sorted ``bounds`` strictly below ``value``, in about 2*sqrt(n) comparisons.
+
+    A coarse pass over every ``step``-th bound finds the block, and a fine pass
+    counts inside it: all bounds before the block are below the value and all
+    after it are not.
+    """
+    step = max(1, int(math.isqrt(n_bounds)))
+    coarse = F.filter(
+        F.transform(F.sequence(F.lit(1), F.lit(max(n_bounds // step, 1))), lambda j: F.element_at(bounds, j * step)),
+        lambda b: b.isNotNull(),
+    )
+    g = F.size(F.filter(coarse, lambda b: b < value))
+    fine = F.slice(bounds, g * step + 1, F.lit(step - 1) if step > 1 else F.lit(1))
+    inside = F.size(F.filter(fine, lambda b: b < value)) if step > 1 else F.lit(0)
+    return g * step + inside
+
+
 def ordered_cumulative(
     df: DataFrame,
     part_cols: Sequence[str],
     order_col: str,
     measures: Mapping[str, Column],
     values_per_bucket: int = 200_000,
-    grid: int = 128,
-    accuracy: int = 20_000,
+    grid: int = 1024,
+    accuracy: int = 100_000,
 ) -> DataFrame:
     """Cumulative sums of ``measures`` along ``order_col`` within each part.
 
@@ -56,22 +76,25 @@ def ordered_cumulative(
     # 1. one row per (part, value): partial aggregation before the shuffle
     agg = base.groupBy(*parts, order_col).agg(*[F.sum(measures[m]).alias(m) for m in names])
 
-    # 2. per part: size, totals and quantile bounds in one aggregation; only
-    #    parts with more distinct values than one task should take are split
-    fracs = [i / grid for i in range(1, grid)]
+    # 2. per part: distinct values and totals; only parts with more distinct
+    #    values than one task should sort get quantile bounds, so the bound
+    #    arrays stay proportional to the number of heavy parts, not of parts
     sizes = agg.groupBy(*parts).agg(
-        F.count(F.lit(1)).alias("_vals"),
-        F.percentile_approx(F.col(order_col), fracs, accuracy).alias("_bounds"),
-        *[F.sum(m).alias(f"{m}_total") for m in names],
+        F.count(F.lit(1)).alias("_vals"), *[F.sum(m).alias(f"{m}_total") for m in names]
+    )
+    heavy = sizes.where(F.col("_vals") > values_per_bucket).select(*parts)
+    fracs = [i / grid for i in range(1, grid)]
+    bounds = (
+        agg.join(heavy, parts, "left_semi")
+        .groupBy(*parts)
+        .agg(F.percentile_approx(F.col(order_col), fracs, accuracy).alias("_bounds"))
     )
-    order_value = F.col(order_col)
-    tagged = agg.join(sizes.select(*parts, "_vals", "_bounds"), parts).withColumn(
+    tagged = agg.join(bounds, parts, "left").withColumn(
         "_bucket",
-        F.when(F.col("_vals") <= values_per_bucket, F.lit(0)).otherwise(
-            F.size(F.filter("_bounds", lambda b: b < order_value))
+        F.when(F.col("_bounds").isNull(), F.lit(0)).otherwise(
+            bucket_of(F.col(order_col), F.col("_bounds"), grid - 1)
         ),
-    ).drop("_bounds", "_vals")
-    sizes = sizes.drop("_bounds")
+    ).drop("_bounds")
 
     # 3. bucket offsets from the small bucket-total table
     before = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from ledgerlens.operators.snapshots import latest_delivery
 from ledgerlens.sources.tables import read_table
 
 PANEL_KEYS = ["holder_id", "reference_date"]
