@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import binning as bn
 from ledgerlens.plans.common import APPLICATION_FEATURES
-from tests import binning_reference as ref
+from tests import binning_rules as ref
 
 
 def _long(spark, rows):
