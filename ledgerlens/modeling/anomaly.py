@@ -134,5 +134,7 @@ def isolation_forest_scores(
 
     scored = rows.mapInPandas(score, f"{key_schema}, score double")
     cut = scored.agg(F.percentile_approx("score", 1.0 - contamination, 10_000).alias("_cut"))
-    out = scored.withColumn("_one", F.lit(0)).join(F.broadcast(cut.withColumn("_one", F.lit(0))), "_one")
+    from ledgerlens.operators.scalars import with_scalars
+
+    out = with_scalars(scored, cut)
     return out.select(*keys, "score", (F.col("score") >= F.col("_cut")).alias("is_anomaly"))

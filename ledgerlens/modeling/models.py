@@ -75,7 +75,9 @@ def class_weights(df: DataFrame, label: str = "target") -> DataFrame:
     """Add ``weight`` = N / (2 * N_class) for a balanced two-class fit (counts from one aggregation)."""
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_nc"))
     total = counts.agg(F.sum("_nc").alias("_n"))
-    w = counts.withColumn("_one", F.lit(0)).join(F.broadcast(total.withColumn("_one", F.lit(0))), "_one")
+    from ledgerlens.operators.scalars import with_scalars
+
+    w = with_scalars(counts, total)
     w = w.select(label, (F.col("_n") / (2.0 * F.col("_nc"))).alias("weight"))
     return df.join(F.broadcast(w), label)
 

@@ -25,10 +25,10 @@ def _div0(num: Column, den: Column) -> Column:
 
 
 def _one_row_join(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row table to every row (broadcast equi-join)."""
-    return df.withColumn("_one", F.lit(0)).join(
-        F.broadcast(one_row.withColumn("_one", F.lit(0))), "_one"
-    ).drop("_one")
+    """Attach the columns of a one-row table to every row (a scalar subquery, no join)."""
+    from ledgerlens.operators.scalars import with_scalars
+
+    return with_scalars(df, one_row)
 
 
 def percent_rank_table(df: DataFrame, score: str, part_cols: list[str], measures: dict) -> DataFrame:
@@ -249,10 +249,9 @@ def exact_quantile_values(df: DataFrame, value: str, part_cols: list[str], posit
     if part_cols:
         joined = cum.join(positions, list(part_cols))
     else:
-        # positions is a handful of rows: broadcast it against the value table
-        joined = cum.withColumn("_one", F.lit(0)).join(
-            F.broadcast(positions.withColumn("_one", F.lit(0))), "_one"
-        ).drop("_one")
+        # a handful of positions: one scalar array, tested on every value row
+        wanted = positions.agg(F.collect_list("pos").alias("_p")).select("_p").scalar()
+        return cum.where(F.exists(wanted, lambda p: (F.col("n_before") < p) & (p <= F.col("n_upto"))))
     return joined.where((F.col("n_before") < F.col("pos")) & (F.col("pos") <= F.col("n_upto")))
 
 

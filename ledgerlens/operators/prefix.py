@@ -27,7 +27,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PART = "_part"
 
 
 def bucket_of(value: Column, bounds: Column, n_bounds: int) -> Column:
@@ -71,8 +70,7 @@ def ordered_cumulative(
     names = list(measures)
     base = df.where(F.col(order_col).isNotNull())
     if not parts:
-        base = base.withColumn(PART, F.lit(0))
-        parts = [PART]
+        return _ordered_cumulative_global(base, order_col, measures, values_per_bucket, grid, accuracy)
     # 1. one row per (part, value): partial aggregation before the shuffle
     agg = base.groupBy(*parts, order_col).agg(*[F.sum(measures[m]).alias(m) for m in names])
 
@@ -128,7 +126,42 @@ def ordered_cumulative(
             (upto - F.coalesce(F.col(m), F.lit(0))).alias(f"{m}_before"),
             F.col(f"{m}_total"),
         ]
-    result = out.select(*cols)
-    if PART in result.columns:
-        result = result.drop(PART)
-    return result
+    return out.select(*cols)
+
+
+def _ordered_cumulative_global(base, order_col, measures, values_per_bucket, grid, accuracy):
+    """``ordered_cumulative`` over the whole table: totals and bounds come from one-row scalars."""
+    from ledgerlens.operators.scalars import with_scalars
+
+    names = list(measures)
+    agg = base.groupBy(order_col).agg(*[F.sum(measures[m]).alias(m) for m in names])
+    fracs = [i / grid for i in range(1, grid)]
+    stats = agg.agg(
+        F.count(F.lit(1)).alias("values_total"),
+        F.percentile_approx(F.col(order_col), fracs, accuracy).alias("_bounds"),
+        *[F.sum(m).alias(f"{m}_total") for m in names],
+    )
+    tagged = with_scalars(agg, stats)
+    tagged = tagged.withColumn(
+        "_bucket",
+        F.when(F.col("values_total") <= values_per_bucket, F.lit(0)).otherwise(
+            bucket_of(F.col(order_col), F.col("_bounds"), grid - 1)
+        ),
+    ).drop("_bounds")
+    # at most ``grid`` buckets: a window over the bucket table is small
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tagged.groupBy("_bucket").agg(*[F.sum(m).alias(f"_b_{m}") for m in names]).select(
+        "_bucket", *[F.coalesce(F.sum(f"_b_{m}").over(before), F.lit(0)).alias(f"_off_{m}") for m in names]
+    )
+    within = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = tagged.select(
+        "_bucket", order_col, "values_total", *names, *[F.col(f"{m}_total") for m in names],
+        *[F.coalesce(F.sum(m).over(within), F.lit(0)).alias(f"_in_{m}") for m in names],
+    )
+    out = running.join(F.broadcast(offsets), "_bucket")
+    cols = [order_col, "values_total"]
+    for m in names:
+        upto = F.col(f"_off_{m}") + F.col(f"_in_{m}")
+        cols += [F.col(m), upto.alias(f"{m}_upto"), (upto - F.coalesce(F.col(m), F.lit(0))).alias(f"{m}_before"),
+                 F.col(f"{m}_total")]
+    return out.select(*cols)

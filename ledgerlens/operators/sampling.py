@@ -57,9 +57,9 @@ def oversample_minority(df: DataFrame, keys: Sequence[str], label: str, seed: in
     )
     events = df.where(F.col(label) == 1).withColumn("_u", hash_unit(keys, seed, "oversample"))
     ranks = ordered_cumulative(events, [], "_u", {"n": F.lit(1)}).select("_u", "n_before")
-    ev = events.join(ranks, "_u").withColumn("_one", F.lit(0)).join(
-        F.broadcast(totals.withColumn("_one", F.lit(0))), "_one"
-    )
+    from ledgerlens.operators.scalars import with_scalars
+
+    ev = with_scalars(events.join(ranks, "_u"), totals)
     base = F.floor(F.col("_n0") / F.col("_n1"))
     extra = F.col("_n0") - base * F.col("_n1")
     copies = (base + F.when(F.col("n_before") < extra, 1).otherwise(0)).cast("int")

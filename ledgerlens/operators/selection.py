@@ -231,7 +231,9 @@ def feature_profile(
         F.count(F.lit(1)).alias("classes"), F.max("d").alias("max_distinct_in_class")
     )
     out = base.join(vx, "feature_name", "left").join(vy, "feature_name", "left")
-    out = out.withColumn("_one", F.lit(0)).join(F.broadcast(total.withColumn("_one", F.lit(0))), "_one")
+    from ledgerlens.operators.scalars import with_scalars
+
+    out = with_scalars(out, total)
     cd = F.coalesce(F.col("count_distinct"), F.lit(0)).cast("long")
     pn = F.col("null_value_count") / F.col("N")
     pd_ = cd / F.col("N")
