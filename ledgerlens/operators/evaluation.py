@@ -251,7 +251,8 @@ def exact_quantile_values(df: DataFrame, value: str, part_cols: list[str], posit
     else:
         # a handful of positions: one scalar array, tested on every value row
         wanted = positions.agg(F.collect_list("pos").alias("_p")).select("_p").scalar()
-        return cum.where(F.exists(wanted, lambda p: (F.col("n_before") < p) & (p <= F.col("n_upto"))))
+        tagged = cum.withColumn("_p", wanted)
+        return tagged.where(F.exists("_p", lambda p: (F.col("n_before") < p) & (p <= F.col("n_upto")))).drop("_p")
     return joined.where((F.col("n_before") < F.col("pos")) & (F.col("pos") <= F.col("n_upto")))
 
 
