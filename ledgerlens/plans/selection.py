@@ -75,7 +75,10 @@ def drop_correlated_by_iv(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each strongly correlated panel feature pair, the feature with the lower IV is dropped."""
     p, feats = _panel_features(spark, base_dir)
     pairs = sel.correlation_pairs(p, feats)
-    iv = woe_quantile_table(spark, base_dir).select(F.col("varname").alias("feature_name"), "iv").distinct()
+    from ledgerlens.session import materialize
+
+    # one row per feature, read twice by the pair join: computed once
+    iv = materialize(woe_quantile_table(spark, base_dir).select(F.col("varname").alias("feature_name"), "iv").distinct())
     return sel.drop_correlated_by_iv(pairs, iv, feats)
 
 
