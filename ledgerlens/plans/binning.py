@@ -237,3 +237,57 @@ def segment_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     end = F.when(F.col("segment_no") == F.max("segment_no").over(w), F.lit(float("inf"))).otherwise(F.col("end"))
     return out.select("feature_name", "segment_no", start.alias("start"), end.alias("end"), "rows",
                       "response_mean", "target_rate", "ext_score_mean")
+
+
+def score_drift(spark: SparkSession, base_dir: str, n: int = 10, floor: float = 1e-4) -> DataFrame:
+    """Population stability index of every numeric panel feature, per quarter, against the first quarter.
+
+    Bins are the distinct decile cuts of the first quarter (right-closed); a
+    bin's share is floored at ``floor`` so empty bins stay finite.
+    PSI = sum over bins of (share - base share) * ln(share / base share).
+    """
+    from pyspark.sql import Window
+
+    from ledgerlens.operators.scalars import with_scalars
+
+    p = panel(spark, base_dir)
+    feats = numeric_features(p)
+    pairs = F.array(*[
+        F.struct(F.lit(f).alias("feature_name"),
+                 F.when(F.isnan(F.col(f"`{f}`").cast("double")), F.lit(None).cast("double"))
+                 .otherwise(F.col(f"`{f}`").cast("double")).alias("x"))
+        for f in feats
+    ])
+    long = p.select("reference_date", F.lit(0).alias("y"), F.inline(pairs)).where(F.col("x").isNotNull())
+    first = with_scalars(long, long.agg(F.min("reference_date").alias("_first")))
+    base_rows = first.where(F.col("reference_date") == F.col("_first")).select("feature_name", "x", "y")
+    pos = bn.value_positions(base_rows)
+    cuts = bn.cut_lists(bn.quantile_cut_rows(pos, F.array(F.lit(n))))
+    feats_df = long.select("feature_name").distinct()
+    cuts = feats_df.join(cuts, "feature_name", "left").select(
+        "feature_name", F.coalesce("cuts", F.array().cast("array<double>")).alias("cuts")
+    )
+    # one cut list per feature: a small broadcast table
+    j = first.join(F.broadcast(cuts), "feature_name")
+    binned = j.select(
+        "feature_name", "reference_date", "_first",
+        (F.size(F.filter("cuts", lambda c: c < F.col("x"))) + 1).alias("bin"),
+    )
+    counts = binned.groupBy("feature_name", "reference_date", "bin").agg(
+        F.count(F.lit(1)).alias("n"), F.first("_first").alias("_first")
+    )
+    tot = Window.partitionBy("feature_name", "reference_date")
+    shares = counts.withColumn("share", F.col("n") / F.sum("n").over(tot))
+    base = shares.where(F.col("reference_date") == F.col("_first")).select(
+        "feature_name", "bin", F.col("share").alias("base_share")
+    )
+    quarters = shares.select("feature_name", "reference_date").distinct()
+    grid = quarters.join(base.select("feature_name", "bin"), "feature_name")
+    full = grid.join(shares.select("feature_name", "reference_date", "bin", "share"),
+                     ["feature_name", "reference_date", "bin"], "full")
+    full = full.join(base, ["feature_name", "bin"], "left")
+    s = F.greatest(F.coalesce("share", F.lit(0.0)), F.lit(floor))
+    s0 = F.greatest(F.coalesce("base_share", F.lit(0.0)), F.lit(floor))
+    return full.groupBy("feature_name", "reference_date").agg(
+        F.sum((s - s0) * F.log(s / s0)).alias("psi"), F.countDistinct("bin").cast("int").alias("bins")
+    )
