@@ -159,3 +159,16 @@ def movement_features_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     run_movement_stream(spark, base_dir, schema, os.path.join(root, "table"), os.path.join(root, "checkpoint"),
                         pattern="movements.parquet")
     return movement_features_from_stream(spark, os.path.join(root, "table"))
+
+
+def movement_monthly_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per holder and booking month: movement statistics by category and sign, the monthly panel input.
+
+    The (holder, month) pair is one grouping key, so the clearing holder's
+    months are separate groups and every group is still combined map-side.
+    """
+    mv = dedupe_movements(spark, base_dir, ["holder_id", "booking_ts", "category", "amount"])
+    mv = mv.withColumn("_k", F.struct("holder_id", F.trunc(F.col("booking_ts").cast("date"), "month").alias("booking_month")))
+    feats = signed_category_stats(mv, "_k", "category", "amount", movement_categories(mv))
+    out = feats.select("_k.holder_id", "_k.booking_month", *[c for c in feats.columns if c != "_k"])
+    return persist_table(spark, out, "movement_monthly_features")
