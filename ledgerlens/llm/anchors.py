@@ -75,28 +75,24 @@ def anchors(
 
 def repeated_anchors(rows: DataFrame, find: Callable[[pa.RecordBatch], np.ndarray], text_bytes: int) -> np.ndarray:
     """Bitmap of the anchors found at two or more places in all texts."""
-    bits = min(_MOST_BITS, max(_LEAST_BITS, (text_bytes // _BYTES_PER_BIT).bit_length()))
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             keys, n = np.unique(find(part), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))], ["anchor", "n"])
 
-    slot = F.shiftrightunsigned("anchor", 64 - bits) + 1
-    found = (
-        rows.select("text")
-        .mapInArrow(count, "anchor long, n long")
-        .groupBy("anchor")
-        .agg(F.sum("n").alias("n"))
-        .where("n > 1")
-        .groupBy(F.bitmap_bucket_number(slot).alias("at"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-        .collect()  # at most 2 ** _MOST_BITS bits
-    )
-    out = np.zeros(max(1, (1 << bits) >> 15) * 4096, np.uint8)
-    for row in found:
+    found = rows.select("text").mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
+    return bitmap_of(found, "anchor", text_bytes)
+
+
+def bitmap_of(hashes: DataFrame, column: str, text_bytes: int) -> np.ndarray:
+    """Bitmap with a bit set for each 64-bit hash in ``column``; sized for the text, 2 ** ``_MOST_BITS`` bits at most."""
+    bits = min(_MOST_BITS, max(_LEAST_BITS, (text_bytes // _BYTES_PER_BIT).bit_length()))
+    slot = F.shiftrightunsigned(column, 64 - bits) + 1
+    parts = hashes.groupBy(F.bitmap_bucket_number(slot).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    out = np.zeros((1 << bits) // 8, np.uint8)
+    for row in parts.collect():
         out[(row["at"] - 1) * 4096 : row["at"] * 4096] = np.frombuffer(row["bits"], np.uint8)
-    return out[: (1 << bits) // 8]
+    return out
 
 
 def marked(bitmap: np.ndarray, anchor: np.ndarray) -> np.ndarray:
