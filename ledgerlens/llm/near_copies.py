@@ -147,7 +147,8 @@ def _describe(percent: int, bitmap):
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[stays[owner]].view(np.int64)))
             lists = pa.compute.if_else(pa.array(stays), lists, pa.scalar(None, lists.type))
             yield pa.RecordBatch.from_arrays(
-                [part.column("row_id"), pa.array(n), pa.array(names, pa.binary()), lists], ["row_id", "n", "name", "shingles"]
+                [part.column("row_id"), part.column("row_text"), pa.array(n), pa.array(names, pa.binary()), lists],
+                ["row_id", "row_text", "n", "name", "shingles"],
             )
 
     return describe
@@ -204,18 +205,9 @@ def _group_pairs(prefixes: DataFrame, label: DataFrame, percent: int) -> DataFra
     return close.join(members("a"), "a_grp").join(members("b"), "b_grp").select("a", "b")
 
 
-def near_copy_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """For every document the size of its shingle set and the component of near copies that it is in.
-
-    Two documents are linked when the shingles they share are ``percent`` of
-    those that either has, or more.  Returns one row per row of ``docs``:
-    doc_id, n_shingles and component_id, the smallest id reachable by links.
-    Words are lower-cased; a text of fewer than five words is one shingle; a
-    NULL text or one without words has none and stays alone.  Repeated rows are
-    linked; a NULL id counts as the largest; an empty table gives an empty
-    result.  Other columns of ``docs`` are ignored.
-    """
-    rows, spark = keyed(docs).select("row_id", "text"), docs.sparkSession
+def _placed(docs: DataFrame, percent: int) -> DataFrame:
+    """For each row its row_id and row_text, the size of its set, and its component; NULL for sets without shingles."""
+    rows, spark = keyed(docs), docs.sparkSession
     size = total_bytes(rows)
     shared = (
         rows.select("text").mapInArrow(_send_picked(percent, size // BUCKET_BYTES + 1), "bucket int, hashes binary, names binary, need binary, n binary")
@@ -223,7 +215,7 @@ def near_copy_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         .groupBy("name").agg(F.max("need").alias("need"), F.sum("shared").alias("shared")).where("shared >= need")
     )
     bitmap = spark.sparkContext.broadcast(bitmap_of(shared, "name", size))
-    described = materialize(rows.mapInArrow(_describe(percent, bitmap), "row_id long, n long, name binary, shingles array<long>"))
+    described = materialize(rows.mapInArrow(_describe(percent, bitmap), "row_id long, row_text long, n long, name binary, shingles array<long>"))
 
     sets = materialize(described.where("shingles IS NOT NULL").dropDuplicates(["name"]).select("name", "n", "shingles"))
     each = sets.select("name", "n", F.explode("shingles").alias("shingle"))
@@ -245,9 +237,23 @@ def near_copy_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     if not (more := materialize(more)).isEmpty():
         joined = components(links.union(more))
 
-    placed = described.join(joined, F.col("name") == F.col("node"), "left").select(
-        "row_id", "n", F.coalesce("component", "name").alias("component")
+    return described.join(joined, F.col("name") == F.col("node"), "left").select(
+        "row_id", "row_text", "n", F.coalesce("component", "name").alias("component")
     )
+
+
+def near_copy_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """For every document the size of its shingle set and the component of near copies that it is in.
+
+    Two documents are linked when the shingles they share are ``percent`` of
+    those that either has, or more.  Returns one row per row of ``docs``:
+    doc_id, n_shingles and component_id, the smallest id reachable by links.
+    Words are lower-cased; a text of fewer than five words is one shingle; a
+    NULL text or one without words has none and stays alone.  Repeated rows are
+    linked; a NULL id counts as the largest; an empty table gives an empty
+    result.  Other columns of ``docs`` are ignored.
+    """
+    placed = _placed(docs, percent)
     least = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("row_id").alias("first_id"))
     known = lambda c: F.when(c != F.lit(NO_ID), c)
     return placed.join(least, "component", "left").select(
@@ -255,6 +261,22 @@ def near_copy_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     )
 
 
+def without_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Rows of ``docs``, with all their columns: of each component of near copies the one with the smallest id.
+
+    Documents without words are no copies of each other and all stay.  Of rows
+    with equal id and text one stays, whatever its other columns hold.
+    """
+    placed = _placed(docs, percent)
+    first = placed.where("component IS NOT NULL").groupBy("component").agg(F.min(F.struct("row_id", "row_text")).alias("row"))
+    stay = first.select("row.row_id", "row.row_text")
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), "doc_id", "text")
+    rows = keyed(whole, "document")
+    worded = F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    kept = rows.where(worded).join(stay, ["row_id", "row_text"]).groupBy("row_id", "row_text").agg(F.first("document").alias("document"))
+    return kept.select("document.*").unionAll(rows.where(~worded).select("document.*"))
+
+
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Components of near copies among all documents."""
     return near_copy_components(spark.read.parquet(f"{base_dir}/documents.parquet"))
