@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.text import U64, follow, gathered, id_or_null, keyed, mix, pack, total_bytes, unpack, words_of
 from ledgerlens.session import materialize
 
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
 END_OF_TEXT = mix(np.array([0x5E0F], U64))[0]
 #: Weight, in tokens, of the shorter state's distribution in that of one and of two words.
 SMOOTHING = (2000.0, 100.0)
