@@ -86,8 +86,8 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
 def fit(feature: np.ndarray, bounds: np.ndarray, grade: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ordered thresholds that maximise the likelihood of the grades.
 
-    Only features that go with the grades by more than ``SCREEN`` standard
-    errors get a weight.
+    Only features get a weight that go with reaching one of the grades, or with
+    missing it, by more than ``SCREEN`` standard errors.
     """
     n = len(grade)
     doc, row = np.repeat(np.arange(n), np.diff(bounds)), np.arange(n)
@@ -103,10 +103,12 @@ def fit(feature: np.ndarray, bounds: np.ndarray, grade: np.ndarray) -> tuple[np.
         low, high = ((ends * (1 - ends))[row, grade + k] / chance / n for k in (0, 1))
         return low - high, np.array([high[grade == k - 1].sum() - low[grade == k].sum() for k in range(1, GRADES)])
 
-    push, _ = slopes(np.zeros(n))
     count = np.bincount(feature, minlength=BUCKETS)
-    error = np.sqrt(count * np.mean(push**2)) + 1e-12
-    known = np.flatnonzero((np.abs(np.bincount(feature, push[doc], BUCKETS)) > SCREEN * error) & (count >= LEAST_DOCS))
+    useful = np.zeros(BUCKETS, bool)
+    for k, share in enumerate(above, 1):
+        excess = np.bincount(feature, ((grade >= k) - share)[doc], BUCKETS)
+        useful |= np.abs(excess) > SCREEN * np.sqrt(count * share * (1 - share)) + 1e-9
+    known = np.flatnonzero(useful & (count >= LEAST_DOCS))
     at = np.full(BUCKETS, -1)
     at[known] = np.arange(len(known))
     keep = at[feature] >= 0
