@@ -8,7 +8,7 @@ A grouped prefix join, exact for every pair of different texts:
 2. The sets that are left are sorted by how rare their shingles are.  Linked
    sets share a shingle of their prefixes (the rarest fifth and one more).
 3. Sets that share a prefix shingle are first compared with their neighbours by
-   size, which joins most copies.  Then sets of one component with equal
+   size, then in an order by hash, which joins most copies.  Then sets of one component with equal
    prefixes and size form a group; groups that still lie in different
    components and share enough of their prefixes are expanded to their members,
    and those are compared.
@@ -24,7 +24,7 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -118,20 +118,39 @@ def _send_picked(percent: int, buckets: int):
     return send
 
 
-def _count_shared(table: pa.Table) -> pa.Table:
-    """For each set, how many of its picked shingles another set has too."""
-    read = lambda c, kind: np.concatenate([unpack(x.as_py(), kind) for x in table.column(c)])
-    hashes, names, need, n = read("hashes", U64), read("names", U64), read("need", np.int64), read("n", np.int64)
-    who = np.repeat(np.arange(len(names)), n)
-    order = np.argsort(hashes, kind="stable")
-    fresh = np.ones(len(order), bool)
-    fresh[1:] = hashes[order][1:] != hashes[order][:-1]
-    starts, group = np.flatnonzero(fresh), np.cumsum(fresh) - 1
-    own = names[who][order]
-    shared = (np.minimum.reduceat(own, starts) != np.maximum.reduceat(own, starts))[group]
-    counts = np.bincount(who[order][shared], minlength=len(names))
-    some = counts > 0
-    return pa.table({"name": names[some].view(np.int64), "need": need[some], "shared": counts[some]})
+def _count_shared(buckets: int):
+    """How many of each set's picked shingles another set has too, packed for the bucket of the set's name."""
+
+    def count(table: pa.Table) -> pa.Table:
+        hashes, names, need, n = (_unpacked(table, c) for c in ("hashes", "names", "need", "n"))
+        who = np.repeat(np.arange(len(names)), n)
+        order = np.argsort(hashes.view(U64), kind="stable")
+        fresh = np.ones(len(order), bool)
+        fresh[1:] = hashes[order][1:] != hashes[order][:-1]
+        starts, group = np.flatnonzero(fresh), np.cumsum(fresh) - 1
+        own = names[who][order]
+        shared = (np.minimum.reduceat(own, starts) != np.maximum.reduceat(own, starts))[group]
+        counts = np.bincount(who[order][shared], minlength=len(names))
+        some = np.flatnonzero(counts)
+        some = some[np.argsort(to := names[some].view(U64) % U64(buckets), kind="stable")]
+        present, cuts = np.unique(np.sort(to), return_index=True)
+        parts = np.split(some, cuts[1:]) if len(some) else []
+        packed = lambda x: pa.array([pack(x[at]) for at in parts], pa.binary())
+        return pa.table({"bucket": pa.array(present.astype(np.int32)), "names": packed(names), "need": packed(need), "shared": packed(counts)})
+
+    return count
+
+
+def _unpacked(table: pa.Table, column: str) -> np.ndarray:
+    return np.concatenate([unpack(x.as_py(), np.int64) for x in table.column(column)])
+
+
+def _often_shared(table: pa.Table) -> pa.Table:
+    """Names of sets that share as many picked shingles as they need for a partner."""
+    names, at = np.unique(_unpacked(table, "names"), return_inverse=True)
+    need = np.zeros(len(names), np.int64)
+    np.maximum.at(need, at, _unpacked(table, "need"))
+    return pa.table({"name": names[np.bincount(at, _unpacked(table, "shared"), len(names)) >= need]})
 
 
 def _describe(percent: int, bitmap):
@@ -165,18 +184,22 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _neighbours(postings: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets next to each other in size among those with one prefix shingle; long lists are ordered in parts."""
+def _neighbours(postings: DataFrame, order: Column, percent: int) -> DataFrame:
+    """Pairs of sets of different components that stand next to each other, in some order, among those with one prefix shingle.
+
+    Long lists are ordered in parts.
+    """
     part = F.pmod(F.xxhash64("name"), F.ceil(F.col("df") / CHAIN))
-    parts = postings.select("shingle", part.alias("part"), F.struct("n", "name").alias("item"))
+    parts = postings.select("shingle", part.alias("part"), F.struct(order.alias("order"), "n", "name", "component").alias("item"))
     heads = parts.groupBy("shingle", "part").agg(F.min("item").alias("item"))
 
     def chain(df: DataFrame, *keys: str) -> DataFrame:
         last = F.lag("item").over(Window.partitionBy(*keys).orderBy("item"))
         return df.select(last.alias("x"), F.col("item").alias("y"))
 
-    pairs = chain(parts, "shingle", "part").union(chain(heads, "shingle"))
-    return pairs.where(F.col("x.n") * 100 >= F.col("y.n") * percent).select(F.col("x.name").alias("a"), F.col("y.name").alias("b")).distinct()
+    close = F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent
+    pairs = chain(parts, "shingle", "part").union(chain(heads, "shingle")).where(close & (F.col("x.component") != F.col("y.component")))
+    return pairs.select(F.least("x.name", "y.name").alias("a"), F.greatest("x.name", "y.name").alias("b")).distinct()
 
 
 def _group_pairs(prefixes: DataFrame, label: DataFrame, percent: int) -> DataFrame:
@@ -211,8 +234,8 @@ def _placed(docs: DataFrame, percent: int) -> DataFrame:
     size = total_bytes(rows)
     shared = (
         rows.select("text").mapInArrow(_send_picked(percent, size // BUCKET_BYTES + 1), "bucket int, hashes binary, names binary, need binary, n binary")
-        .groupBy("bucket").applyInArrow(_count_shared, "name long, need long, shared long")
-        .groupBy("name").agg(F.max("need").alias("need"), F.sum("shared").alias("shared")).where("shared >= need")
+        .groupBy("bucket").applyInArrow(_count_shared(size // BUCKET_BYTES + 1), "bucket int, names binary, need binary, shared binary")
+        .groupBy("bucket").applyInArrow(_often_shared, "name long")
     )
     bitmap = spark.sparkContext.broadcast(bitmap_of(shared, "name", size))
     described = materialize(rows.mapInArrow(_describe(percent, bitmap), "row_id long, row_text long, n long, name binary, shingles array<long>"))
@@ -231,12 +254,16 @@ def _placed(docs: DataFrame, percent: int) -> DataFrame:
         .select("name", "n", F.col("shared.shingle").alias("prefix"), "shared")
     )
     postings = prefixes.select("name", "n", F.explode("shared").alias("s")).select("name", "n", "s.shingle", "s.df")
-    links = materialize(_verified(_neighbours(postings, percent), sets, percent))
+    links = materialize(_verified(_neighbours(postings.withColumn("component", F.col("name")), F.col("n"), percent), sets, percent))
     joined = components(links)
-    more = _verified(_group_pairs(prefixes, joined, percent), sets, percent)
-    if not (more := materialize(more)).isEmpty():
-        joined = components(links.union(more))
-
+    # sets that this left apart meet others in an order that differs from shingle to shingle
+    labelled = postings.join(joined, F.col("name") == F.col("node"), "left").withColumn("component", F.coalesce("component", "name"))
+    by_chance = _neighbours(labelled, F.xxhash64("name", "shingle"), percent)
+    for pairs in (lambda: by_chance, lambda: _group_pairs(prefixes, joined, percent)):
+        more = materialize(_verified(pairs(), sets, percent))
+        if not more.isEmpty():
+            links = links.union(more)
+            joined = components(links)
     return described.join(joined, F.col("name") == F.col("node"), "left").select(
         "row_id", "row_text", "n", F.coalesce("component", "name").alias("component")
     )
