@@ -113,6 +113,13 @@ def score(model: PipelineModel, df: DataFrame, keep: Sequence[str]) -> DataFrame
     return out.select(*keep, vector_to_array("probability")[1].alias("pred"))
 
 
+def fitted_parameters(model: PipelineModel) -> dict:
+    """Parameters of the fitted trees, as the model itself holds them."""
+    trees = model.stages[-1]
+    names = {"max_iter": "maxIter", "depth": "maxDepth", "step": "stepSize", "subsample": "subsamplingRate"}
+    return {"trees": trees.getNumTrees} | {k: trees.getOrDefault(name) for k, name in names.items()}
+
+
 def save_model(model: PipelineModel, features: Sequence[str], params: dict, path: str) -> None:
     """Save the fitted pipeline, its ordered feature list and a one-row parameter table."""
     from pyspark.sql import SparkSession

@@ -115,11 +115,12 @@ def bin_counts(values: DataFrame, cuts: DataFrame, right_closed: bool = True) ->
     )
 
 
-def monotone_winner(bins: DataFrame) -> DataFrame:
-    """Per feature, the candidate with the most bins whose bad rates are strictly monotone and in (0, 1).
+def monotone_winner(bins: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Per feature, the candidate with the most cuts whose bins have
+    bad rates that are strictly monotone and in (0, 1).
 
     Rates are compared by integer cross-multiplication, so ties are exact.
-    Ties in bin count take the smaller candidate.  Returns (feature_name, cand).
+    ``cuts`` has a row (feature_name, cand, x) for each cut; ties take the smaller candidate.  Returns (feature_name, cand).
     """
     w = Window.partitionBy("feature_name", "cand").orderBy("bin")
     b = bins.select(
@@ -127,16 +128,17 @@ def monotone_winner(bins: DataFrame) -> DataFrame:
         F.lag("freq").over(w).alias("pf"),
         F.lag("bads").over(w).alias("pb"),
     )
-    up = F.col("pb") * F.col("freq") < F.col("bads") * F.col("pf")
-    down = F.col("pb") * F.col("freq") > F.col("bads") * F.col("pf")
+    whole = lambda c: F.col(c).cast("decimal(19,0)")  # products of counts exceed a long
+    up = whole("pb") * whole("freq") < whole("bads") * whole("pf")
+    down = whole("pb") * whole("freq") > whole("bads") * whole("pf")
     stats = b.groupBy("feature_name", "cand").agg(
-        F.count(F.lit(1)).alias("nbins"),
         F.bool_and((F.col("bads") > 0) & (F.col("bads") < F.col("freq"))).alias("inside"),
         F.bool_and(F.col("pf").isNull() | up).alias("inc"),
         F.bool_and(F.col("pf").isNull() | down).alias("dec"),
     )
-    ok = stats.where(F.col("inside") & (F.col("inc") | F.col("dec")))
-    best = Window.partitionBy("feature_name").orderBy(F.desc("nbins"), F.asc("cand"))
+    sizes = cuts.groupBy("feature_name", "cand").agg(F.countDistinct("x").alias("n_cuts"))
+    ok = stats.where(F.col("inside") & (F.col("inc") | F.col("dec"))).join(F.broadcast(sizes), ["feature_name", "cand"])
+    best = Window.partitionBy("feature_name").orderBy(F.desc("n_cuts"), F.asc("cand"))
     return ok.select("feature_name", "cand", F.row_number().over(best).alias("_r")).where("_r = 1").drop("_r")
 
 
@@ -172,7 +174,7 @@ def search_quantile_cuts(long: DataFrame, pos_all: DataFrame, method: str = "qua
         at = at.unionByName(median_cut_counts(long, pos_all))
     at = materialize(at)
     bins = bins_from_cumulative(at)
-    win = monotone_winner(bins)
+    win = monotone_winner(bins, at)
     cuts = at.join(win, ["feature_name", "cand"]).groupBy("feature_name").agg(
         F.array_sort(F.collect_list("x")).alias("cuts")
     )

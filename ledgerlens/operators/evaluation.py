@@ -136,7 +136,7 @@ def roc_curve(df: DataFrame, score: str, target: str) -> DataFrame:
         # trapezoid from the previous (higher-threshold) point to this one
         _div(
             (F.col("n") - F.col("ev")).cast("double") * (2 * F.col("ev_ge") - F.col("ev")).cast("double") / 2.0,
-            F.col("events") * neg_total,
+            F.col("events").cast("double") * neg_total,
         ).alias("_area"),
     )
     area = pts.agg(F.sum("_area").alias("auc"))

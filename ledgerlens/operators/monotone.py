@@ -336,83 +336,80 @@ def t_test_p(n1, m1, v1, n2, m2, v2) -> float:
     return betainc(df / 2.0, 0.5, df / (df + t * t))
 
 
-def _limit(v: float, total: float) -> float:
-    return v * total if 0 < v <= 1 else v
+def _as_count(limit: float, total: float) -> float:
+    """A limit up to 1 is a share of the total, a larger one a count."""
+    return limit * total if 0 < limit <= 1 else limit
+
+
+def _join_alike(counts: list[int], bads: list[int], alike: float) -> list[int]:
+    """First blocks of the runs left after joining neighbours, most alike first, while a t-test cannot tell them apart."""
+    runs = [(i, n, b) for i, (n, b) in enumerate(zip(counts, bads, strict=True))]
+
+    def p_value(left: tuple, right: tuple) -> float:
+        sides = []
+        for _, n, b in (left, right):
+            rate = b / n
+            sides += [n, rate, rate * (1 - rate) * n / (n - 1) if n > 1 else 0.0]
+        return t_test_p(*sides)
+
+    while len(runs) > 1:
+        p, at = max((p_value(runs[i], runs[i + 1]), -i) for i in range(len(runs) - 1))
+        if p <= alike:
+            break
+        (first, n, b), (_, more_n, more_b) = runs[-at : 2 - at]
+        runs[-at : 2 - at] = [(first, n + more_n, b + more_b)]
+    return [first for first, _, _ in runs]
 
 
 def merge_bins(
     counts: list[int], bads: list[int], mode: str = "Stats", max_bins: int = 6, min_bins: int = 4,
-    max_samples: float = 0.4, min_samples: float = 0.05, min_bads: float = 0.05, init_pvalue: float = 0.4,
-    maximize_bins: bool = True,
+    max_samples: float = 0.4, min_samples: float = 0.05, min_bads: float = 0.05, alike: float = 0.4,
 ) -> list[tuple[int, int]]:
-    """Merge adjacent monotone blocks by t-test score under limits on bin count, size and bads.
-
-    Returns (first block, last block) index runs.  Scores and penalties follow
-    the constrained optimal binning scheme of Mironchyk and Tchistiakov (2017);
-    bin variances are exact Bernoulli sample variances.
+    """Merge adjacent monotone blocks into the most informative bins that meet the limits.
+
+    Returns (first block, last block) runs.  Of all ways to cut the blocks into
+    ``min_bins`` to ``max_bins`` runs, those that break the fewest limits on size
+    and bads come first, and of these the one with the highest information value
+    wins; dynamic programming finds it.  In mode 'Stats', neighbours that a t-test
+    cannot tell apart (p above ``alike``) are joined before, as long as enough
+    bins remain; in mode 'Size' the limits alone decide.
     """
     if mode not in ("Stats", "Size"):
         raise ValueError("mode must be 'Stats' or 'Size'")
-    total, total_bads = float(sum(counts)), float(sum(bads))
-    lo_n, hi_n, lo_b = _limit(min_samples, total), _limit(max_samples, total), _limit(min_bads, total_bads)
-    bins = [[i, i, counts[i], bads[i]] for i in range(len(counts))]
-    target = max_bins if maximize_bins else min_bins
-
-    def stats(c):
-        n, b = c[2], c[3]
-        m = b / n
-        v = (b - n * m * m) / (n - 1) if n > 1 else 0.0
-        return n, m, max(v, 0.0)
-
-    def score(a, b):
-        (n1, m1, v1), (n2, m2, v2) = stats(a), stats(b)
-        s = t_test_p(n1, m1, v1, n2, m2, v2)
-        if m1 == 1 or m2 == 1:
-            s += 2
-        if m1 == 0 or m2 == 0:
-            s += 2
-        if a[3] < lo_b or b[3] < lo_b:
-            s += 1
-        if n1 < lo_n or n2 < lo_n:
-            s += 1
-            if n1 + n2 < lo_n:
-                s += 1
-        if mode == "Size":
-            s += (n1 < lo_n or n2 < lo_n) + (a[3] < lo_b or b[3] < lo_b)
-            if a[3] + b[3] < lo_b or m1 == 0 or m2 == 0:
-                s += 2
-            if n1 + n2 > hi_n:
-                s += 2 if (n1 < lo_n or n2 < lo_n) else 0
-            else:
-                one = m1 in (0, 1) or m2 in (0, 1) or n1 == 1 or n2 == 1
-                s *= 0.1 if one else 0.01
-        if n1 == 1 or n2 == 1:
-            s = 3.0
-        return s
-
-    def merge(i):
-        a, b = bins[i], bins[i + 1]
-        bins[i:i + 2] = [[a[0], b[1], a[2] + b[2], a[3] + b[3]]]
-
-    if len(bins) <= target:
-        return [(c[0], c[1]) for c in bins]
-    threshold = init_pvalue
-    while len(bins) > target and threshold >= 1e-7:
-        scores = [score(bins[i], bins[i + 1]) for i in range(len(bins) - 1)]
-        best = max(range(len(scores)), key=lambda i: (scores[i], -i))
-        if scores[best] > threshold:
-            merge(best)
-        else:
-            threshold = 0.01 if threshold > 0.01 else threshold / 10.0
-    if mode == "Size":
-        while len(bins) > min_bins:
-            small = [i for i, c in enumerate(bins) if c[2] < lo_n]
-            if not small:
-                break
-            pairs = sorted({p for i in small for p in (i - 1, i) if 0 <= p < len(bins) - 1})
-            best = max(pairs, key=lambda i: (score(bins[i], bins[i + 1]), -i))
-            merge(best)
-    return [(c[0], c[1]) for c in bins]
+    firsts = list(range(len(counts)))
+    if mode == "Stats":
+        joined = _join_alike(counts, bads, alike)
+        firsts = joined if len(joined) >= min_bins else firsts
+    rows = np.concatenate([[0], np.cumsum(counts)])[[*firsts, len(counts)]].astype(float)
+    events = np.concatenate([[0], np.cumsum(bads)])[[*firsts, len(counts)]].astype(float)
+    total, total_bads = rows[-1], events[-1]
+    least, most, least_bads = _as_count(min_samples, total), _as_count(max_samples, total), _as_count(min_bads, total_bads)
+
+    def worth(end: int) -> tuple[np.ndarray, np.ndarray]:
+        """Broken limits and information value of the runs that start at each block before ``end``."""
+        n, b = rows[end] - rows[:end], events[end] - events[:end]
+        broken = (n < least).astype(int) + (n > most) + (b < least_bads)
+        good = np.maximum(n - b, 0.5) / max(total - total_bads, 1)
+        bad = np.maximum(b, 0.5) / max(total_bads, 1)
+        return broken, (good - bad) * np.log(good / bad)
+
+    size = len(firsts)
+    # best[k][end]: broken limits, minus information value, and start of the last of k runs that cover the blocks before end
+    best = [{0: (0, 0.0, -1)}]
+    runs = [worth(end) for end in range(1, size + 1)]
+    for k in range(1, min(max_bins, size) + 1):
+        best.append({
+            end: min((best[k - 1][s][0] + int(runs[end - 1][0][s]), best[k - 1][s][1] - float(runs[end - 1][1][s]), s)
+                     for s in range(k - 1, end) if s in best[k - 1])
+            for end in range(k, size + 1)
+        })
+    k = min(range(min(min_bins, size), len(best)), key=lambda k: best[k][size][:2]) if size else 0
+    out, end = [], size
+    while k:
+        start = best[k][end][2]
+        out.append((firsts[start], (firsts[end] if end < size else len(counts)) - 1))
+        k, end = k - 1, start
+    return out[::-1]
 
 
 OPTIMAL_SCHEMA = (

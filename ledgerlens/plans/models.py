@@ -116,12 +116,12 @@ def kernel_svm(spark: SparkSession, base_dir: str) -> DataFrame:
 def boosted_regressor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Squared-loss boosted trees predicting estimated income, trees chosen by validation absolute error."""
     p = panel(spark, base_dir).where(F.col("income_est").isNotNull())
-    num, txt = m.feature_columns(p, exclude=(*PANEL_KEYS, "target", "income_est"))
-    p = m.with_text_defaults(m.numeric_inputs(p, num), txt).withColumn("label", F.col("income_est").cast("double"))
+    num, _ = m.feature_columns(p, exclude=(*PANEL_KEYS, "target", "income_est"))
+    p = m.numeric_inputs(p, num).withColumn("label", F.col("income_est").cast("double"))
     rd = F.col("reference_date")
     train = p.where(rd <= _date("2024-09-30")).withColumn("is_validation", rd == _date("2024-09-30"))
     test = p.where(rd == _date(TEST_DATE))
-    model = m.fit_pipeline(train, num, txt, m.gbt_regressor())
+    model = m.fit_pipeline(train, num, [], m.gbt_regressor())
     gbt = model.stages[-1]
     valid = model.transform(train.where("is_validation"))
     errors = gbt.evaluateEachIteration(valid, "absolute")
@@ -148,7 +148,8 @@ def learning_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     tr = gbt.evaluateEachIteration(model.transform(fit_rows))
     va = gbt.evaluateEachIteration(model.transform(valid_rows))
     best = min(range(len(va)), key=lambda i: (va[i], i))
-    rows = [(i + 1, float(tr[i]), float(va[i]), i == best) for i in range(len(va))]
+    # the library's loss is twice the log loss
+    rows = [(i + 1, float(tr[i]) / 2, float(va[i]) / 2, i == best) for i in range(len(va))]
     return spark.createDataFrame(rows, "iteration int, train_loss double, validation_loss double, is_best boolean")
 
 
@@ -201,7 +202,7 @@ def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Save the boosted classifier with features and parameters, reload it in a new session, score identically."""
     model, _, test, names = _fit_boosted(spark, base_dir)
     root = run_folder(spark, "model_roundtrip")
-    m.save_model(model, names, {"max_iter": 30, "depth": 4, "step": 0.1, "subsample": 0.8}, root)
+    m.save_model(model, names, m.fitted_parameters(model), root)
     before = m.score(model, test, PANEL_KEYS).withColumnRenamed("pred", "pred_before")
     # a new session shares only the files written above
     other = spark.newSession()

@@ -63,7 +63,7 @@ def search(rows: list[tuple[float | None, int]], method: str = "quantile", cap:
     for n, cuts in cands:
         b = bins_for(present, cuts)
         if valid(b):
-            key = (-len(b), n)
+            key = (-len(cuts), n)
             if best is None or key < best[0]:
                 best = (key, cuts)
     return best[1] if best else []

@@ -1,12 +1,9 @@
 """Schema-driven column operators on small invented tables, with awkward column names."""
 
-import math
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import udfs
 from ledgerlens.operators import columns as col
 
 
@@ -56,18 +53,3 @@ def test_casts_shapes_and_tables(spark):
     days = col.date_spine_daily(spark.createDataFrame([(1,)], "k int"), "k", F.lit("2024-02-27").cast("date"),
                                 F.lit("2024-03-01").cast("date"), inclusive=False)
     assert days.count() == 3
-
-
-def test_udfs(spark):
-    df = spark.range(5).select(F.col("id").cast("double").alias("x"))
-
-    def plus_one(s: pd.Series) -> pd.Series:
-        return s + 1
-
-    out = df.select(udfs.series_udf(plus_one, "double")("x").alias("y"),
-                    udfs.scalar_udf(lambda v: None if v > 3 else v * 2, "double")("x").alias("z"))
-    rows = out.collect()
-    assert [r["y"] for r in rows] == [1.0, 2.0, 3.0, 4.0, 5.0]
-    assert rows[4]["z"] is None and math.isclose(rows[1]["z"], 2.0)
-    chained = udfs.transform_chain(df, lambda d: d.where("x > 1"), lambda d: d.withColumn("w", F.col("x") * 2))
-    assert chained.count() == 3

@@ -1,6 +1,7 @@
 """Model helpers on small invented data: additive attributions, outlier scores, projections."""
 
 import math
+import random
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlens.modeling import explain
 from ledgerlens.modeling import models as m
 from ledgerlens.modeling.anomaly import isolation_forest_scores
+from ledgerlens.plans import models
 
 
 def _frame(spark, n=400, seed=1):
@@ -66,3 +68,28 @@ def test_merge_bins_respects_bin_limit():
     assert len(runs) <= 6 and runs[0][0] == 0 and runs[-1][1] == len(counts) - 1
     assert all(b[0] == a[1] + 1 for a, b in zip(runs, runs[1:]))
     assert math.isfinite(sum(counts))
+
+
+@pytest.mark.parametrize("mode", ["Stats", "Size"])
+def test_merge_bins_meets_all_limits_where_it_can(mode):
+    from itertools import combinations
+
+    from ledgerlens.operators.monotone import merge_bins
+
+    rng = random.Random(4)
+    for _ in range(30):
+        counts = [rng.randint(5, 80) for _ in range(9)]
+        bads = [round(n * (k + 1) / 12) for k, n in enumerate(counts)]
+        inside = lambda runs: all(
+            0.05 * sum(counts) <= sum(counts[a : b + 1]) <= 0.4 * sum(counts) and sum(bads[a : b + 1]) >= 0.05 * sum(bads) for a, b in runs
+        )
+        ways = [[*zip((0, *c), (*(x - 1 for x in c), 8), strict=True)] for k in (3, 4, 5) for c in combinations(range(1, 9), k)]
+        runs = merge_bins(counts, bads, mode=mode, alike=1.0)
+        assert 4 <= len(runs) <= 6
+        assert inside(runs) or not any(map(inside, ways))
+
+
+def test_learning_curve_is_the_mean_log_loss(spark, sf0001):
+    first = models.learning_curve(spark, sf0001).where("iteration = 1").first()
+    # one shallow tree is a little better than the share of events alone
+    assert 0.2 < first["train_loss"] < 0.45
