@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -256,14 +257,21 @@ def _placed(docs: DataFrame, percent: int) -> DataFrame:
     postings = prefixes.select("name", "n", F.explode("shared").alias("s")).select("name", "n", "s.shingle", "s.df")
     links = materialize(_verified(_neighbours(postings.withColumn("component", F.col("name")), F.col("n"), percent), sets, percent))
     joined = components(links)
-    # sets that this left apart meet others in an order that differs from shingle to shingle
-    labelled = postings.join(joined, F.col("name") == F.col("node"), "left").withColumn("component", F.coalesce("component", "name"))
-    by_chance = _neighbours(labelled, F.xxhash64("name", "shingle"), percent)
-    for pairs in (lambda: by_chance, lambda: _group_pairs(prefixes, joined, percent)):
-        more = materialize(_verified(pairs(), sets, percent))
-        if not more.isEmpty():
+    # sets that this left apart meet others, in an order that differs by shingle and turn, until a turn links next to none
+    n_sets = sets.count()
+    for turn in count():
+        labelled = postings.join(joined, F.col("name") == F.col("node"), "left").withColumn("component", F.coalesce("component", "name"))
+        order = F.xxhash64("name", "shingle", F.lit(turn))
+        more = materialize(_verified(_neighbours(labelled, order, percent), sets, percent))
+        found = more.count()
+        if found:
             links = links.union(more)
             joined = components(links)
+        if found * 1000 <= n_sets:
+            break
+    more = materialize(_verified(_group_pairs(prefixes, joined, percent), sets, percent))
+    if not more.isEmpty():
+        joined = components(links.union(more))
     return described.join(joined, F.col("name") == F.col("node"), "left").select(
         "row_id", "row_text", "n", F.coalesce("component", "name").alias("component")
     )
