@@ -229,6 +229,11 @@ def _group_pairs(prefixes: DataFrame, label: DataFrame, percent: int) -> DataFra
     return close.join(members("a"), "a_grp").join(members("b"), "b_grp").select("a", "b")
 
 
+def _joined_further(joined: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after more links, from those known so far: each node's link to its component stands for all earlier ones."""
+    return components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+
+
 def _placed(docs: DataFrame, percent: int) -> DataFrame:
     """For each row its row_id and row_text, the size of its set, and its component; NULL for sets without shingles."""
     rows, spark = keyed(docs), docs.sparkSession
@@ -255,8 +260,7 @@ def _placed(docs: DataFrame, percent: int) -> DataFrame:
         .select("name", "n", F.col("shared.shingle").alias("prefix"), "shared")
     )
     postings = prefixes.select("name", "n", F.explode("shared").alias("s")).select("name", "n", "s.shingle", "s.df")
-    links = materialize(_verified(_neighbours(postings.withColumn("component", F.col("name")), F.col("n"), percent), sets, percent))
-    joined = components(links)
+    joined = components(_verified(_neighbours(postings.withColumn("component", F.col("name")), F.col("n"), percent), sets, percent))
     # sets that this left apart meet others, in an order that differs by shingle and turn, until a turn links next to none
     n_sets = sets.count()
     for turn in count():
@@ -265,13 +269,12 @@ def _placed(docs: DataFrame, percent: int) -> DataFrame:
         more = materialize(_verified(_neighbours(labelled, order, percent), sets, percent))
         found = more.count()
         if found:
-            links = links.union(more)
-            joined = components(links)
+            joined = _joined_further(joined, more)
         if found * 1000 <= n_sets:
             break
     more = materialize(_verified(_group_pairs(prefixes, joined, percent), sets, percent))
     if not more.isEmpty():
-        joined = components(links.union(more))
+        joined = _joined_further(joined, more)
     return described.join(joined, F.col("name") == F.col("node"), "left").select(
         "row_id", "row_text", "n", F.coalesce("component", "name").alias("component")
     )
