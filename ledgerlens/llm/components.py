@@ -26,7 +26,7 @@ def components(links: DataFrame) -> DataFrame:
         seen = mark
         both = pairs.union(pairs.select("b", "a"))
         low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        larger = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        larger = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         low = larger.groupBy("a").agg(F.min("b").alias("low"))
         smaller = larger.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         pairs = materialize(smaller.union(low.select("a", "low")).distinct())

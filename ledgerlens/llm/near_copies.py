@@ -41,6 +41,8 @@ BUCKET_BYTES = 8 << 20
 PICKED = 0.4
 #: Sets with one prefix shingle that are put in order together.
 CHAIN = 10_000
+#: In an order by hash, each set is compared with so many before it.
+REACH = 8
 
 
 def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -185,8 +187,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _neighbours(postings: DataFrame, order: Column, percent: int) -> DataFrame:
-    """Pairs of sets of different components that stand next to each other, in some order, among those with one prefix shingle.
+def _neighbours(postings: DataFrame, order: Column, reach: int, percent: int) -> DataFrame:
+    """Pairs of sets of different components at most ``reach`` places apart, in some order, among those with one prefix shingle.
 
     Long lists are ordered in parts.
     """
@@ -195,8 +197,9 @@ def _neighbours(postings: DataFrame, order: Column, percent: int) -> DataFrame:
     heads = parts.groupBy("shingle", "part").agg(F.min("item").alias("item"))
 
     def chain(df: DataFrame, *keys: str) -> DataFrame:
-        last = F.lag("item").over(Window.partitionBy(*keys).orderBy("item"))
-        return df.select(last.alias("x"), F.col("item").alias("y"))
+        places = Window.partitionBy(*keys).orderBy("item")
+        earlier = F.array(*[F.lag("item", k).over(places) for k in range(1, reach + 1)])
+        return df.select(F.col("item").alias("y"), earlier.alias("earlier")).select(F.explode("earlier").alias("x"), "y")
 
     close = F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent
     pairs = chain(parts, "shingle", "part").union(chain(heads, "shingle")).where(close & (F.col("x.component") != F.col("y.component")))
@@ -260,17 +263,17 @@ def _placed(docs: DataFrame, percent: int) -> DataFrame:
         .select("name", "n", F.col("shared.shingle").alias("prefix"), "shared")
     )
     postings = prefixes.select("name", "n", F.explode("shared").alias("s")).select("name", "n", "s.shingle", "s.df")
-    joined = components(_verified(_neighbours(postings.withColumn("component", F.col("name")), F.col("n"), percent), sets, percent))
+    joined = components(_verified(_neighbours(postings.withColumn("component", F.col("name")), F.col("n"), 1, percent), sets, percent))
     # sets that this left apart meet others, in an order that differs by shingle and turn, until a turn links next to none
     n_sets = sets.count()
     for turn in count():
         labelled = postings.join(joined, F.col("name") == F.col("node"), "left").withColumn("component", F.coalesce("component", "name"))
         order = F.xxhash64("name", "shingle", F.lit(turn))
-        more = materialize(_verified(_neighbours(labelled, order, percent), sets, percent))
+        more = materialize(_verified(_neighbours(labelled, order, REACH, percent), sets, percent))
         found = more.count()
         if found:
             joined = _joined_further(joined, more)
-        if found * 1000 <= n_sets:
+        if found * 200 <= n_sets:
             break
     more = materialize(_verified(_group_pairs(prefixes, joined, percent), sets, percent))
     if not more.isEmpty():
