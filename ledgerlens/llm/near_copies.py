@@ -190,10 +190,11 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _neighbours(postings: DataFrame, order: Column, reach: int, percent: int) -> DataFrame:
     """Pairs of sets of different components at most ``reach`` places apart, in some order, among those with one prefix shingle.
 
-    Long lists are ordered in parts.
+    Long lists are ordered in parts.  Where a common shingle stands in the two
+    sets bounds how many they share; pairs that cannot share enough are left out.
     """
     part = F.pmod(F.xxhash64("name"), F.ceil(F.col("df") / CHAIN))
-    parts = postings.select("shingle", part.alias("part"), F.struct(order.alias("order"), "n", "name", "component").alias("item"))
+    parts = postings.select("shingle", part.alias("part"), F.struct(order.alias("order"), "n", "name", "component", "known", "pos").alias("item"))
     heads = parts.groupBy("shingle", "part").agg(F.min("item").alias("item"))
 
     def chain(df: DataFrame, *keys: str) -> DataFrame:
@@ -203,7 +204,12 @@ def _neighbours(postings: DataFrame, order: Column, reach: int, percent: int) ->
 
     close = F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent
     pairs = chain(parts, "shingle", "part").union(chain(heads, "shingle")).where(close & (F.col("x.component") != F.col("y.component")))
-    return pairs.select(F.least("x.name", "y.name").alias("a"), F.greatest("x.name", "y.name").alias("b")).distinct()
+    most = F.least("x.pos", "y.pos") + F.least(F.col("x.known") - F.col("x.pos"), F.col("y.known") - F.col("y.pos"))
+    spare = most * (100 + percent) - (F.col("x.n") + F.col("y.n")) * percent
+    return (
+        pairs.groupBy(F.least("x.name", "y.name").alias("a"), F.greatest("x.name", "y.name").alias("b"))
+        .agg(F.min(spare).alias("spare")).where("spare >= 0").select("a", "b")
+    )
 
 
 def _group_pairs(prefixes: DataFrame, label: DataFrame, percent: int) -> DataFrame:
@@ -259,10 +265,10 @@ def _placed(docs: DataFrame, percent: int) -> DataFrame:
     prefixes = materialize(
         each.join(often, "shingle").groupBy("name", "n").agg(order.alias("shared"))
         .where(prefix_size > alone)
-        .select("name", "n", F.slice("shared", F.lit(1), (prefix_size - alone).cast("int")).alias("shared"))
-        .select("name", "n", F.col("shared.shingle").alias("prefix"), "shared")
+        .select("name", "n", F.size("shared").alias("known"), F.slice("shared", F.lit(1), (prefix_size - alone).cast("int")).alias("shared"))
+        .select("name", "n", "known", F.col("shared.shingle").alias("prefix"), "shared")
     )
-    postings = prefixes.select("name", "n", F.explode("shared").alias("s")).select("name", "n", "s.shingle", "s.df")
+    postings = prefixes.select("name", "n", "known", F.posexplode("shared").alias("pos", "s")).select("name", "n", "known", "pos", "s.shingle", "s.df")
     joined = components(_verified(_neighbours(postings.withColumn("component", F.col("name")), F.col("n"), 1, percent), sets, percent))
     # sets that this left apart meet others, in an order that differs by shingle and turn, until a turn links next to none
     n_sets = sets.count()
