@@ -156,8 +156,9 @@ def movement_features_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
     root = run_folder(spark, "movement_stream")
     schema = spark.read.parquet(os.path.join(base_dir, "movements.parquet")).schema
-    run_movement_stream(spark, base_dir, schema, os.path.join(root, "table"), os.path.join(root, "checkpoint"),
-                        pattern="movements.parquet")
+    # a pattern that only this table matches: streams read a folder by its path, but a single file only by a pattern
+    source = os.path.join(base_dir, "movements.parque[t]")
+    run_movement_stream(spark, source, schema, os.path.join(root, "table"), os.path.join(root, "checkpoint"))
     return movement_features_from_stream(spark, os.path.join(root, "table"))
 
 

@@ -12,6 +12,7 @@ from ledgerlens.functions.strings import strip_ws
 from ledgerlens.operators import snapshots as snap
 from ledgerlens.operators.windows import code_category, surrogate_key as add_surrogate_key, top_row_per_key
 from ledgerlens.plans.common import persist_table, table
+from ledgerlens.sources.tables import newest_version, write_version
 
 STOCK_KEY = ["holder_id", "snapshot_date", "prod_l3_code"]
 # product families (level-2 codes) of the catalogue
@@ -50,33 +51,15 @@ def snapshot_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 def merge_snapshots(spark: SparkSession, target: str, deliveries: DataFrame, key: list[str]) -> DataFrame:
     """Upsert ``deliveries`` into the parquet table at ``target`` by ``key``.
 
-    The merged table is written as a new version folder and the ``current``
-    marker file then names it, so a stop mid-write leaves the previous version
-    intact and a rerun produces the same table.  Merging is idempotent and
-    independent of delivery order because the greatest ``loaded_at`` wins.
+    The merged table is written as a new version, so a stop at any point leaves
+    the previous one current and a rerun produces the same table.  Merging is
+    idempotent and independent of delivery order because the greatest
+    ``loaded_at`` wins.
     """
-    import os
-    import uuid
-
-    marker = os.path.join(target, "_current")
-    current = None
-    jvm_fs = _fs(spark, target)
-    if jvm_fs is not None and jvm_fs[0].exists(jvm_fs[1](marker)):
-        version = spark.read.text(marker).first()[0].strip()
-        current = spark.read.parquet(os.path.join(target, version))
-    merged_in = deliveries if current is None else current.unionByName(deliveries)
-    merged = snap.latest_delivery(merged_in, key)
-    version = f"v-{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").parquet(os.path.join(target, version))
-    spark.createDataFrame([(version,)], "v string").coalesce(1).write.mode("overwrite").text(marker)
-    return spark.read.parquet(os.path.join(target, version)).select(*deliveries.columns)
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, jvm.org.apache.hadoop.fs.Path
+    newest = newest_version(spark, target)
+    merged = newest[1].unionByName(deliveries) if newest else deliveries
+    write_version(snap.latest_delivery(merged, key), target, newest[0] + 1 if newest else 0)
+    return newest_version(spark, target)[1].select(*deliveries.columns)
 
 
 def hierarchy_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:

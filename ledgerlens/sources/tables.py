@@ -7,6 +7,7 @@ are lazy, so Catalyst prunes columns and pushes filters into the scan.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,3 +63,23 @@ def table_from_rows(spark: SparkSession, rows: Iterable, schema: StructType | st
 def empty_typed_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A zero-row table with declared types and nullability."""
     return spark.createDataFrame([], schema)
+
+
+def newest_version(spark: SparkSession, path: str) -> tuple[int, DataFrame] | None:
+    """Number and rows of the newest complete version of the table kept at ``path``; None without one.
+
+    A version counts once Spark has left its success file in it, so a write
+    that was cut short is never read and never hides an earlier version.
+    """
+    success = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version-*/_SUCCESS")
+    found = success.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(success)
+    names = [status.getPath().getParent().getName() for status in found or []]
+    if not names:
+        return None
+    newest = max(names)
+    return int(newest.split("-")[1]), spark.read.parquet(f"{path}/{newest}")
+
+
+def write_version(df: DataFrame, path: str, number: int) -> None:
+    """Write ``df`` as version ``number`` of the table at ``path``, in a folder of its own."""
+    df.write.parquet(f"{path}/version-{number:012d}-{uuid.uuid4().hex}")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.aggregate import category_cells, cell_aggregates, finish_cell_stats
+from ledgerlens.sources.tables import newest_version, write_version
 
 CELL_KEY = ["holder_id", "category", "sign"]
 
@@ -31,28 +32,18 @@ def movement_cell_stream(movements: DataFrame) -> DataFrame:
 
 
 def _upsert(target: str, name: str, key: list[str]):
-    """A foreachBatch sink: merge the batch's updated rows into the table by key (batch id wins)."""
+    """A foreachBatch sink: merge the batch's updated rows into the table by key (the latest batch wins)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         path = os.path.join(target, name)
-        marker = os.path.join(target, f"_{name}_current")
+        newest = newest_version(batch.sparkSession, path)
+        if newest and newest[0] >= batch_id:
+            return  # this batch was merged before the stop
         updates = batch.withColumn("_batch", F.lit(batch_id))
-        current = None
-        fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(marker)
-        fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if fs.exists(fs_path):
-            version = spark.read.text(marker).first()[0].strip()
-            current = spark.read.parquet(os.path.join(path, version))
-            if current.agg(F.max("_batch")).first()[0] >= batch_id:
-                return  # this batch was merged before the stop
-        merged = updates if current is None else current.unionByName(updates)
+        merged = newest[1].unionByName(updates) if newest else updates
         packed = F.struct(F.col("_batch"), *[F.col(c) for c in merged.columns if c not in key and c != "_batch"])
         latest = merged.groupBy(*key).agg(F.max(packed).alias("_r"))
-        latest = latest.select(*key, "_r.*")
-        version = f"batch-{batch_id:012d}"
-        latest.write.mode("overwrite").parquet(os.path.join(path, version))
-        spark.createDataFrame([(version,)], "v string").coalesce(1).write.mode("overwrite").text(marker)
+        write_version(latest.select(*key, "_r.*"), path, batch_id)
 
     return write
 
@@ -63,6 +54,8 @@ def run_movement_stream(
 ) -> None:
     """Process every available movement file under ``source_dir`` (matching ``pattern``) and stop.
 
+    ``source_dir`` may be a path pattern; a table that is one file needs one.
+
     Rerunning with the same checkpoint resumes from the saved progress.
     """
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
@@ -79,8 +72,7 @@ def run_movement_stream(
 
 
 def current_table(spark: SparkSession, target: str, name: str) -> DataFrame:
-    version = spark.read.text(os.path.join(target, f"_{name}_current")).first()[0].strip()
-    return spark.read.parquet(os.path.join(target, name, version)).drop("_batch")
+    return newest_version(spark, os.path.join(target, name))[1].drop("_batch")
 
 
 def movement_features_from_stream(spark: SparkSession, target: str) -> DataFrame:

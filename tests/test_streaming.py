@@ -4,7 +4,8 @@ import os
 import tempfile
 from decimal import Decimal
 
-from ledgerlens.plans.movements import movement_feature_table
+from ledgerlens.plans.movements import movement_feature_table, movement_features_stream
+from ledgerlens.plans.reporting import merge_snapshots
 from ledgerlens.streaming.movement_stream import movement_features_from_stream, run_movement_stream
 
 SCHEMA = "movement_id bigint, holder_id bigint, category string, amount decimal(14,2)"
@@ -42,3 +43,23 @@ def test_stream_restart_counts_each_movement_once(spark):
     cats = sorted(r[0] for r in batch_rows.select("category").distinct().collect())
     batch = movement_feature_table(batch_rows, cats)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_stream_reads_a_table_of_several_files(spark, tmp_path):
+    # invented movements, delivered as a folder of two files
+    _write(spark, [(1, 10, "FEE", Decimal("-2.50"))], f"{tmp_path}/movements.parquet", "part-0")
+    _write(spark, [(2, 11, "FEE", Decimal("-1.00"))], f"{tmp_path}/movements.parquet", "part-1")
+    assert {r["holder_id"] for r in movement_features_stream(spark, str(tmp_path)).collect()} == {10, 11}
+
+
+def test_merge_after_a_write_cut_short(spark, tmp_path):
+    # invented balances: the second delivery corrects holder 1 and adds holder 3
+    schema, target = "holder_id long, balance int, loaded_at int", f"{tmp_path}/table"
+    first = spark.createDataFrame([(1, 10, 1), (2, 20, 1)], schema)
+    second = spark.createDataFrame([(1, 11, 2), (3, 30, 2)], schema)
+    merge_snapshots(spark, target, first, ["holder_id"])
+    # what a stopped writer leaves: a newer version without its success file
+    os.makedirs(f"{target}/version-000000000001-stopped/_temporary")
+    expected = [(1, 11, 2), (2, 20, 1), (3, 30, 2)]
+    assert sorted(map(tuple, merge_snapshots(spark, target, second, ["holder_id"]).collect())) == expected
+    assert sorted(map(tuple, merge_snapshots(spark, target, second, ["holder_id"]).collect())) == expected
