@@ -71,8 +71,8 @@ def backfill_snapshots(
     dates = rows.select(date_col).distinct()
     bounds = dates.agg(F.min(date_col).alias("_lo"), F.max(date_col).alias("_hi"))
     every = bounds.select(F.explode(month_ends_between(F.col("_lo"), F.col("_hi"))).alias("_m"))
-    # the month dimension is bounded by the span in months: a small ordered table
-    flagged = every.join(dates.select(F.col(date_col).alias("_m"), F.lit(True).alias("_avail")), "_m", "left")
+    # bounded by the days in the span: a small ordered table, with available dates that are no month ends
+    flagged = every.join(dates.select(F.col(date_col).alias("_m"), F.lit(True).alias("_avail")), "_m", "full")
     after = Window.orderBy("_m").rowsBetween(1, Window.unboundedFollowing)
     mapping = flagged.select(
         "_m", "_avail", F.min(F.when(F.col("_avail"), F.col("_m"))).over(after).alias("_next")

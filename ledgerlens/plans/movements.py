@@ -111,13 +111,15 @@ def filter_population(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def validate_movements(mv: DataFrame, holders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split deduplicated movements into (valid, quarantined-with-reason)."""
-    known = holders.select(F.col("holder_id").alias("_h")).distinct().withColumn("_known", F.lit(True))
-    tagged = mv.join(known, mv["holder_id"] == known["_h"], "left").drop("_h")
+    # each holder is looked up once, so only the few unknown ones meet the movements again
+    unknown = mv.select("holder_id").distinct().join(holders, "holder_id", "left_anti")
+    unknown = unknown.select(F.col("holder_id").alias("_unknown"))
+    tagged = mv.join(unknown, mv["holder_id"] == unknown["_unknown"], "left")
     reason = (
         F.when(F.col("amount").isNull(), F.lit("missing_amount"))
-        .when(F.col("_known").isNull(), F.lit("unknown_holder"))
+        .when(F.col("_unknown").isNotNull() | F.col("holder_id").isNull(), F.lit("unknown_holder"))
     )
-    tagged = tagged.withColumn("reason", reason).drop("_known")
+    tagged = tagged.withColumn("reason", reason).drop("_unknown")
     valid = tagged.where(F.col("reason").isNull()).drop("reason")
     bad = tagged.where(F.col("reason").isNotNull())
     return valid, bad

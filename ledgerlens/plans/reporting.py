@@ -214,8 +214,8 @@ def padded_key_join(spark: SparkSession, base_dir: str) -> DataFrame:
 def holders_without_movements(spark: SparkSession, base_dir: str) -> DataFrame:
     """Registry holders with no movement at all."""
     reg = table(spark, base_dir, "account_holders").select("holder_id", "status_code", "open_date", "close_date")
-    mv = table(spark, base_dir, "movements").select("holder_id")
-    return reg.join(mv, "holder_id", "left_anti")
+    active = table(spark, base_dir, "movements").select("holder_id").distinct()
+    return reg.join(active, "holder_id", "left_anti")
 
 
 def branch_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
