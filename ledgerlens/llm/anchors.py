@@ -5,6 +5,11 @@ equal windows have equal anchors wherever they stand.  Consecutive windows with
 one anchor form a run, which travels as one string.  Only anchors that occur
 more than once can belong to a repeated window; a bitmap of bounded size tells
 the tasks which ones do.  A false hit in it costs some transport and no more.
+
+Runs with one anchor meet in one bucket.  An anchor inside a passage that a
+large part of all documents has would fill its bucket, so the runs of crowded
+anchors are taken apart: each of their windows goes by its digest, to a bucket
+of its own.
 """
 
 from __future__ import annotations
@@ -14,16 +19,20 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.text import U64, mix, pack, slices, unpack
+from ledgerlens.llm.text import U64, mix, pack, slices, spans, unpack
 
 _LOW = U64(0xFFFFFFFF)
 #: The bitmap has a bit for this many bytes of text, within the bounds.
 _BYTES_PER_BIT, _LEAST_BITS, _MOST_BITS = 16, 20, 30
 SPANS = "row_id long, row_text long, start long, stop long"
-RUNS = "bucket int, lengths binary, symbols binary, owners binary, done binary"
+RUNS = "bucket int, lengths binary, symbols binary, owners binary, done binary, windows binary, askers binary"
+#: Anchors found at more places than this are crowded.
+CROWD = 2048
+#: Windows that are digested at a time.
+_AT_ONCE = 1 << 16
 
 
 def in_blocks(work: Callable[[np.ndarray], np.ndarray], x: np.ndarray, width: int, block: int = 1 << 15) -> np.ndarray:
@@ -73,41 +82,64 @@ def anchors(
     return first, last, value[first], place[moved & whole].astype(np.int64)
 
 
-def repeated_anchors(rows: DataFrame, find: Callable[[pa.RecordBatch], np.ndarray], text_bytes: int) -> np.ndarray:
-    """Bitmap of the anchors found at two or more places in all texts."""
+def repeated_anchors(
+    rows: DataFrame, find: Callable[[pa.RecordBatch], np.ndarray], text_bytes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Bitmap of the anchors found at two or more places in all texts, and the sorted slots in it of crowded ones."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             keys, n = np.unique(find(part), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))], ["anchor", "n"])
 
     found = rows.select("text").mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
-    return bitmap_of(found, "anchor", text_bytes)
+    return _bitmap(found, "anchor", text_bytes, F.col("n") > CROWD)
 
 
 def bitmap_of(hashes: DataFrame, column: str, text_bytes: int) -> np.ndarray:
     """Bitmap with a bit set for each 64-bit hash in ``column``; sized for the text, 2 ** ``_MOST_BITS`` bits at most."""
+    return _bitmap(hashes, column, text_bytes, F.lit(False))[0]
+
+
+def _bitmap(hashes: DataFrame, column: str, text_bytes: int, listed: Column) -> tuple[np.ndarray, np.ndarray]:
+    """The bitmap, and the slots of the hashes for which ``listed`` holds."""
     bits = min(_MOST_BITS, max(_LEAST_BITS, (text_bytes // _BYTES_PER_BIT).bit_length()))
     slot = F.shiftrightunsigned(column, 64 - bits) + 1
-    parts = hashes.groupBy(F.bitmap_bucket_number(slot).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    out = np.zeros((1 << bits) // 8, np.uint8)
+    parts = hashes.groupBy(F.bitmap_bucket_number(slot).alias("at")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"), F.collect_set(F.when(listed, slot - 1)).alias("slots")
+    )
+    out, slots = np.zeros((1 << bits) // 8, np.uint8), []
     for row in parts.collect():
         out[(row["at"] - 1) * 4096 : row["at"] * 4096] = np.frombuffer(row["bits"], np.uint8)
-    return out
+        slots += row["slots"]
+    return out, np.sort(np.array(slots, np.int64))
+
+
+def _slot(bitmap: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    return (anchor >> U64(64 - (len(bitmap) * 8).bit_length() + 1)).astype(np.int64)
+
+
+def crowded(bitmap: np.ndarray, slots: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """Whether the runs of each anchor are to be taken apart."""
+    return np.isin(_slot(bitmap, anchor), slots)
 
 
 def marked(bitmap: np.ndarray, anchor: np.ndarray) -> np.ndarray:
-    slot = (anchor >> U64(64 - (len(bitmap) * 8).bit_length() + 1)).astype(np.int64)
+    slot = _slot(bitmap, anchor)
     return (bitmap[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
 
 
 def digests(symbols: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
     """A 128-bit digest of each stretch of ``symbols``."""
     data, width = memoryview(np.ascontiguousarray(symbols).view(np.uint8)), symbols.itemsize
-    out = b"".join(
-        hashlib.blake2b(data[i * width : j * width], digest_size=16).digest()
-        for i, j in zip(start.tolist(), stop.tolist(), strict=True)
-    )
-    return np.frombuffer(out, "V16")
+    out = np.empty(len(start), "V16")
+    for at in range(0, len(start), _AT_ONCE):
+        some = slice(at, at + _AT_ONCE)
+        joined = b"".join(
+            hashlib.blake2b(data[i * width : j * width], digest_size=16).digest()
+            for i, j in zip(start[some].tolist(), stop[some].tolist(), strict=True)
+        )
+        out[some] = np.frombuffer(joined, "V16")
+    return out
 
 
 def cut_out(symbols: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
@@ -120,18 +152,48 @@ def cut_out(symbols: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndar
 def shipment(
     buckets: int, anchor: np.ndarray, symbols: np.ndarray, start: np.ndarray, stop: np.ndarray, owners: np.ndarray, done: np.ndarray
 ) -> pa.RecordBatch:
-    """Rows of runs for each bucket; spans that are settled already (``done``) travel with the first."""
+    """Rows of runs for each bucket; spans that are settled already (``done``) travel with one of them."""
     bucket = ((mix(anchor) >> U64(32)) * U64(buckets) >> U64(32)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     present, cuts = np.unique(bucket[order], return_index=True)
+    groups = list(zip(present.tolist(), np.split(order, cuts[1:]), strict=True)) if len(order) else []
+    chosen = int(done[:, :2].sum()) % (len(groups) or buckets)  # another one for each shipment, so that no bucket gets all
     rows = []
-    for b, at in zip(present.tolist(), np.split(order, cuts[1:]), strict=True) if len(order) else [(0, order)]:
-        rows.append((b, pack(stop[at] - start[at]), pack(cut_out(symbols, start[at], stop[at])), pack(owners[at]), pack(done)))
-        done = done[:0]
-    columns = list(zip(*rows, strict=True))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])], ["bucket", "lengths", "symbols", "owners", "done"]
-    )
+    for k, (b, at) in enumerate(groups):
+        settled = done if k == chosen else done[:0]
+        rows.append((b, pack(stop[at] - start[at]), pack(cut_out(symbols, start[at], stop[at])), pack(owners[at]), pack(settled), *_NOTHING[:2]))
+    return _rows(rows or [(chosen, *_NOTHING[:3], pack(done), *_NOTHING[:2])])
+
+
+def window_shipment(buckets: int, digest: np.ndarray, askers: np.ndarray) -> pa.RecordBatch:
+    """Rows of single windows for each bucket: their digests, and who asks about them."""
+    bucket = ((digest.view(U64)[::2] >> U64(32)) * U64(buckets) >> U64(32)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    present, cuts = np.unique(bucket[order], return_index=True)
+    groups = zip(present.tolist(), np.split(order, cuts[1:]), strict=True) if len(order) else []
+    return _rows([(b, *_NOTHING, pack(digest[at]), pack(askers[at])) for b, at in groups])
+
+
+_NOTHING = (pack(np.zeros(0)),) * 4
+
+
+def _rows(rows: list[tuple]) -> pa.RecordBatch:
+    names = [field.split()[0] for field in RUNS.split(", ")]
+    columns = list(zip(*rows, strict=True)) or [()] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])], names)
+
+
+def taken_apart(symbols: np.ndarray, first: np.ndarray, stop: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All windows of some runs: the run of each, its place in the run, and its digest."""
+    run, within = spans(stop - first - size + 1)
+    start = first[run] + within
+    return run, within, digests(symbols, start, start + size)
+
+
+def arrived(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each single window in a bucket, the same for equal ones; and who asks about it."""
+    digest = np.concatenate([unpack(x.as_py(), "V16") for x in table.column("windows")])
+    return np.unique(digest, return_inverse=True)[1], matrix(table.column("askers"), width)
 
 
 def matrix(columns: pa.ChunkedArray, width: int) -> np.ndarray:

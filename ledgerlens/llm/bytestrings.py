@@ -8,6 +8,7 @@ agree.  The steps stop at 400 bytes; only places that share a bucket go on.
 
 The corpus is split so that equal strings meet: runs of strings with one anchor
 go to the bucket of that anchor, and runs that occur in one place only stay out.
+Of an anchor that very many places have, each string goes to a bucket of its own.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.anchors import (
-    RUNS, SPANS, anchors, covered, digests, in_blocks, joined_runs, marked, matrix, repeated_anchors, shipment, span_table, with_spans,
+    RUNS, SPANS, anchors, arrived, covered, crowded, digests, in_blocks, joined_runs, marked, matrix, repeated_anchors, shipment, span_table,
+    taken_apart, window_shipment, with_spans,
 )
 from ledgerlens.llm.text import U64, id_or_null, keyed, mix, slices, spans, text_bytes, total_bytes, unpack
 
@@ -30,6 +32,8 @@ PIECE = 128
 #: One piece in so many is counted besides the anchors; a string that contains a unique one is unique.
 SAMPLE = 64
 BUCKET_BYTES = 8 << 20
+#: Strings of crowded anchors that a task compares at a time.
+AT_ONCE = 1 << 19
 
 
 def _pieces(data: np.ndarray, size: int) -> np.ndarray:
@@ -122,15 +126,16 @@ def repeated_starts(data: np.ndarray, room: np.ndarray, length: int) -> np.ndarr
     return bucket > 0
 
 
-def _send(bitmap, length: int, buckets: int):
+def _send(known, length: int, buckets: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap, crowds = known.value
         for part in slices(batches):
             data, bounds, doc, pieces = _read(part.column("text"), length)
             sampled = np.flatnonzero(_sampled(pieces))
             unique = np.zeros(len(pieces), bool)
-            unique[sampled] = ~marked(bitmap.value, pieces[sampled])
+            unique[sampled] = ~marked(bitmap, pieces[sampled])
             first, last, anchor, _ = anchors(pieces, doc, length, unique)
-            keep = marked(bitmap.value, anchor)
+            keep = marked(bitmap, anchor)
             first, stop, anchor = first[keep], last[keep] + length, anchor[keep]
             if not len(first):
                 continue
@@ -141,6 +146,17 @@ def _send(bitmap, length: int, buckets: int):
             # equal runs are settled; one of them still travels, for others to be compared with
             settled = n[same] > 1
             done = np.column_stack([ids, texts, start, start + stop - first])[settled]
+            crowd = one[crowded(bitmap, crowds, anchor[one])]
+            one = np.setdiff1d(one, crowd)
+            for apart in np.array_split(crowd, (stop - first)[crowd].sum() // AT_ONCE + 1) if len(crowd) else []:
+                run, within, digest = taken_apart(data, first[apart], stop[apart], length)
+                run = apart[run]
+                _, some, same, n = np.unique(digest, return_index=True, return_inverse=True, return_counts=True)
+                again = n[same] > 1
+                askers = np.column_stack([ids[run], texts[run], start[run] + within, again | settled[run]])[some]
+                yield window_shipment(buckets, digest[some], askers)
+                run, begin, end = joined_runs(again & ~settled[run], run, within, length)
+                done = np.concatenate([done, np.column_stack([ids[run], texts[run], start[run] + begin, start[run] + end])])
             owners = np.column_stack([ids, texts, start, settled])[one]
             yield shipment(buckets, anchor[one], data, first[one], stop[one], owners, done)
 
@@ -149,7 +165,9 @@ def _send(bitmap, length: int, buckets: int):
 
 def _judge(length: int):
     def judge(table: pa.Table) -> pa.Table:
-        done = matrix(table.column("done"), 4)
+        same, askers = arrived(table, 4)
+        again = askers[(np.bincount(same)[same] > 1) & (askers[:, 3] == 0), :3]
+        done = np.concatenate([matrix(table.column("done"), 4), np.column_stack([again, again[:, 2] + length])])
         lengths = np.concatenate([unpack(x.as_py(), np.int64) for x in table.column("lengths")])
         data = np.concatenate([unpack(x.as_py(), np.uint8) for x in table.column("symbols")])
         owners = matrix(table.column("owners"), 4)
@@ -202,8 +220,8 @@ def repeated_spans(rows: DataFrame, length: int = LENGTH) -> DataFrame:
         _, _, doc, pieces = _read(part.column("text"), length)
         return pieces[np.union1d(anchors(pieces, doc, length)[-1], np.flatnonzero(_sampled(pieces)))]
 
-    bitmap = rows.sparkSession.sparkContext.broadcast(repeated_anchors(rows, find, size))
-    return rows.mapInArrow(_send(bitmap, length, size // BUCKET_BYTES + 1), RUNS).groupBy("bucket").applyInArrow(_judge(length), SPANS)
+    known = rows.sparkSession.sparkContext.broadcast(repeated_anchors(rows, find, size))
+    return rows.mapInArrow(_send(known, length, size // BUCKET_BYTES + 1), RUNS).groupBy("bucket").applyInArrow(_judge(length), SPANS)
 
 
 def without_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:

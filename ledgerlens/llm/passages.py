@@ -3,7 +3,8 @@
 Windows of ``WINDOW`` words that share a minimiser travel as one packed string
 of word hashes to its bucket, where all windows are sorted and each learns the
 smallest document id it starts in.  Texts that repeat within a task are settled
-there: only the copy with the smallest id travels.
+there: only the copy with the smallest id travels.  Of a minimiser that very many
+documents have, each window goes to a bucket of its own.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.anchors import (
-    RUNS, SPANS, anchors, covered, digests, joined_runs, marked, matrix, repeated_anchors, shipment, span_table, with_spans,
+    RUNS, SPANS, anchors, arrived, covered, crowded, digests, joined_runs, marked, matrix, repeated_anchors, shipment, span_table, taken_apart,
+    window_shipment, with_spans,
 )
 from ledgerlens.llm.text import U64, Words, gathered, id_or_null, keyed, slices, spans, total_bytes, unpack, windows_of, words_of
 
@@ -33,12 +35,20 @@ def _runs(words: Words, size: int) -> tuple[np.ndarray, ...]:
     return doc, first, last, anchor, pieces[places]
 
 
-def _send(bitmap, size: int, buckets: int):
+def _least(group: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each element the smallest id in its group."""
+    least = np.full(group.max(initial=-1) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(least, group, ids)
+    return least[group]
+
+
+def _send(known, size: int, buckets: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap, crowds = known.value
         for part in gathered(batches, BUCKET_BYTES):
             words = words_of(part.column("text"))
             doc, first, last, anchor, _ = _runs(words, size)
-            keep = marked(bitmap.value, anchor)
+            keep = marked(bitmap, anchor)
             first, stop, anchor = first[keep], last[keep] + size, anchor[keep]
             if not len(first):
                 continue
@@ -47,10 +57,18 @@ def _send(bitmap, size: int, buckets: int):
             owners = np.stack([ids, texts, first - words.first[at]], axis=1)
             # of equal runs only those in the document with the smallest id have to ask
             _, same = np.unique(digests(words.hash, first, stop), return_inverse=True)
-            least = np.full(same.max() + 1, np.iinfo(np.int64).max)
-            np.minimum.at(least, same, ids)
-            asks = ids == least[same]
+            asks = ids == _least(same, ids)
             done = np.column_stack([owners, owners[:, 2] + stop - first])[~asks]
+            apart = asks & crowded(bitmap, crowds, anchor)
+            if apart.any():
+                asks &= ~apart
+                run, within, digest = taken_apart(words.hash, first[apart], stop[apart], size)
+                owner = owners[apart]
+                later = owner[run, 0] > _least(np.unique(digest, return_inverse=True)[1], owner[run, 0])
+                askers = np.column_stack([owner[run, :2], owner[run, 2] + within])[~later]
+                yield window_shipment(buckets, digest[~later], askers)
+                run, start, end = joined_runs(later, run, within, size)
+                done = np.concatenate([done, np.column_stack([owner[run, :2], owner[run, 2] + start, owner[run, 2] + end])])
             yield shipment(buckets, anchor[asks], words.hash, first[asks], stop[asks], owners[asks], done)
 
     return send
@@ -72,7 +90,9 @@ def equal_windows(symbols: np.ndarray, place: np.ndarray, size: int) -> np.ndarr
 
 def _judge(size: int):
     def judge(table: pa.Table) -> pa.Table:
-        done = matrix(table.column("done"), 4)
+        same, askers = arrived(table, 3)
+        later = askers[askers[:, 0] > _least(same, askers[:, 0])]
+        done = np.concatenate([matrix(table.column("done"), 4), np.column_stack([later, later[:, 2] + size])])
         lengths = np.concatenate([unpack(x.as_py(), np.int64) for x in table.column("lengths")])
         symbols = np.concatenate([unpack(x.as_py(), U64) for x in table.column("symbols")])
         owners = matrix(table.column("owners"), 3)
@@ -82,9 +102,7 @@ def _judge(size: int):
             return span_table(done)
         run, within = run[place], within[place]
         group, ids = equal_windows(symbols, place, size), owners[run, 0]
-        least = np.full(group.max() + 1, np.iinfo(np.int64).max)
-        np.minimum.at(least, group, ids)
-        run, start, stop = joined_runs(ids > least[group], run, within, size)
+        run, start, stop = joined_runs(ids > _least(group, ids), run, within, size)
         found = np.column_stack([owners[run, :2], owners[run, 2] + start, owners[run, 2] + stop])
         return span_table(np.concatenate([done, found]))
 
@@ -125,8 +143,8 @@ def passage_spans(rows: DataFrame, size: int = WINDOW) -> DataFrame:
     def find(part: pa.RecordBatch) -> np.ndarray:
         return _runs(words_of(part.column("text")), size)[-1]
 
-    bitmap = rows.sparkSession.sparkContext.broadcast(repeated_anchors(rows, find, text_bytes))
-    return rows.mapInArrow(_send(bitmap, size, text_bytes // BUCKET_BYTES + 1), RUNS).groupBy("bucket").applyInArrow(_judge(size), SPANS)
+    known = rows.sparkSession.sparkContext.broadcast(repeated_anchors(rows, find, text_bytes))
+    return rows.mapInArrow(_send(known, size, text_bytes // BUCKET_BYTES + 1), RUNS).groupBy("bucket").applyInArrow(_judge(size), SPANS)
 
 
 def without_repeated_passages(docs: DataFrame, size: int = WINDOW) -> DataFrame:

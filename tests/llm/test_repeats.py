@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from ledgerlens.llm import bytestrings, passages
+from ledgerlens.llm import anchors, bytestrings, passages
 from ledgerlens.llm.components import components
 from ledgerlens.llm.decontamination import contamination, without_contaminated
 from ledgerlens.llm.near_copies import near_copy_components, without_near_copies
@@ -147,3 +147,37 @@ def test_empty_tables(nothing):
         without_near_copies(nothing), contamination(nothing, benchmark), without_contaminated(nothing, benchmark),
     ):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize("module", [passages, bytestrings])
+def test_a_passage_in_very_many_documents_does_not_fill_one_group(spark, monkeypatch, module):
+    # made-up texts: all have one passage in the middle, and words of their own around it
+    rng = np.random.default_rng(8)
+    passage = [f"common{k}" for k in range(60)]
+    own = lambda: [f"{x:x}" for x in rng.integers(1 << 40, 1 << 44, 50)]
+    texts = [(own(), own()) for _ in range(4000)]
+    docs = spark.createDataFrame([(k, " ".join([*a, *passage, *b])) for k, (a, b) in enumerate(texts)], "doc_id long, text string").repartition(4)
+    judge = module._judge
+
+    def watched(size):
+        inner = judge(size)
+
+        def judged(table):
+            if table.nbytes > 200_000:
+                raise ValueError(f"a group of {table.nbytes} bytes")
+            return inner(table)
+
+        return judged
+
+    monkeypatch.setattr(module, "_judge", watched)
+    monkeypatch.setattr(module, "BUCKET_BYTES", 1 << 16)
+    monkeypatch.setattr(anchors, "CROWD", 100)
+    if module is passages:
+        found = {r["doc_id"]: r["kept_text"] for r in passages.without_repeated_passages(docs).collect()}
+        assert found == {k: " ".join([*a, *(passage if k == 0 else []), *b]) for k, (a, b) in enumerate(texts)}
+    else:
+        found = {r["doc_id"]: r["n_removed"] for r in bytestrings.without_repeated_strings(docs).collect()}
+        assert set(found) == set(range(4000))
+        shared = len(" ".join(passage)) + 2
+        # a neighbouring character may be the same in another document
+        assert all(shared <= n <= shared + 12 for n in found.values())
