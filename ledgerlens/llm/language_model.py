@@ -9,17 +9,17 @@ shorter state, and at the root with add-one-half word frequencies.
 
 Where the work is done:
 
-1. Every task counts its own training text.  Contexts that hold ``share`` of
-   the tokens or more are found from counts that each task keeps above half of
-   that share, so there are never more than ``2 / share`` of each length; only
-   they are compared and broadcast.
-2. Documents form groups of about ``GROUP_BYTES``.  Each group asks once for
-   each word and each (state, word) pair that it contains, with its own count;
-   the counts are added up by hash and sent back.  A word that a third of all
-   text consists of is one number per group.
+1. Documents form groups of about ``GROUP_BYTES``.  Each group asks once for
+   each word sequence that it contains, with its own count; the counts are added
+   up by hash and sent back.  A word that a third of all text consists of is one
+   number per group.
+2. The gain of a context is a sum over the places where it stands.  Each group
+   adds up its own places; the sums are added up by hash in the same way, and
+   each group learns which of its contexts are states.
 3. Each group scores its documents with the totals.
 
-Everything but the choice of states uses exact counts over all training text.
+All counts and gains are exact sums over all training text, however it is split,
+and no machine holds the states of the whole corpus.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +39,10 @@ GROUP_BYTES = 8 << 20
 END_OF_TEXT = mix(np.array([0x5E0F], U64))[0]
 #: Weight, in tokens, of the shorter state's distribution in that of one and of two words.
 SMOOTHING = (2000.0, 100.0)
+#: A context seen only once says nothing about what usually follows it.
+LEAST_SEEN = 2
+#: Gains are added up as whole numbers of this fraction, so that the order does not matter.
+GAIN_STEPS = 1 << 16
 
 
 def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -53,176 +58,148 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return out, doc, np.arange(len(doc)) - (last - lengths + 1)[doc]
 
 
-def _grams(token: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of the two and of the three tokens that end at each place; 0 where the text has fewer."""
-    two, three = np.zeros(len(token), U64), np.zeros(len(token), U64)
-    two[1:] = follow(token[:-1], token[1:])
-    three[1:] = follow(two[:-1], token[1:])
-    two[place < 1], three[place < 2] = 0, 0
-    return two, three
-
-
-def _count_contexts(share: float):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in gathered(batches, GROUP_BYTES):
-            token, _, place = _tokens(part.column("text"))
-            two, three = _grams(token, place)
-            least = max(2, share / 2 * len(token))
-            for length, gram in ((1, token), (2, two), (3, three)):
-                keys, at, n = np.unique(gram[place >= length - 1], return_index=True, return_counts=True)
-                at = np.flatnonzero(place >= length - 1)[at]
-                if length > 1:
-                    often = n >= least
-                    keys, at, n = keys[often], at[often], n[often]
-                context, shorter = (np.zeros(len(at), U64),) * 2
-                if length > 1:
-                    context = (token, two)[length - 2][at - 1]
-                    shorter = (token, two)[length - 2][at]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(at), length, np.int32)), *(pa.array(x.view(np.int64)) for x in (keys, context, shorter)), pa.array(n.astype(np.int64))],
-                    ["length", "gram", "context", "shorter", "n"],
-                )
-
-    return count
-
-
-def choose_states(grams: dict[int, dict[str, np.ndarray]], total: int, min_gain: float) -> tuple[np.ndarray, np.ndarray]:
-    """Contexts of one and of two words that predict the next word better than the next shorter context does.
-
-    ``grams`` has the frequent word sequences by length.  Next words outside
-    them are pooled, which can only make the measured divergence smaller.
-    """
-    kept = []
-    for length in (1, 2):
-        own, events = grams[length], grams[length + 1]
-        order = np.argsort(own["gram"])
-        keys, n = own["gram"][order], own["n"][order].astype(float)
-        shorter = {1: None, 2: grams[1]}[length]
-        below = grams[length]  # holds the event with the context shortened by its first word
-        below_order = np.argsort(below["gram"])
-        if not len(keys) or not len(events["gram"]):
-            kept.append(np.zeros(0, U64))
-            continue
-        at = np.minimum(np.searchsorted(keys, events["context"]), len(keys) - 1)
-        under = np.minimum(np.searchsorted(below["gram"][below_order], events["shorter"]), len(keys) - 1)
-        ok = (keys[at] == events["context"]) & (below["gram"][below_order][under] == events["shorter"])
-        at, under, seen = at[ok], under[ok], events["n"][ok].astype(float)
-        parent = np.full(len(keys), float(total))
-        if shorter is not None:
-            by = np.argsort(shorter["gram"])
-            last = own["shorter"][order]
-            where = np.minimum(np.searchsorted(shorter["gram"][by], last), len(by) - 1)
-            parent = np.maximum(np.where(shorter["gram"][by][where] == last, shorter["n"][by][where], n), n).astype(float)
-        in_parent = np.maximum(below["n"][below_order][under].astype(float), seen)
-        gain = np.bincount(at, seen * (np.log(seen / n[at]) - np.log(in_parent / parent[at])), len(keys))
-        rest = np.maximum(n - np.bincount(at, seen, len(keys)), 0.5)
-        rest_in_parent = np.maximum(parent - np.bincount(at, in_parent, len(keys)), rest)
-        gain += rest * (np.log(rest / n) - np.log(rest_in_parent / parent))
-        kept.append(np.sort(keys[gain >= min_gain]))
-    return kept[0], kept[1]
-
-
-def _in(sorted_keys: np.ndarray, x: np.ndarray) -> np.ndarray:
-    if not len(sorted_keys):
-        return np.zeros(len(x), bool)
-    maybe = np.zeros(1 << 16, bool)
-    maybe[(sorted_keys >> U64(48)).astype(np.int64)] = True
-    out = maybe[(x >> U64(48)).astype(np.int64)]
-    at = np.flatnonzero(out)
-    out[at] = sorted_keys[np.minimum(np.searchsorted(sorted_keys, x[at]), len(sorted_keys) - 1)] == x[at]
-    return out
-
-
 class _Group:
-    """The tokens of a group of documents, and the distinct counts that scoring them needs, sorted by hash."""
+    """The tokens of a group of documents, and its distinct word sequences by length, each sorted by hash."""
 
-    def __init__(self, table: pa.Table, states: tuple[np.ndarray, np.ndarray]):
+    def __init__(self, table: pa.Table):
         parts = [_tokens(b.column("text")) for b in gathered(iter(table.select(["text"]).to_batches()), 4 << 20)]
         sizes = np.cumsum([0] + [p[1][-1] + 1 for p in parts])
-        self.token = np.concatenate([p[0] for p in parts])
+        gram = token = np.concatenate([p[0] for p in parts])
         self.doc = np.concatenate([p[1] + at for p, at in zip(parts, sizes[:-1], strict=True)])
-        self.place = np.concatenate([p[2] for p in parts])
-        two, three = _grams(self.token, self.place)
-        words, self.word_at = np.unique(self.token, return_inverse=True)
-        one_word = _in(states[0], words)[self.word_at]
-        two_words = _in(states[1], two) & (self.place >= 1)
-        self.after_one, self.after_two = np.zeros(len(two), bool), np.zeros(len(two), bool)
-        self.after_one[1:] = one_word[:-1] & (self.place[1:] >= 1)
-        self.after_two[1:] = two_words[:-1] & (self.place[1:] >= 2)
-        self.pairs = np.flatnonzero(self.after_one | two_words)
-        self.triples = np.flatnonzero(self.after_two)
-        pairs, self.pair_at = np.unique(two[self.pairs], return_inverse=True)
-        triples, self.triple_at = np.unique(three[self.triples], return_inverse=True)
-        self.keys = (words, pairs, triples)
+        place = np.concatenate([p[2] for p in parts])
+        #: For each length: where its sequences end, the distinct ones, and which of them ends at each place.
+        self.ends, self.keys, self.which = [], [], []
+        for length in range(len(SMOOTHING) + 1):
+            if length:
+                gram = np.concatenate([gram[:1], follow(gram[:-1], token[1:])])
+            ends = np.flatnonzero(place >= length)
+            keys, at = np.unique(gram[ends], return_inverse=True)
+            which = np.zeros(len(token), np.int32)
+            which[ends] = at
+            self.ends.append(ends)
+            self.keys.append(keys)
+            self.which.append(which)
 
     def counts(self, weight: np.ndarray) -> list[np.ndarray]:
         w = weight[self.doc]
-        return [
-            np.bincount(self.word_at, w, len(self.keys[0])),
-            np.bincount(self.pair_at, w[self.pairs], len(self.keys[1])),
-            np.bincount(self.triple_at, w[self.triples], len(self.keys[2])),
-        ]
+        return [np.bincount(which[ends], w[ends], len(keys)) for ends, keys, which in zip(self.ends, self.keys, self.which, strict=True)]
+
+    def totals(self, answers: pa.Table) -> list[np.ndarray]:
+        """For each length the total count of each distinct sequence."""
+        return _answered(self.keys, answers, "totals")
+
+    def gains(self, totals: list[np.ndarray], weight: np.ndarray, total: int) -> list[np.ndarray]:
+        """What each context gains over the next shorter one at the places in this group."""
+        w, out = weight[self.doc], []
+        shorter = np.log(np.maximum(totals[0], 1) / max(total, 1))[self.which[0]]
+        for k in range(len(SMOOTHING)):
+            ends = self.ends[k + 1]
+            ends = ends[w[ends] > 0]
+            context = self.which[k][ends - 1]
+            longer = np.log(totals[k + 1][self.which[k + 1][ends]] / totals[k][context])
+            out.append(np.bincount(context, np.rint((longer - shorter[ends]) * GAIN_STEPS), len(self.keys[k])))
+            shorter = np.zeros(len(w))
+            shorter[ends] = longer
+        return out
+
+    def contexts(self, totals: list[np.ndarray]) -> list[np.ndarray]:
+        """Which sequences of each length were seen often enough to become states."""
+        return [np.flatnonzero(n >= LEAST_SEEN) for n in totals[:-1]]
+
+
+def _asked(part: int, keys: list[np.ndarray], values: list[np.ndarray], buckets: int) -> pa.Table:
+    """Rows of hashes and numbers for each bucket."""
+    every = np.concatenate(keys)
+    order = np.argsort(every, kind="stable")
+    every, numbers = every[order], np.concatenate(values).astype(np.int64)[order]
+    bucket = (every >> U64(32)) * U64(buckets) >> U64(32)
+    cuts = np.searchsorted(bucket, np.arange(buckets + 1))
+    rows = [(b, pack(every[i:j]), pack(numbers[i:j])) for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if j > i]
+    return pa.table(
+        {
+            "part": pa.array([part] * len(rows), pa.int32()),
+            "bucket": pa.array([r[0] for r in rows], pa.int32()),
+            "keys": pa.array([r[1] for r in rows], pa.binary()),
+            "numbers": pa.array([r[2] for r in rows], pa.binary()),
+        }
+    )
+
+
+def _answered(keys: list[np.ndarray], answers: pa.Table, column: str) -> list[np.ndarray]:
+    """The answers to what ``_asked`` sent for these keys, in their order."""
+    order = np.argsort(np.concatenate(keys), kind="stable")
+    found = np.empty(len(order), np.int64)
+    rows = answers.filter(pc.is_valid(answers.column(column))).sort_by("bucket")
+    found[order] = np.concatenate([np.zeros(0, np.int64), *(unpack(x.as_py(), np.int64) for x in rows.column(column))])
+    return np.split(found, np.cumsum([len(k) for k in keys])[:-1])
+
+
+def _added_up(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each asked hash is among the distinct ones, the sums of these, and where the rows of the table part."""
+    keys = [unpack(x.as_py(), U64) for x in table.column("keys")]
+    numbers = np.concatenate([unpack(x.as_py(), np.int64) for x in table.column("numbers")])
+    _, at = np.unique(np.concatenate(keys), return_inverse=True)
+    return at, np.bincount(at, numbers).astype(np.int64), np.cumsum([len(k) for k in keys])[:-1]
+
+
+def _replies(table: pa.Table, column: str, values: np.ndarray, cuts: np.ndarray) -> pa.Table:
+    packed = pa.array([pack(x) for x in np.split(values, cuts)], pa.binary())
+    return pa.table({"part": table.column("part"), "bucket": table.column("bucket"), column: packed})
+
+
+def _sum_counts(table: pa.Table) -> pa.Table:
+    at, sums, cuts = _added_up(table)
+    return _replies(table, "totals", sums[at], cuts)
+
+
+def _choose_states(min_gain: float):
+    def choose(table: pa.Table) -> pa.Table:
+        at, sums, cuts = _added_up(table)
+        return _replies(table, "states", (sums >= min_gain * GAIN_STEPS).astype(np.int64)[at], cuts)
 
-    def order(self) -> tuple[np.ndarray, np.ndarray]:
-        keys = np.concatenate(self.keys)
-        order = np.argsort(keys, kind="stable")
-        return keys[order], order
+    return choose
 
 
-def _ask(states, buckets: int):
+def _learned(table: pa.Table) -> np.ndarray:
+    return ~table.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
+
+
+def _ask_counts(buckets: int):
     def ask(table: pa.Table) -> pa.Table:
-        group = _Group(table, states.value)
-        learned = ~table.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
-        keys, order = group.order()
-        n = np.concatenate(group.counts(learned)).astype(np.int64)[order]
-        bucket = (keys >> U64(32)) * U64(buckets) >> U64(32)
-        cuts = np.searchsorted(bucket, np.arange(buckets + 1))
-        rows = [(b, pack(keys[i:j]), pack(n[i:j])) for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if j > i]
-        part = table.column("part")[0].as_py()
-        return pa.table(
-            {
-                "part": pa.array([part] * len(rows), pa.int32()),
-                "bucket": pa.array([r[0] for r in rows], pa.int32()),
-                "keys": pa.array([r[1] for r in rows], pa.binary()),
-                "counts": pa.array([r[2] for r in rows], pa.binary()),
-            }
-        )
+        group = _Group(table)
+        return _asked(table.column("part")[0].as_py(), group.keys, group.counts(_learned(table)), buckets)
 
     return ask
 
 
-def _add_up(table: pa.Table) -> pa.Table:
-    keys = [unpack(x.as_py(), U64) for x in table.column("keys")]
-    counts = np.concatenate([unpack(x.as_py(), np.int64) for x in table.column("counts")])
-    _, at = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(at, counts).astype(np.int64)[at]
-    cuts = np.cumsum([len(k) for k in keys])[:-1]
-    return pa.table(
-        {
-            "part": table.column("part"),
-            "bucket": table.column("bucket"),
-            "totals": pa.array([pack(x) for x in np.split(totals, cuts)], pa.binary()),
-        }
-    )
+def _ask_states(total: int, buckets: int):
+    def ask(table: pa.Table, answers: pa.Table) -> pa.Table:
+        group = _Group(table)
+        totals = group.totals(answers)
+        often = group.contexts(totals)
+        gains = group.gains(totals, _learned(table), total)
+        keys = [k[at] for k, at in zip(group.keys, often, strict=False)]
+        return _asked(table.column("part")[0].as_py(), keys, [g[at] for g, at in zip(gains, often, strict=True)], buckets)
+
+    return ask
 
 
-def _score(states, total: int, distinct: int):
+def _score(total: int, distinct: int):
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        group = _Group(table, states.value)
-        answers = answers.sort_by("bucket")
-        _, order = group.order()
-        found = np.empty(len(order))
-        found[order] = np.concatenate([unpack(x.as_py(), np.int64) for x in answers.column("totals")])
-        word_n, pair_n, triple_n = np.split(found, np.cumsum([len(k) for k in group.keys])[:-1])
-        n = word_n[group.word_at]
+        group = _Group(table)
+        totals = group.totals(answers)
+        often = group.contexts(totals)
+        chosen = _answered([k[at] for k, at in zip(group.keys, often, strict=False)], answers, "states")
+        n = totals[0][group.which[0]]
         root = (n + 0.5) / (total + 0.5 * (distinct + 1))
-        pairs = np.zeros(len(n))
-        pairs[group.pairs] = pair_n[group.pair_at]
         chance = root.copy()
-        at = np.flatnonzero(group.after_one)
-        chance[at] = (pairs[at] + SMOOTHING[0] * chance[at]) / (n[at - 1] + SMOOTHING[0])
-        at = group.triples
-        chance[at] = (triple_n[group.triple_at] + SMOOTHING[1] * chance[at]) / (pairs[at - 1] + SMOOTHING[1])
+        for k, weight in enumerate(SMOOTHING):
+            state = np.zeros(len(group.keys[k]), bool)
+            state[often[k]] = chosen[k] > 0
+            at = group.ends[k + 1]
+            at = at[state[group.which[k][at - 1]]]
+            seen, after = totals[k][group.which[k][at - 1]], totals[k + 1][group.which[k + 1][at]]
+            chance[at] = (after + weight * chance[at]) / (seen + weight)
         docs = table.num_rows
         return pa.table(
             {
@@ -238,7 +215,13 @@ def _score(states, total: int, distinct: int):
     return score
 
 
-def suffix_tree_scores(docs: DataFrame, held_out: Column, share: float = 1e-5, min_gain: float = 20.0) -> DataFrame:
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in gathered(batches, GROUP_BYTES):
+        words, n = np.unique(_tokens(part.column("text"))[0], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n.astype(np.int64))], ["word", "n"])
+
+
+def suffix_tree_scores(docs: DataFrame, held_out: Column, min_gain: float = 20.0) -> DataFrame:
     """Log10 probability of every text under a suffix tree learned from the rows that are not ``held_out``.
 
     Returns one row per row of ``docs``: doc_id, held_out, n_tokens (words and
@@ -247,33 +230,28 @@ def suffix_tree_scores(docs: DataFrame, held_out: Column, share: float = 1e-5, m
     ``held_out`` as false; equal rows get equal scores; an empty table gives an
     empty result.  Other columns of ``docs`` are ignored.
     """
-    spark = docs.sparkSession
     flagged = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     groups = total_bytes(flagged) // GROUP_BYTES + 1
     named = F.xxhash64(F.col("row_id"), F.col("row_text"))
     rows = keyed(flagged, "held_out").withColumn("part", F.pmod(named, F.lit(groups)).cast("int"))
 
-    counted = materialize(
-        rows.where(~F.col("held_out"))
-        .select("text")
-        .mapInArrow(_count_contexts(share), "length int, gram long, context long, shorter long, n long")
-        .groupBy("length", "gram", "context", "shorter")
-        .agg(F.sum("n").alias("n"))
+    words = rows.where(~F.col("held_out")).select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+
+    asked = "part int, bucket int, keys binary, numbers binary"
+    counts = materialize(
+        rows.groupBy("part").applyInArrow(_ask_counts(groups), asked)
+        .groupBy("bucket").applyInArrow(_sum_counts, "part int, bucket int, totals binary")
+    )
+    states = (
+        rows.groupBy("part").cogroup(counts.groupBy("part")).applyInArrow(_ask_states(total, groups), asked)
+        .groupBy("bucket").applyInArrow(_choose_states(min_gain), "part int, bucket int, states binary")
     )
-    total, distinct = counted.where("length = 1").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counted.where(F.col("n") >= max(2, share / 2 * total)).toPandas()
-    grams = {
-        k: {c: (x[c].to_numpy(np.int64).view(U64) if c != "n" else x[c].to_numpy(np.int64)) for c in ("gram", "context", "shorter", "n")}
-        for k, x in ((k, frequent[frequent["length"] == k]) for k in (1, 2, 3))
-    }
-    states = spark.sparkContext.broadcast(choose_states(grams, total, min_gain))
-
-    asked = rows.groupBy("part").applyInArrow(_ask(states, groups), "part int, bucket int, keys binary, counts binary")
-    answers = asked.groupBy("bucket").applyInArrow(_add_up, "part int, bucket int, totals binary")
+    answers = counts.unionByName(states, allowMissingColumns=True)
     scored = (
         rows.groupBy("part")
         .cogroup(answers.groupBy("part"))
-        .applyInArrow(_score(states, total, distinct), "row_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+        .applyInArrow(_score(total, distinct), "row_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     )
     return scored.select(
         id_or_null(), "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score"

@@ -45,6 +45,17 @@ def test_suffix_tree_predicts_held_out_text_better_than_frequencies(spark):
     assert np.mean(better) > 0.95
 
 
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    # made-up texts: two rare words always stand together, in very much other text
+    rng = np.random.default_rng(4)
+    filler = [(k, " ".join(f"w{x}" for x in rng.integers(0, 5000, 4000))) for k in range(500)]
+    rare = [(1000 + k, f"w{k} heron lands w{k + 1}") for k in range(8)]
+    docs = spark.createDataFrame([*filler, *rare, (2000, "heron lands")], "doc_id long, text string")
+    scored = language_model.suffix_tree_scores(docs, F.col("doc_id") == 2000)
+    row = scored.where("held_out").first()
+    assert row["score"] > row["base_score"] + 2
+
+
 def test_text_statistics_and_rules(corpus):
     rows = Counter()
     for doc, text in corpus.select("doc_id", "text").collect():
