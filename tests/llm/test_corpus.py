@@ -56,6 +56,21 @@ def test_rare_contexts_count_in_a_large_corpus(spark):
     assert row["score"] > row["base_score"] + 2
 
 
+def test_scores_do_not_depend_on_how_the_input_is_split(spark):
+    rng = np.random.default_rng(6)
+    follow = rng.integers(0, 300, (300, 4))
+    rows = []
+    for doc in range(300):
+        word, words = int(rng.integers(300)), []
+        for _ in range(60):
+            word = int(follow[word, rng.integers(4)])
+            words.append(f"w{word}")
+        rows.append((doc, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = lambda parts: {r["doc_id"]: round(r["score"], 9) for r in language_model.suffix_tree_scores(docs.repartition(parts), F.col("doc_id") % 5 == 1).collect()}
+    assert scores(1) == scores(60)
+
+
 def test_text_statistics_and_rules(corpus):
     rows = Counter()
     for doc, text in corpus.select("doc_id", "text").collect():
