@@ -8,6 +8,9 @@ known texts, so a licence is found only where an entire text or line is one.
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,11 +41,33 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC0-1.0", "Licensed under CC0 1.0"),
 ]
+#: Lines that name who holds the copyright.  Wrapped licence text may also start a line with these words.
+HOLDER_LINE = (
+    r"(?m)^[^\S\n]*(copyright\b(?!\W*$|[,.;:\"”]|\s+(holders?|owners?|ownership|notices?|interests?|laws?|licen[cs]es?|statements?|permission"
+    r"|disclaimer|doctrines|treaty|line|patent|and|or|on|if|are|the (software|library))\b)"
+    r"|\(c\)(?!\s+(you must|the licen[cs]es|under patent)\b)|©)[^\n]*$"
+)
+
+
+def standard_texts() -> list[tuple[str, str]]:
+    """SPDX identifier and wording of whole licences, also without the parts that are often left out."""
+    out = []
+    for file in sorted(files("ledgerlens.llm").joinpath("licence_texts").iterdir(), key=lambda f: f.name):
+        text = file.read_text(encoding="utf-8")
+        forms = [text]
+        terms = re.match(r"(?s)(.*?)(\n\s*END OF TERMS AND CONDITIONS)", text)
+        if terms:
+            forms += [terms[1], terms[0]]
+        title, _, body = text.partition("\n\n")
+        if re.fullmatch(r"[\w -]+ License", title):
+            forms += [body, *(re.sub(r"(?m)^\d\. ", "* ", form) for form in (text, body))]
+        out += [(file.name.removesuffix(".txt"), form) for form in dict.fromkeys(forms)]
+    return out
 
 
 def canonical(text: Column) -> Column:
     """The form in which equal licence texts are equal; lines stay apart."""
-    out = F.regexp_replace(F.lower(text), r"(?m)^[^\S\n]*(copyright|\(c\)|©)[^\n]*$", "")
+    out = F.regexp_replace(F.lower(text), HOLDER_LINE, "")
     out = F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", " ")
     for spelling, common in EQUIVALENT.items():
         out = F.regexp_replace(out, rf"\b{spelling}\b", common)
@@ -57,9 +82,9 @@ def _flat(form: Column) -> Column:
     return F.btrim(F.regexp_replace(form, r"\s+", " "))
 
 
-def known_licences(spark: SparkSession, texts: list[tuple[str, str]] = NOTICES) -> DataFrame:
-    """Table of licence and text."""
-    return spark.createDataFrame(texts, "licence string, text string")
+def known_licences(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Table of licence and text; by default the notices and the whole standard licences."""
+    return spark.createDataFrame(NOTICES + standard_texts() if texts is None else texts, "licence string, text string")
 
 
 def licences_found(docs: DataFrame, known: DataFrame) -> DataFrame:
@@ -86,5 +111,5 @@ def licences_found(docs: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Known licence notices in all documents."""
+    """Known licence texts and notices in all documents."""
     return licences_found(spark.read.parquet(f"{base_dir}/documents.parquet"), known_licences(spark))

@@ -2,6 +2,7 @@
 
 import math
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -160,6 +161,22 @@ def test_licence_notices_are_found_whatever_their_spelling(spark):
     assert sorted((r[0], r[1]) for r in found.collect()) == [(1, ["Apache-2.0"]), (2, ["MIT"]), (3, []), (4, []), (4, []), (5, [])]
 
 
+def test_whole_licences_are_found_however_they_are_wrapped(spark):
+    text = dict(reversed(licences.standard_texts()))  # the first form of each is the whole text
+    mit = text["MIT"].replace("<year> <copyright holders>", "2021 A. Body")
+    head, body = mit.split("\n\n", 2)[1:]
+    docs = {
+        "MIT": [mit, *(f"{head}\n\n" + "\n".join(textwrap.wrap(body, width)) for width in (60, 71, 100, 5000))],
+        "BSD-3-Clause": [text["BSD-3-Clause"].replace("<year>, <copyright holder>", "2019, Some Body")],
+        "Apache-2.0": [text["Apache-2.0"], text["Apache-2.0"].split("END OF TERMS")[0]],
+        "GPL-3.0-only": [text["GPL-3.0-only"]],
+    }
+    rows = [(name, doc) for name, some in docs.items() for doc in some]
+    table = spark.createDataFrame([(k, doc) for k, (_, doc) in enumerate(rows)], "doc_id long, text string")
+    found = {r["doc_id"]: r["licences"] for r in licences.licences_found(table, licences.known_licences(spark)).collect()}
+    assert found == {k: [name] for k, (name, _) in enumerate(rows)}
+
+
 def test_grades_of_unseen_documents(spark):
     rng = np.random.default_rng(1)
     # made-up texts: shouting is junk, two invented insults are toxic
