@@ -27,6 +27,10 @@ from ledgerlens.llm.text import slices, spans, text_bytes
 
 VOCABULARY = "byte_bpe_50k.json"
 LONG = 1 << 12
+#: Bytes of text encoded in one numpy pass.
+ENCODED = 2 << 20
+#: Token ids decoded in one numpy pass.
+DECODED = 1 << 18
 #: Kinds of characters; all others are signs.
 KINDS = (r"\s+", r"\p{L}+", r"\p{N}+")
 SPACE, LETTER, NUMBER, SIGN = range(4)
@@ -261,7 +265,7 @@ def encoded(docs: DataFrame, path: str | None = None) -> DataFrame:
     known = _vocabulary(docs.sparkSession, path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, ENCODED):
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), encoded_texts(part.column("text"), known.value)], ["doc_id", "ids"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -273,9 +277,14 @@ def decoded(tokens: DataFrame, path: str | None = None) -> DataFrame:
     known = _vocabulary(tokens.sparkSession, path)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in batches:
-            ids = part.column("ids")
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, decoded_texts(ids, known.value)], ["doc_id", "ids", "text"])
+        for batch in batches:
+            upto = np.cumsum(batch.column("ids").value_lengths().fill_null(0).to_numpy())
+            at = 0
+            while at < batch.num_rows:
+                to = max(at + 1, int(np.searchsorted(upto, (upto[at - 1] if at else 0) + DECODED, "right")))
+                part = batch.slice(at, to - at)
+                yield pa.RecordBatch.from_arrays([*part.columns, decoded_texts(part.column("ids"), known.value)], ["doc_id", "ids", "text"])
+                at = to
 
     return tokens.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
 
