@@ -28,6 +28,13 @@ def snapshot_as_of(df: DataFrame, date_col: str, cutoff: str) -> DataFrame:
     return latest_snapshot(bounded, date_col)
 
 
+def latest_up_to(first: DataFrame, second: DataFrame, date_col: str) -> DataFrame:
+    """For every date in either table the latest one up to it in each: ``date_col``, first_used and second_used."""
+    marked = first.distinct().withColumn("_first", F.col(date_col)).join(second.distinct().withColumn("_second", F.col(date_col)), date_col, "full")
+    upto = Window.orderBy(date_col)  # a row for each date
+    return marked.select(date_col, F.max("_first").over(upto).alias("first_used"), F.max("_second").over(upto).alias("second_used"))
+
+
 def latest_delivery(df: DataFrame, key: Sequence[str], version: str = "loaded_at") -> DataFrame:
     """Per key, the row delivered last (greatest ``version``); exact copies count once.
 

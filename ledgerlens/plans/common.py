@@ -58,5 +58,6 @@ def persist_table(
 
     path = run_folder(spark, job)
     write_table(df, path, mode="overwrite", partition_by=partition_by)
-    out = spark.read.parquet(path)
+    # with its schema: a partitioned table without rows has no files to take it from
+    out = spark.read.schema(df.schema).parquet(path)
     return out.select(*[F.col(f"`{c}`") for c in df.columns])

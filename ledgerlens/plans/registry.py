@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import strings
 from ledgerlens.operators.aggregate import value_statistics as value_statistics_of
+from ledgerlens.operators.names import near_names
 from ledgerlens.plans.common import persist_table, table
 
 APPLICATION_COLUMNS = [
@@ -87,3 +88,32 @@ def value_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
     apps = application_target(spark, base_dir)
     feats = ["duration_months", "instalment_rate", "existing_credits", "dependents", "age"]
     return value_statistics_of(apps, feats, "y")
+
+
+def matched_applications(apps: DataFrame, registry: DataFrame) -> DataFrame:
+    """The registered holders whose name is nearest to each application's registry name, if it is 80% similar or more.
+
+    One row per application: the smallest holder_id among the nearest, their
+    similarity and number, and whether the declared holder is one of them.
+    """
+    asked = apps.select("application_id", F.col("holder_id").alias("declared"), strings.clean_name(F.col("registry_name")).alias("name"))
+    holders = registry.select("holder_id", strings.clean_name(F.col("full_name")).alias("name"))
+    named = holders.groupBy(F.col("name").alias("known")).agg(F.min("holder_id").alias("holder_id"), F.count("*").alias("n"))
+    found = near_names(asked, holders).join(named, "known").groupBy("asked", "similarity").agg(
+        F.min("holder_id").alias("holder_id"), F.sum("n").alias("candidates")
+    )
+    nearest = found.groupBy(F.col("asked").alias("name")).agg(F.max(F.struct("similarity", "holder_id", "candidates")).alias("best"))
+    own = holders.select(F.col("holder_id").alias("declared"), F.col("name").alias("_own"))
+    rows = asked.join(nearest, "name", "left").join(own, "declared", "left")
+    agrees = F.coalesce(strings.name_similarity(F.col("name"), F.col("_own")) == F.col("best.similarity"), F.lit(False))
+    return rows.select(
+        "application_id", "best.holder_id", "best.similarity", F.coalesce("best.candidates", F.lit(0)).cast("long").alias("candidates"),
+        F.when(F.col("declared").isNotNull(), agrees).alias("agrees"),
+    )
+
+
+def registry_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Find the registered holder behind each credit application by name, and write the match table."""
+    apps = table(spark, base_dir, "applications").select("application_id", "holder_id", "registry_name")
+    matches = matched_applications(apps, table(spark, base_dir, "account_holders").select("holder_id", "full_name"))
+    return persist_table(spark, matches, "registry_match")

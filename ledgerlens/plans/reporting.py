@@ -82,16 +82,15 @@ def hierarchy_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.groupBy("holder_id").agg(*exprs)
 
 
-def portfolio_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per holder: funding and lending stock and year-to-date funding flows at each input's latest date."""
-    stock = _latest_stock(spark, base_dir)
-    flows = snap.latest_snapshot(table(spark, base_dir, "flow_snapshots"), "snapshot_date")
+def _report_parts(stock: DataFrame, flows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Funding stock, lending stock and funding flows per holder and snapshot date."""
     l2 = F.col("prod_l2_code")
 
     def part(col: str, code: str):
         return F.sum(F.when(l2 == code, F.col(col)).otherwise(F.lit(0)))
 
-    funding = stock.where(l2.isin(FUNDING_L2)).groupBy("holder_id").agg(
+    key = ["holder_id", "snapshot_date"]
+    funding = stock.where(l2.isin(FUNDING_L2)).groupBy(*key).agg(
         F.sum("balance").alias("stock_funding"),
         part("balance", "10").alias("stock_deposits"),
         part("balance", "20").alias("stock_securities"),
@@ -100,14 +99,12 @@ def portfolio_report(spark: SparkSession, base_dir: str) -> DataFrame:
         part("balance_prev_year_end", "10").alias("stock_deposits_ly"),
         part("balance_prev_year_end", "20").alias("stock_securities_ly"),
         part("balance_prev_year_end", "25").alias("stock_managed_ly"),
-        F.max("snapshot_date").alias("_s_date"),
     )
-    lending = stock.where(l2.isin(LENDING_L2)).groupBy("holder_id").agg(
+    lending = stock.where(l2.isin(LENDING_L2)).groupBy(*key).agg(
         F.sum("balance").alias("stock_lending"),
         F.sum("balance_prev_year_end").alias("stock_lending_ly"),
-        F.max("snapshot_date").alias("_l_date"),
     )
-    flow = flows.where(l2.isin(FUNDING_L2)).groupBy("holder_id").agg(
+    flow = flows.where(l2.isin(FUNDING_L2)).groupBy(*key).agg(
         F.sum("ytd_flow").alias("flow_funding"),
         part("ytd_flow", "10").alias("flow_deposits"),
         part("ytd_flow", "20").alias("flow_securities"),
@@ -115,18 +112,80 @@ def portfolio_report(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum(F.when((l2 == "25") & (F.col("booked_flag") == "S"), F.col("ytd_flow")).otherwise(F.lit(0))).alias(
             "flow_managed_booked"
         ),
-        F.max("snapshot_date").alias("_f_date"),
     )
-    # all three parts are keyed by holder: the full joins share one partitioning
-    out = funding.join(lending, "holder_id", "full").join(flow, "holder_id", "full")
-    report_date = F.coalesce(F.col("_f_date"), F.col("_s_date"), F.col("_l_date"))
+    return funding, lending, flow
+
+
+def _joined_report(parts: tuple[DataFrame, DataFrame, DataFrame], key: list[str]) -> DataFrame:
+    """One row per ``key`` found in any part; flows date the report where there are any."""
+    # all three parts share their key: the full joins share one partitioning
+    renamed = [p.withColumnRenamed("snapshot_date", f"_date{k}") for k, p in enumerate(parts)]
+    out = renamed[0].join(renamed[1], key, "full").join(renamed[2], key, "full")
+    report_date = F.coalesce("_date2", "_date0", "_date1").alias("report_date")
+    return out.select(*key, *[c for c in out.columns if c not in key and not c.startswith("_date")], report_date)
+
+
+def portfolio_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per holder: funding and lending stock and year-to-date funding flows at each input's latest date."""
+    flows = snap.latest_snapshot(table(spark, base_dir, "flow_snapshots"), "snapshot_date")
+    report = _joined_report(_report_parts(_latest_stock(spark, base_dir), flows), ["holder_id"])
+    return persist_table(spark, report, "portfolio_report")
+
+
+def portfolio_report_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The portfolio report for every month end: each takes the latest stock and flows up to it.
+
+    Stock and flows are added up once per holder and date; month ends without
+    own rows reuse the sums of the date before.
+    """
+    stock, flows = _stock(spark, base_dir), table(spark, base_dir, "flow_snapshots")
+    funding, lending, flow = _report_parts(snap.latest_delivery(stock, STOCK_KEY), flows)
+    dates = snap.latest_up_to(stock.select("snapshot_date"), flows.select("snapshot_date"), "snapshot_date")
+
+    def at_month_ends(part: DataFrame, used: str) -> DataFrame:
+        # a row for each month end
+        mapping = F.broadcast(dates.select(F.col("snapshot_date").alias("month_end"), F.col(used).alias("_used")))
+        return part.join(mapping, F.col("snapshot_date") == F.col("_used")).drop("_used")
+
+    parts = at_month_ends(funding, "first_used"), at_month_ends(lending, "first_used"), at_month_ends(flow, "second_used")
+    return persist_table(spark, _joined_report(parts, ["month_end", "holder_id"]), "portfolio_report_history", ["month_end"])
+
+
+def product_volume_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Volumes per product and customer segment: now, at last year's end, and as averages of this year and last to date."""
+    from ledgerlens.operators.scalars import with_scalars
+
+    stock = _stock(spark, base_dir)
+    date, year = F.col("snapshot_date"), F.year("snapshot_date")
+    newest = stock.agg(F.max("snapshot_date").alias("_l"))
+    dates = with_scalars(stock.select("snapshot_date").distinct(), newest)
+    last_year = year == F.year("_l") - 1
+    to_date = last_year & (F.month("snapshot_date") <= F.month("_l"))
+    calendar = dates.agg(
+        F.max("_l").alias("_l"), F.max(F.when(last_year, date)).alias("_last_end"),
+        F.count_if(year == F.year("_l")).alias("_n"), F.count_if(to_date).alias("_n_last"),
+    )
+    rows = with_scalars(snap.latest_delivery(stock.select(*STOCK_KEY, "balance", "loaded_at"), STOCK_KEY), calendar)
+    rows = rows.where(year >= F.year("_l") - 1)
+    total = lambda when: F.coalesce(F.sum(F.when(when, F.col("balance"))), F.lit(0))
+    # added up per holder first, so that segments are looked up once per holder and product
+    held = rows.groupBy("holder_id", "prod_l3_code").agg(
+        F.max((date == F.col("_l")).cast("int")).alias("holders"), total(date == F.col("_l")).alias("volume"),
+        total(date == F.col("_last_end")).alias("last_end"), total(year == F.year("_l")).alias("this"), total(to_date).alias("last"),
+    )
+    segments = table(spark, base_dir, "account_holders").select("holder_id", "segment")
+    sums = held.join(segments, "holder_id", "left").groupBy("prod_l3_code", "segment").agg(
+        *[F.sum(c).alias(c) for c in ("holders", "volume", "last_end", "this", "last")]
+    )
+    names = table(spark, base_dir, "product_catalog").select("prod_l3_code", "business_area", "family_name")
+    out = with_scalars(sums.join(names, "prod_l3_code", "left"), calendar)
+    mean = lambda c, n: F.try_divide(F.col(c).cast("double"), F.col(n))
     report = out.select(
-        "holder_id", "stock_funding", "stock_deposits", "stock_securities", "stock_managed",
-        "stock_funding_ly", "stock_deposits_ly", "stock_securities_ly", "stock_managed_ly",
-        "stock_lending", "stock_lending_ly", "flow_funding", "flow_deposits", "flow_securities",
-        "flow_managed", "flow_managed_booked", report_date.alias("report_date"),
+        "prod_l3_code", "segment", "business_area", "family_name", "holders", F.col("volume").cast("decimal(26,2)").alias("volume"),
+        F.when(F.col("_last_end").isNotNull(), F.col("last_end")).cast("decimal(26,2)").alias("volume_last_year_end"),
+        mean("this", "_n").alias("volume_avg_ytd"), mean("last", "_n_last").alias("volume_avg_last_ytd"),
     )
-    return persist_table(spark, report, "portfolio_report")
+    return persist_table(spark, report, "product_volume_report")
 
 
 def loan_balance_join(spark: SparkSession, base_dir: str) -> DataFrame:
