@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
@@ -171,12 +171,17 @@ def rff_features(df: DataFrame, input_col: str, keep: Sequence[str], w, b, out_c
     return mapped.select(*keep, array_to_vector("_f").alias(out_col))
 
 
-def fit_kernel_svm(train: DataFrame, numeric: Sequence[str], dims: int = 100, seed: int = 7):
-    """Standardise, map to random Fourier features, fit a linear SVM and calibrate its margin."""
-    assembler = VectorAssembler(inputCols=list(numeric), outputCol="_raw")
+def fit_kernel_svm(train: DataFrame, numeric: Sequence[str], text: Sequence[str] = (), dims: int = 100, seed: int = 7):
+    """Standardise, map to random Fourier features, fit a linear SVM and calibrate its margin.
+
+    Every value of a ``text`` column becomes a feature of its own, and so do values not seen in training.
+    """
+    coded = [StringIndexer(inputCol=t, outputCol=f"_{t}_no", handleInvalid="keep") for t in text]
+    coded += [OneHotEncoder(inputCol=f"_{t}_no", outputCol=f"_{t}_is") for t in text]
+    assembler = VectorAssembler(inputCols=[*numeric, *[f"_{t}_is" for t in text]], outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="_std", withMean=True, withStd=True)
-    prep = Pipeline(stages=[assembler, scaler]).fit(train)
-    w, b = rff_matrix(len(numeric), dims, seed=seed)
+    prep = Pipeline(stages=[*coded, assembler, scaler]).fit(train)
+    w, b = rff_matrix(prep.stages[-1].mean.size, dims, seed=seed)
 
     def expand(df: DataFrame, keep: Sequence[str]) -> DataFrame:
         return rff_features(prep.transform(df), "_std", keep, w, b)

@@ -1,22 +1,23 @@
-"""Per-feature sequential binning passes: pooling, isotonic fits, k-means and tree cuts, t-test merging.
+"""Binning passes over sorted values: pooling, isotonic fits, k-means and tree cuts, t-test merging.
 
-These algorithms walk a feature's sorted distinct values one after another,
-which no relational operator expresses.  They run as
-``groupBy("feature_name").applyInPandas`` over the per-(feature, value)
-statistics table, never over raw rows: a group holds one row per distinct
-value of one feature, and each feature is processed by its own task.
+Pooling neighbours gives the same blocks whatever is pooled first, so ranges of
+a feature's values are pooled side by side, and a last pass joins the few blocks
+that each range leaves.  Clusters and trees work on at most ``CELLS`` ranges of
+values per feature with their sums.  No task holds all values of a feature.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-VALUE_SCHEMA = "feature_name string, x double, n long, bads long"
+#: Ranges of equal size that a feature with more distinct values is summed up in.
+CELLS = 4096
 
 
 def value_stats(long: DataFrame) -> DataFrame:
@@ -49,60 +50,65 @@ def pool_adjacent(n: np.ndarray, s: np.ndarray, increasing: bool, strict: bool)
     return [(int(b[0]), int(b[1])) for b in blocks]
 
 
-def merge_equal_levels(n, s, blocks):
-    """Join neighbouring blocks whose means are equal (runs of one fitted level)."""
-    out: list[list[int]] = []
-    for a, b in blocks:
-        if out:
-            pa, pb = out[-1]
-            if s[pa:pb + 1].sum() * n[a:b + 1].sum() == s[a:b + 1].sum() * n[pa:pb + 1].sum():
-                out[-1][1] = b
-                continue
-        out.append([a, b])
-    return [(a, b) for a, b in out]
-
-
-def row_pearson_sign(x: np.ndarray, n: np.ndarray, bads: np.ndarray) -> float:
-    """Row-level Pearson covariance sign of (x, y) from per-value counts (y = 0/1)."""
-    N = n.sum()
-    if N == 0:
-        return 0.0
-    sx, sy, sxy = (n * x).sum(), bads.sum(), (x * bads).sum()
-    return float(N * sxy - sx * sy)
-
+def pearson_direction() -> Column:
+    """Whether value and outcome are positively correlated over all rows: an aggregate over (x, n, bads)."""
+    x, n, bads = F.col("x"), F.col("n"), F.col("bads")
+    return F.sum(n) * F.sum(x * bads) - F.sum(n * x) * F.sum(bads) > 0
 
-def spearman_sign(x: np.ndarray, n: np.ndarray, bads: np.ndarray) -> float:
-    """Sign of the Spearman correlation (mid-ranks) of value and 0/1 outcome from per-value counts."""
-    N = n.sum()
-    B = bads.sum()
-    G = N - B
-    before = np.concatenate([[0], np.cumsum(n)[:-1]])
-    rx = before + (n + 1) / 2.0
-    ry0, ry1 = (G + 1) / 2.0, G + (B + 1) / 2.0
-    sxy = (rx * ((n - bads) * ry0 + bads * ry1)).sum()
-    sx = (rx * n).sum()
-    sy = G * ry0 + B * ry1
-    return float(N * sxy - sx * sy)
 
-
-def _blocks_frame(feature, x, n, bads, blocks):
-    rows = []
-    for k, (a, b) in enumerate(blocks, start=1):
-        c, bd = int(n[a:b + 1].sum()), int(bads[a:b + 1].sum())
-        rows.append((feature, k, float(x[a]), float(x[b]), c, bd, bd / c if c else None))
-    return rows
+def spearman_direction() -> Column:
+    """Whether the rank correlation of value and outcome is not negative: an aggregate over ``value_positions``."""
+    n, bads, total = F.col("n").cast("double"), F.col("bads").cast("double"), F.max("n_total")
+    rank = F.col("n_before") + (n + 1) / 2
+    # the mid-rank of a value's rows against the mean rank of all
+    return F.sum(rank * bads) - F.sum(bads) * (total + 1) / 2 >= 0
 
 
+BLOCKS = "feature_name string, start double, end double, count long, bads long, increasing boolean"
 BLOCK_SCHEMA = "feature_name string, block_no int, start double, end double, count long, bads long, rate double"
 
 
-def _monotone_blocks_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("x")
-    x, n, b = pdf["x"].to_numpy(float), pdf["n"].to_numpy(np.int64), pdf["bads"].to_numpy(np.int64)
-    inc = row_pearson_sign(x, n, b) > 0
-    blocks = pool_adjacent(n, b, increasing=inc, strict=True)
-    rows = _blocks_frame(pdf["feature_name"].iloc[0], x, n, b, blocks)
-    return pd.DataFrame(rows, columns=["feature_name", "block_no", "start", "end", "count", "bads", "rate"])
+def _pooled(rows: pd.DataFrame) -> pd.DataFrame:
+    """Blocks of one or more features, in order, pooled as far as they can be."""
+    parts = []
+    for _, group in rows.groupby("feature_name", sort=False):
+        n, bads = group["count"].to_numpy(np.int64), group["bads"].to_numpy(np.int64)
+        firsts, lasts = np.array(pool_adjacent(n, bads, bool(group["increasing"].iloc[0]), strict=True)).T
+        blocks = group.iloc[firsts].copy()
+        blocks["end"] = group["end"].to_numpy()[lasts]
+        blocks["count"], blocks["bads"] = np.add.reduceat(n, firsts), np.add.reduceat(bads, firsts)
+        parts.append(blocks)
+    return pd.concat(parts)
+
+
+def _pool_range(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pool a sorted range of values; only the blocks of the feature that may go on are held."""
+    held = None
+    for batch in batches:
+        if len(batch):
+            blocks = _pooled(pd.concat([held, batch]) if held is not None else batch)
+            goes_on = blocks["feature_name"] == blocks["feature_name"].iloc[-1]
+            yield blocks[~goes_on]
+            held = blocks[goes_on]
+    if held is not None:
+        yield held
+
+
+def _last_pooling(rows: pd.DataFrame) -> pd.DataFrame:
+    blocks = _pooled(rows.sort_values("start"))
+    blocks["block_no"], blocks["rate"] = np.arange(1, len(blocks) + 1), blocks["bads"] / blocks["count"]
+    return blocks[[c.split()[0] for c in BLOCK_SCHEMA.split(", ")]]
+
+
+def pooled_blocks(values: DataFrame, increasing: Column) -> DataFrame:
+    """Adjacent distinct values pooled until the bad rate is strictly monotone in the direction that ``increasing`` tells."""
+    # a row for each feature
+    directions = F.broadcast(values.groupBy("feature_name").agg(increasing.alias("increasing")))
+    rows = values.join(directions, "feature_name").select(
+        "feature_name", F.col("x").alias("start"), F.col("x").alias("end"), F.col("n").alias("count"), "bads", "increasing"
+    )
+    ranges = rows.repartitionByRange("feature_name", "start").sortWithinPartitions("feature_name", "start")
+    return ranges.mapInPandas(_pool_range, BLOCKS).groupBy("feature_name").applyInPandas(_last_pooling, BLOCK_SCHEMA)
 
 
 def monotone_blocks(values: DataFrame) -> DataFrame:
@@ -111,7 +117,7 @@ def monotone_blocks(values: DataFrame) -> DataFrame:
     Direction: increasing if the row-level Pearson correlation of value and
     outcome is positive, else decreasing.
     """
-    return values.groupBy("feature_name").applyInPandas(_monotone_blocks_group, BLOCK_SCHEMA)
+    return pooled_blocks(values, pearson_direction())
 
 
 def smoothed_woe(blocks: DataFrame) -> DataFrame:
@@ -154,17 +160,26 @@ def trim_cuts(x, n, bads, blocks) -> list[float]:
 CUT_SCHEMA = "feature_name string, cuts array<double>"
 
 
-def _isotonic_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("x")
-    x, n, b = pdf["x"].to_numpy(float), pdf["n"].to_numpy(np.int64), pdf["bads"].to_numpy(np.int64)
-    inc = spearman_sign(x, n, b) >= 0
-    blocks = merge_equal_levels(n, b, pool_adjacent(n, b, increasing=inc, strict=False))
-    return pd.DataFrame({"feature_name": [pdf["feature_name"].iloc[0]], "cuts": [trim_cuts(x, n, b, blocks)]})
-
-
 def isotonic_cuts(values: DataFrame) -> DataFrame:
     """Cuts at the level sets of an isotonic fit of the bad flag, direction from Spearman's sign."""
-    return values.groupBy("feature_name").applyInPandas(_isotonic_group, CUT_SCHEMA)
+    blocks = pooled_blocks(values, spearman_direction())
+    inside = (F.col("bads") > 1) & (F.col("bads") < F.col("count"))
+    ends = blocks.groupBy("feature_name").agg(F.array_sort(F.collect_list(F.when(inside, F.col("end")))).alias("ends"))
+    n = F.size("ends")
+    # the first of more than two, and always the last, are left out
+    return ends.select("feature_name", F.when(n > 2, F.slice("ends", 2, n - 2)).otherwise(F.slice("ends", 1, F.greatest(n - 1, F.lit(0)))).alias("cuts"))
+
+
+def range_sums(values: DataFrame, cells: int = CELLS) -> DataFrame:
+    """(feature_name, x, n, bads) of at most about ``cells`` ranges of a feature's values, each named by its largest one.
+
+    A feature with no more distinct values than that keeps them all.
+    """
+    few = F.col("values_total") <= cells
+    cell = F.when(few, F.col("x")).otherwise(F.floor(F.col("n_before") * F.lit(cells) / F.col("n_total")).cast("double"))
+    return values.groupBy("feature_name", cell.alias("_cell")).agg(
+        F.max("x").alias("x"), F.sum("n").alias("n"), F.sum("bads").alias("bads")
+    ).drop("_cell")
 
 
 def _valid_bins(n, b, cut_idx) -> int:
@@ -230,38 +245,30 @@ def _kmeans_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def kmeans_cuts(values: DataFrame) -> DataFrame:
     """Monotone binning with cuts at the maxima of 1-D k-means clusters (k = 2..19) plus two median cuts."""
-    return values.groupBy("feature_name").applyInPandas(_kmeans_group, CUT_SCHEMA)
+    return range_sums(values).groupBy("feature_name").applyInPandas(_kmeans_group, CUT_SCHEMA)
 
 
 def tree_leaves(x, n, b, max_leaves: int = 100, min_rows: int = 3) -> list[tuple[int, int]]:
     """Best-first regression tree on sorted values: leaves as (first, last) index runs."""
-    cn, cb = np.concatenate([[0], np.cumsum(n)]), np.concatenate([[0], np.cumsum(b)])
-
-    def sse(a, e):
-        c, s = cn[e + 1] - cn[a], cb[e + 1] - cb[a]
-        return s - s * s / c if c else 0.0  # sum of squares of a 0/1 outcome minus the mean's share
-
-    def best_split(a, e):
-        best = None
-        for i in range(a, e):
-            left, right = cn[i + 1] - cn[a], cn[e + 1] - cn[i + 1]
-            if left < min_rows or right < min_rows:
-                continue
-            gain = sse(a, e) - sse(a, i) - sse(i + 1, e)
-            if best is None or gain > best[0]:
-                best = (gain, i)
-        return best
-
-    leaves = [(0, len(x) - 1)]
-    while len(leaves) < max_leaves:
-        options = [(best_split(a, e), j) for j, (a, e) in enumerate(leaves)]
-        options = [(s, j) for s, j in options if s is not None and s[0] > 1e-12]
-        if not options:
-            break
-        (gain, i), j = max(options, key=lambda t: t[0][0])
-        a, e = leaves[j]
-        leaves[j:j + 1] = [(a, i), (i + 1, e)]
-    return leaves
+    rows, events = np.concatenate([[0], np.cumsum(n)]), np.concatenate([[0], np.cumsum(b)])
+
+    def split(first: int, last: int) -> tuple[float, int, int, int]:
+        """Gain and last index of the left part of the leaf's best split; the gain is what the split adds to events squared over rows."""
+        left, hits = rows[first + 1 : last + 1] - rows[first], events[first + 1 : last + 1] - events[first]
+        total, all_hits = rows[last + 1] - rows[first], events[last + 1] - events[first]
+        allowed = (left >= min_rows) & (total - left >= min_rows)
+        if not allowed.any():
+            return 0.0, first, first, last
+        gain = np.where(allowed, hits**2 / left + (all_hits - hits) ** 2 / np.maximum(total - left, 1) - all_hits**2 / total, 0.0)
+        at = int(gain.argmax())
+        return float(gain[at]), first + at, first, last
+
+    leaves = [split(0, len(x) - 1)]
+    while len(leaves) < max_leaves and (best := max(leaves, key=lambda leaf: leaf[0]))[0] > 1e-12:
+        _, at, first, last = best
+        k = leaves.index(best)
+        leaves[k : k + 1] = [split(first, at), split(at + 1, last)]
+    return [(first, last) for _, _, first, last in leaves]
 
 
 def _tree_group(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -270,7 +277,7 @@ def _tree_group(pdf: pd.DataFrame) -> pd.DataFrame:
     leaves = tree_leaves(x, n, b)
     ln = np.array([n[a:e + 1].sum() for a, e in leaves])
     lb = np.array([b[a:e + 1].sum() for a, e in leaves])
-    inc = row_pearson_sign(x, n, b) > 0
+    inc = n.sum() * (x * b).sum() > (n * x).sum() * b.sum()
     pooled = pool_adjacent(ln, lb, increasing=inc, strict=True)
     blocks = [(leaves[a][0], leaves[e][1]) for a, e in pooled]
     return pd.DataFrame({"feature_name": [pdf["feature_name"].iloc[0]], "cuts": [trim_cuts(x, n, b, blocks)]})
@@ -278,7 +285,7 @@ def _tree_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def tree_cuts(values: DataFrame) -> DataFrame:
     """Cuts from one regression tree (at most 100 leaves, 3 rows each), leaves pooled to a monotone rate."""
-    return values.groupBy("feature_name").applyInPandas(_tree_group, CUT_SCHEMA)
+    return range_sums(values).groupBy("feature_name").applyInPandas(_tree_group, CUT_SCHEMA)
 
 
 # ---------------------------------------------------------------- t-test merging

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import binning as bn
-from ledgerlens.plans.common import APPLICATION_FEATURES, numeric_features, panel
+from ledgerlens.plans.common import APPLICATION_FEATURES, numeric_features, panel, table
 from ledgerlens.plans.registry import application_target
 
 
@@ -158,11 +158,8 @@ def smoothed_woe_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _cut_report(spark: SparkSession, base_dir: str, cut_fn) -> DataFrame:
     long = application_long(spark, base_dir)
-    from ledgerlens.operators.monotone import value_stats
-
-    cuts = cut_fn(value_stats(long))
     pos = bn.value_positions(long)
-    return bn.bin_report(pos, bn.missing_counts(long), cuts)
+    return bn.bin_report(pos, bn.missing_counts(long), cut_fn(pos))
 
 
 def isotonic_bins(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -239,6 +236,15 @@ def segment_profile(spark: SparkSession, base_dir: str) -> DataFrame:
                       "response_mean", "target_rate", "ext_score_mean")
 
 
+def fitted_segment_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each whole-number application feature, the monotone curves of seven statistics of the requested amount."""
+    from ledgerlens.operators.segments import segment_curves
+
+    features = ["duration_months", "instalment_rate", "age", "existing_credits", "dependents"]
+    curves = segment_curves(table(spark, base_dir, "applications").select("amount", *features), features, "amount")
+    return curves.withColumns({c: F.col(c).cast("int") for c in ("value", "segment_start", "segment_end")})
+
+
 def score_drift(spark: SparkSession, base_dir: str, n: int = 10, floor: float = 1e-4) -> DataFrame:
     """Population stability index of every numeric panel feature, per quarter, against the first quarter.
 

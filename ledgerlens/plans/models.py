@@ -113,6 +113,14 @@ def kernel_svm(spark: SparkSession, base_dir: str) -> DataFrame:
     return predict(test, KEEP)
 
 
+def fit_stopped_regressor(train: DataFrame, numeric: list[str]):
+    """Boosted regression trees, as many as give the smallest absolute error on the rows marked ``is_validation``."""
+    model = m.fit_pipeline(train, numeric, [], m.gbt_regressor())
+    errors = model.stages[-1].evaluateEachIteration(model.transform(train.where("is_validation")), "absolute")
+    best = int(min(range(len(errors)), key=lambda i: (errors[i], i))) + 1
+    return model if best == len(errors) else m.fit_pipeline(train, numeric, [], m.gbt_regressor(max_iter=best))
+
+
 def boosted_regressor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Squared-loss boosted trees predicting estimated income, trees chosen by validation absolute error."""
     p = panel(spark, base_dir).where(F.col("income_est").isNotNull())
@@ -121,13 +129,7 @@ def boosted_regressor(spark: SparkSession, base_dir: str) -> DataFrame:
     rd = F.col("reference_date")
     train = p.where(rd <= _date("2024-09-30")).withColumn("is_validation", rd == _date("2024-09-30"))
     test = p.where(rd == _date(TEST_DATE))
-    model = m.fit_pipeline(train, num, [], m.gbt_regressor())
-    gbt = model.stages[-1]
-    valid = model.transform(train.where("is_validation"))
-    errors = gbt.evaluateEachIteration(valid, "absolute")
-    best = int(min(range(len(errors)), key=lambda i: (errors[i], i))) + 1
-    if best < len(errors):
-        model = m.fit_pipeline(train, num, txt, m.gbt_regressor(max_iter=best))
+    model = fit_stopped_regressor(train, num)
     out = model.transform(test)
     return out.select(*PANEL_KEYS, F.col("label").alias("actual"), F.col("prediction").alias("pred"))
 
@@ -246,7 +248,7 @@ def baseline_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     pz = pz.withColumn("split", F.when(rd == _date(TEST_DATE), F.lit("test")).otherwise(F.lit("train")))
     rf = m.fit_pipeline(pz.where(F.col("split") == "train"), numz, txtz, m.random_forest())
     scored.append(m.score(rf, pz, keep).withColumn("model_name", F.lit("random_forest")))
-    predict = m.fit_kernel_svm(pz.where(F.col("split") == "train"), numz)
+    predict = m.fit_kernel_svm(pz.where(F.col("split") == "train"), numz, txtz)
     scored.append(predict(pz, keep).withColumn("model_name", F.lit("kernel_svm")))
     allscores = scored[0]
     for s in scored[1:]:

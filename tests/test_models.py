@@ -93,3 +93,33 @@ def test_learning_curve_is_the_mean_log_loss(spark, sf0001):
     first = models.learning_curve(spark, sf0001).where("iteration = 1").first()
     # one shallow tree is a little better than the share of events alone
     assert 0.2 < first["train_loss"] < 0.45
+
+
+def test_regressor_keeps_the_trees_with_the_least_absolute_error(spark):
+    import itertools
+
+    from ledgerlens.plans.models import fit_stopped_regressor
+
+    # made up: more trees bring the prediction nearer to the validation mean, but further from its median
+    names = [f"x{k}" for k in range(8)]
+    fitted = [(*map(float, bits), 10.0 * sum(bits), False) for bits in itertools.product((0, 1), repeat=8)] * 4
+    held = [(*[1.0] * 8, 405.0 if k % 10 == 0 else 55.0, True) for k in range(100)]
+    rows = spark.createDataFrame(fitted + held, ", ".join(f"{n} double" for n in names) + ", label double, is_validation boolean")
+    model = fit_stopped_regressor(rows, names)
+    assert model.stages[-1].getNumTrees == 1
+
+
+def test_kernel_svm_learns_from_text_features(spark):
+    import random
+
+    from ledgerlens.modeling.models import fit_kernel_svm
+
+    rng = random.Random(2)
+    # made up: only the text tells the classes apart
+    rows = [(rng.random(), name, int((name in ("a", "c")) == (rng.random() < 0.95))) for name in rng.choices("abcd", k=600)]
+    train = spark.createDataFrame(rows, "x double, name string, target int")
+    predict = fit_kernel_svm(train, ["x"], ["name"])
+    scored = predict(train, ["name", "target"]).collect()
+    mean = lambda names: sum(r["pred"] for r in scored if r["name"] in names) / sum(r["name"] in names for r in scored)
+    assert mean("ac") > 0.8 and mean("bd") < 0.2
+    assert predict(spark.createDataFrame([(0.5, "new", 0)], train.schema), ["target"]).count() == 1
