@@ -43,6 +43,8 @@ PICKED = 0.4
 CHAIN = 10_000
 #: In an order by hash, each set is compared with so many before it.
 REACH = 8
+#: So many shingles before a common one are looked at to see that it is not the first.
+EARLIER = 8
 
 
 def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -215,24 +217,24 @@ def _neighbours(postings: DataFrame, order: Column, reach: int, percent: int) ->
 def _group_pairs(prefixes: DataFrame, label: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets in different components that their prefixes and sizes allow to be similar."""
     placed = prefixes.join(label, F.col("name") == F.col("node"), "left").select(
-        "name", "n", F.coalesce("component", "name").alias("component"), "prefix", F.xxhash64("n", "prefix", F.coalesce("component", "name")).alias("grp")
+        "name", "n", "known", F.coalesce("component", "name").alias("component"), "prefix", F.xxhash64("n", "prefix", F.coalesce("component", "name")).alias("grp")
     )
-    groups = placed.groupBy("grp").agg(F.first("n").alias("n"), F.first("component").alias("component"), F.first("prefix").alias("prefix"))
-    lists = groups.select("grp", "n", "component", F.explode("prefix").alias("shingle"))
+    groups = placed.groupBy("grp").agg(F.first("n").alias("n"), F.max("known").alias("known"), F.first("component").alias("component"), F.first("prefix").alias("prefix"))
+    lists = groups.select("grp", "n", "known", "component", "prefix", F.posexplode("prefix").alias("pos", "shingle"))
+    earlier = F.slice("prefix", F.greatest(F.col("pos") - EARLIER + 1, F.lit(1)), F.least("pos", F.lit(EARLIER)))
+    lists = lists.select("grp", "n", "component", "shingle", (F.col("known") - F.col("pos")).alias("rest"), earlier.alias("earlier"))
     # only shingles found in more than one component can bring two groups together
     split = lists.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("shingle")
     lists = lists.join(split, "shingle")
-    side = lambda k: lists.select("shingle", *[F.col(c).alias(f"{k}_{c}") for c in ("grp", "n", "component")])
-    missing = lambda n: F.floor(F.col(n) * (100 - percent) / 100)
-    least = F.ceil((F.col("a_n") + F.col("b_n")) * percent / (100 + percent))
+    side = lambda k: lists.select("shingle", *[F.col(c).alias(f"{k}_{c}") for c in ("grp", "n", "component", "rest", "earlier")])
     close = (
         side("a").join(side("b"), "shingle")
         .where("a_component <> b_component AND (a_n < b_n OR a_n = b_n AND a_grp < b_grp)")
         .where(F.col("a_n") * 100 >= F.col("b_n") * percent)
-        .groupBy("a_grp", "b_grp", "a_n", "b_n")
-        .agg(F.count("*").alias("shared"))
-        # the rest after the prefix may be common entirely
-        .where(F.col("shared") + F.greatest(F.col("a_n") - missing("a_n"), F.col("b_n") - missing("b_n")) - 1 >= least)
+        # two groups meet at their first common shingle: before it they share none, and after it no more than what is left of either
+        .where(F.least("a_rest", "b_rest") * (100 + percent) >= (F.col("a_n") + F.col("b_n")) * percent)
+        .where(~F.arrays_overlap("a_earlier", "b_earlier"))
+        .select("a_grp", "b_grp").distinct()
     )
     members = lambda k: placed.select(F.col("grp").alias(f"{k}_grp"), F.col("name").alias(k))
     return close.join(members("a"), "a_grp").join(members("b"), "b_grp").select("a", "b")
