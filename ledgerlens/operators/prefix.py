@@ -27,6 +27,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Parts with more than this fraction of all distinct values are split.
+HEAVY_PARTS = 1000
 
 
 def bucket_of(value: Column, bounds: Column, n_bounds: int) -> Column:
@@ -74,20 +76,24 @@ def ordered_cumulative(
     # 1. one row per (part, value): partial aggregation before the shuffle
     agg = base.groupBy(*parts, order_col).agg(*[F.sum(measures[m]).alias(m) for m in names])
 
-    # 2. per part: distinct values and totals; only parts with more distinct
-    #    values than one task should sort get quantile bounds, so the bound
-    #    arrays stay proportional to the number of heavy parts, not of parts
+    # 2. per part: distinct values and totals; parts with more distinct values
+    #    than one task should sort get quantile bounds.  Fewer than HEAVY_PARTS
+    #    parts can hold more than that share of all values, so their bounds can be
+    #    broadcast, and no join brings a part's rows together in one task
+    from ledgerlens.operators.scalars import with_scalars
+
     sizes = agg.groupBy(*parts).agg(
         F.count(F.lit(1)).alias("_vals"), *[F.sum(m).alias(f"{m}_total") for m in names]
     )
-    heavy = sizes.where(F.col("_vals") > values_per_bucket).select(*parts)
+    limit = F.greatest(F.lit(values_per_bucket), F.col("_all") / HEAVY_PARTS)
+    heavy = with_scalars(sizes, sizes.agg(F.sum("_vals").alias("_all"))).where(F.col("_vals") > limit).select(*parts)
     fracs = [i / grid for i in range(1, grid)]
     bounds = (
-        agg.join(heavy, parts, "left_semi")
+        agg.join(F.broadcast(heavy), parts, "left_semi")
         .groupBy(*parts)
         .agg(F.percentile_approx(F.col(order_col), fracs, accuracy).alias("_bounds"))
     )
-    tagged = agg.join(bounds, parts, "left").withColumn(
+    tagged = agg.join(F.broadcast(bounds), parts, "left").withColumn(
         "_bucket",
         F.when(F.col("_bounds").isNull(), F.lit(0)).otherwise(
             bucket_of(F.col(order_col), F.col("_bounds"), grid - 1)
@@ -104,6 +110,7 @@ def ordered_cumulative(
             "_bucket",
             *[F.coalesce(F.sum(f"_b_{m}").over(before), F.lit(0)).alias(f"_off_{m}") for m in names],
         )
+        .join(sizes, parts)
     )
     # 4. running sums inside each bucket; values are distinct within a part here
     within = Window.partitionBy(*parts, "_bucket").orderBy(order_col).rowsBetween(
@@ -116,7 +123,7 @@ def ordered_cumulative(
         *names,
         *[F.coalesce(F.sum(m).over(within), F.lit(0)).alias(f"_in_{m}") for m in names],
     )
-    out = running.join(offsets, parts + ["_bucket"]).join(sizes, parts)
+    out = running.join(offsets, [*parts, "_bucket"])
     cols = [*parts, order_col, F.col("_vals").alias("values_total")]
     for m in names:
         upto = (F.col(f"_off_{m}") + F.col(f"_in_{m}"))

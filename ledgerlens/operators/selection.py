@@ -8,9 +8,11 @@ greedy mRMR loop on the driver.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -53,35 +55,59 @@ def target_correlation(df: DataFrame, features: Sequence[str], target: str) -> D
     return wide.select(F.inline(rows))
 
 
-def correlation_pairs(df: DataFrame, features: Sequence[str], block: int = 48) -> DataFrame:
+def _partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number, means and centred products of every pair of columns, over the rows of one task that have both.
+
+    Products of whole batches give the sums of all pairs at once.  Columns are
+    shifted by their first value, which keeps the sums small.
+    """
+    shift = total = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+        known = ~np.isnan(x)
+        first = np.where(known.any(axis=0), x[known.argmax(axis=0), np.arange(x.shape[1])], np.nan)
+        shift = first if shift is None else np.where(np.isnan(shift), first, shift)
+        x, here = np.where(known, x - shift, 0.0), known.astype(float)
+        sums = np.stack([here.T @ here, x.T @ here, (x * x).T @ here, x.T @ x])
+        total = sums if total is None else total + sums
+    if total is None:
+        return
+    i, j = np.triu_indices(len(shift), 1)
+    n, one, other = total[0][i, j], (total[1][i, j], total[2][i, j]), (total[1][j, i], total[2][j, i])
+    i, j, n, product, one, other = (v[..., n > 0] for v in (i, j, n, total[3][i, j], np.stack(one), np.stack(other)))
+    # what rounding leaves of a constant's spread is none
+    spread = lambda s: np.where(s[1] - s[0] ** 2 / n > 1e-13 * s[1], s[1] - s[0] ** 2 / n, 0.0)
+    columns = [i, j, n, shift[i] + one[0] / n, shift[j] + other[0] / n, spread(one), spread(other), product - one[0] * other[0] / n]
+    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["i", "j", "n", "mx", "my", "xx", "yy", "xy"])
+
+
+def correlation_pairs(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Upper triangle of the pairwise-complete correlation matrix, one row per pair in column order.
 
-    Pairs are aggregated in blocks of ``block`` pairs: each block is one
-    algebraic aggregation over the (pruned) input, which keeps generated code
-    small for wide tables.
+    The table is scanned once for any number of features: each task brings one
+    row per pair, and these are put together by their means.
     """
-    cols = [missing_as_null(q(f)) for f in features]
-    meta = [(i, j) for i in range(len(features)) for j in range(i + 1, len(features))]
-    if not meta:
-        return df.sparkSession.createDataFrame([], "feature_1 string, feature_2 string, n bigint, r double")
-    parts = []
-    for start in range(0, len(meta), block):
-        chunk = meta[start:start + block]
-        exprs = []
-        for k, (i, j) in enumerate(chunk):
-            a, b = cols[i], cols[j]
-            exprs += [F.count_if(a.isNotNull() & b.isNotNull()).alias(f"n{k}"), pearson(b, a).alias(f"r{k}")]
-        wide = df.agg(*exprs)
-        rows = F.array(*[
-            F.struct(F.lit(features[i]).alias("feature_1"), F.lit(features[j]).alias("feature_2"),
-                     F.col(f"n{k}").cast("long").alias("n"), _r(F.col(f"r{k}"), F.col(f"n{k}")).alias("r"))
-            for k, (i, j) in enumerate(chunk)
-        ])
-        parts.append(wide.select(F.inline(rows)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    pairs = [(i, j, features[i], features[j]) for i in range(len(features)) for j in range(i + 1, len(features))]
+    names = df.sparkSession.createDataFrame(pairs, "i long, j long, feature_1 string, feature_2 string")
+    if not pairs:
+        return names.select("feature_1", "feature_2", F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("r"))
+    values = df.select(*[missing_as_null(q(f)).alias(f"c{k}") for k, f in enumerate(features)])
+    parts = values.mapInArrow(_partial_moments, "i long, j long, n double, mx double, my double, xx double, yy double, xy double")
+    pair = Window.partitionBy("i", "j")  # a row for each task
+    mean = lambda c: F.sum(F.col("n") * F.col(c)).over(pair) / F.sum("n").over(pair)
+    parts = parts.withColumns({"dx": F.col("mx") - mean("mx"), "dy": F.col("my") - mean("my")})
+    # means of equal values may differ in their last digits
+    apart = lambda d, m: F.when(F.abs(d) > 1e-13 * F.abs(m), F.col(d)).otherwise(0.0)
+    parts = parts.withColumns({"dx": apart("dx", "mx"), "dy": apart("dy", "my")})
+    product = lambda own, a, b: F.sum(F.col(own) + F.col("n") * F.col(a) * F.col(b))
+    sums = parts.groupBy("i", "j").agg(
+        F.sum("n").cast("long").alias("n"), product("xx", "dx", "dx").alias("xx"), product("yy", "dy", "dy").alias("yy"), product("xy", "dx", "dy").alias("xy")
+    )
+    r = F.try_divide(F.col("xy"), F.sqrt("xx") * F.sqrt("yy"))
+    out = names.join(sums, ["i", "j"], "left").withColumn("n", F.coalesce("n", F.lit(0).cast("long")))
+    return out.select("feature_1", "feature_2", "n", _r(r, F.col("n")).alias("r"))
 
 
 def f_regression(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
