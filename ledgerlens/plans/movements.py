@@ -15,6 +15,8 @@ from ledgerlens.operators.windows import cumulative_share as add_cumulative_shar
 from ledgerlens.operators.windows import duplicate_count as add_duplicate_count
 from ledgerlens.operators.windows import running_sum
 from ledgerlens.plans.common import dedupe_movements, persist_table, table
+from ledgerlens.session import table_folder
+from ledgerlens.sources.tables import newest_version, write_version
 
 
 def movement_categories(mv: DataFrame) -> list[str]:
@@ -133,30 +135,34 @@ def clean_movements(valid: DataFrame) -> DataFrame:
 
 def movement_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean movement table partitioned by booking month; repeats dropped, invalid rows quarantined."""
-    from ledgerlens.session import run_folder
-
     mv = dedupe_movements(spark, base_dir)
     valid, bad = validate_movements(mv, table(spark, base_dir, "account_holders"))
-    root = run_folder(spark, "movement_ingest")
-    write_ingest(clean_movements(valid), bad, root)
-    out = spark.read.parquet(f"{root}/movements")
-    return out.select(*mv.columns, "booking_month")
+    return write_ingest(spark, clean_movements(valid), bad, table_folder(spark, "movement_ingest", base_dir))
+
 
+def write_ingest(spark: SparkSession, valid: DataFrame, bad: DataFrame, root: str) -> DataFrame:
+    """Write the clean table by booking month, and the quarantine, as new versions; return the clean table.
 
-def write_ingest(valid: DataFrame, bad: DataFrame, root: str) -> None:
-    """Write the clean table by booking month and the quarantine; overwrite makes a rerun write each row once."""
-    valid.write.mode("overwrite").partitionBy("booking_month").parquet(f"{root}/movements")
-    bad.write.mode("overwrite").parquet(f"{root}/quarantine")
+    A stop leaves the versions before it current, and a rerun replaces them, so each movement is there once.
+    """
+    clean = f"{root}/movements"
+    newest = newest_version(spark, clean, valid.schema)
+    number = newest[0] + 1 if newest else 0
+    write_version(bad, f"{root}/quarantine", number)
+    write_version(valid, clean, number, ["booking_month"])
+    return newest_version(spark, clean, valid.schema)[1].select(*valid.columns)
 
 
 def movement_features_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-holder movement statistics maintained by a restartable stream over the movement table."""
+    """Per-holder movement statistics maintained by a restartable stream over the movement table.
+
+    Progress and the feature table are kept: a later run reads only files that have arrived since.
+    """
     import os
 
-    from ledgerlens.session import run_folder
     from ledgerlens.streaming.movement_stream import movement_features_from_stream, run_movement_stream
 
-    root = run_folder(spark, "movement_stream")
+    root = table_folder(spark, "movement_stream", base_dir)
     schema = spark.read.parquet(os.path.join(base_dir, "movements.parquet")).schema
     # a pattern that only this table matches: streams read a folder by its path, but a single file only by a pattern
     source = os.path.join(base_dir, "movements.parque[t]")

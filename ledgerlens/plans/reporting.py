@@ -12,6 +12,7 @@ from ledgerlens.functions.strings import strip_ws
 from ledgerlens.operators import snapshots as snap
 from ledgerlens.operators.windows import code_category, surrogate_key as add_surrogate_key, top_row_per_key
 from ledgerlens.plans.common import persist_table, table
+from ledgerlens.session import table_folder
 from ledgerlens.sources.tables import newest_version, write_version
 
 STOCK_KEY = ["holder_id", "snapshot_date", "prod_l3_code"]
@@ -42,9 +43,7 @@ def snapshot_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def snapshot_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the delivered balance rows into the current snapshot table (last delivery wins)."""
-    from ledgerlens.session import run_folder
-
-    target = run_folder(spark, "balance_current")
+    target = table_folder(spark, "balance_current", base_dir)
     return merge_snapshots(spark, target, _stock(spark, base_dir), STOCK_KEY)
 
 

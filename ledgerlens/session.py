@@ -8,6 +8,7 @@ session without that setting gets a private scratch folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -66,6 +67,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(checkpoint_root(spark), job, uuid.uuid4().hex)
 
 
+def table_folder(spark: SparkSession, name: str, base_dir: str) -> str:
+    """The folder of table ``name`` that is kept for the input tables in ``base_dir``: every run finds what earlier ones left."""
+    return os.path.join(checkpoint_root(spark), name, hashlib.sha256(base_dir.encode()).hexdigest()[:16])
+
+
 def materialize(df):
     """Write ``df`` under the shared checkpoint folder and return the written table.
 

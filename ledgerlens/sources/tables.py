@@ -65,11 +65,12 @@ def empty_typed_table(spark: SparkSession, schema: StructType | str) -> DataFram
     return spark.createDataFrame([], schema)
 
 
-def newest_version(spark: SparkSession, path: str) -> tuple[int, DataFrame] | None:
+def newest_version(spark: SparkSession, path: str, schema: StructType | None = None) -> tuple[int, DataFrame] | None:
     """Number and rows of the newest complete version of the table kept at ``path``; None without one.
 
     A version counts once Spark has left its success file in it, so a write
-    that was cut short is never read and never hides an earlier version.
+    that was cut short is never read and never hides an earlier version.  A
+    partitioned table that may have no rows needs its ``schema``.
     """
     success = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version-*/_SUCCESS")
     found = success.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(success)
@@ -77,9 +78,10 @@ def newest_version(spark: SparkSession, path: str) -> tuple[int, DataFrame] | No
     if not names:
         return None
     newest = max(names)
-    return int(newest.split("-")[1]), spark.read.parquet(f"{path}/{newest}")
+    reader = spark.read.schema(schema) if schema else spark.read
+    return int(newest.split("-")[1]), reader.parquet(f"{path}/{newest}")
 
 
-def write_version(df: DataFrame, path: str, number: int) -> None:
+def write_version(df: DataFrame, path: str, number: int, partition_by: Sequence[str] | None = None) -> None:
     """Write ``df`` as version ``number`` of the table at ``path``, in a folder of its own."""
-    df.write.parquet(f"{path}/version-{number:012d}-{uuid.uuid4().hex}")
+    write_table(df, f"{path}/version-{number:012d}-{uuid.uuid4().hex}", partition_by=partition_by)
