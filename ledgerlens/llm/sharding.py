@@ -20,9 +20,14 @@ SHARDS = 40
 PARTS = 1024
 
 
+def share_of(number: Column) -> Column:
+    """A hash as a number between 0 and 1, both excluded, so that its logarithm is finite and not 0."""
+    return F.least(F.greatest(number / F.lit(2.0**64) + 0.5, F.lit(1e-300)), F.lit(1 - 2.0**-53))
+
+
 def _bid(key: Column, shard: int, weight: float) -> Column:
-    share = F.xxhash64(key, F.lit(shard)) / F.lit(2.0**64) + 0.5  # in [0, 1]
-    return F.struct((-F.lit(float(weight)) / F.ln(F.greatest(share, F.lit(1e-300)))).alias("bid"), F.lit(shard).alias("shard"))
+    share = share_of(F.xxhash64(key, F.lit(shard)))
+    return F.struct((-F.lit(float(weight)) / F.ln(share)).alias("bid"), F.lit(shard).alias("shard"))
 
 
 def shard_of(key: Column, weights: Sequence[float]) -> Column:

@@ -217,3 +217,10 @@ def test_pipeline_stages_keep_the_columns(spark, corpus, tmp_path):
         docs = stage(spark, docs, str(tmp_path))
         assert docs.columns == corpus.columns
     assert 0 < docs.count()
+
+
+def test_hashes_at_the_ends_of_their_range_make_finite_bids(spark):
+    from ledgerlens.llm.sharding import share_of
+
+    ends = spark.createDataFrame([(-(2**63),), (2**63 - 1,)], "number long").select(F.ln(share_of(F.col("number"))).alias("x")).collect()
+    assert all(-1000 < r["x"] < 0 for r in ends)
