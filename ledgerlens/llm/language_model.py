@@ -1,224 +1,210 @@
 """Scoring documents with a probabilistic suffix tree over words.
 
-The tree holds contexts of one and two words.  A context becomes a state only
-if the words that follow it differ enough from those that follow the next
-shorter context: the gain in log-likelihood on the training text must reach
-``min_gain``.  To score a word, the longest suffix of what precedes it that is
-a state is used; its next-word distribution is smoothed with that of the next
-shorter state, and at the root with add-one-half word frequencies.
+A state of the tree is a context: the last words before a place, as many as
+pay.  A context becomes a state only if the next shorter one is a state and the
+words that follow it differ enough from those that follow the shorter one: the
+gain in log-likelihood on the training text must reach ``min_gain``.  No length
+is the longest; the tree ends where no longer context gains enough.  To score a
+word, the longest suffix of what precedes it that is a state is used; its
+next-word distribution is smoothed with that of the next shorter state, and at
+the root with add-one-half word frequencies.
 
 Where the work is done:
 
-1. Documents form groups of about ``GROUP_BYTES``.  Each group asks once for
-   each word sequence that it contains, with its own count; the counts are added
-   up by hash and sent back.  A word that a third of all text consists of is one
-   number per group.
-2. The gain of a context is a sum over the places where it stands.  Each group
-   adds up its own places; the sums are added up by hash in the same way, and
-   each group learns which of its contexts are states.
-3. Each group scores its documents with the totals.
-
-All counts and gains are exact sums over all training text, however it is split,
-and no machine holds the states of the whole corpus.
+1. Documents form groups of about ``GROUP_BYTES``, written once as numbered words.
+2. The tree grows by one word per pass.  Each group sends the contexts that can
+   still gain, with the words that follow them and their counts, to buckets by
+   hash of the context.  A bucket sees all that follows its contexts, decides
+   which are states, and answers each group.
+3. Each group scores its documents with all answers.
+
+A context is left out before it is counted only where no outcome could make it a
+state: it is too rare, or what follows the shorter one is too certain.  All
+counts are exact sums over all training text, however it is split, and no machine
+holds the states of the whole corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.text import U64, follow, gathered, id_or_null, keyed, mix, pack, total_bytes, unpack, words_of
 from ledgerlens.session import materialize
 
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 16 << 20
 END_OF_TEXT = mix(np.array([0x5E0F], U64))[0]
-#: Weight, in tokens, of the shorter state's distribution in that of one and of two words.
-SMOOTHING = (2000.0, 100.0)
+#: Weight, in tokens, of the shorter state's distribution in that of one, two, and three or more words.
+SMOOTHING = (2000.0, 100.0, 20.0)
 #: A context seen only once says nothing about what usually follows it.
 LEAST_SEEN = 2
-#: Gains are added up as whole numbers of this fraction, so that the order does not matter.
-GAIN_STEPS = 1 << 16
-
-
-def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lower-cased words with an end after each text: hash, document, place in the document."""
-    words = words_of(column, lower=True)
-    lengths = words.counts + 1
-    doc = np.repeat(np.arange(len(lengths)), lengths)
-    last = np.cumsum(lengths) - 1
-    out = np.empty(len(doc), U64)
-    body = np.ones(len(doc), bool)
-    body[last] = False
-    out[last], out[body] = END_OF_TEXT, words.hash
-    return out, doc, np.arange(len(doc)) - (last - lengths + 1)[doc]
+#: Log-likelihoods are added up as whole numbers of this fraction, so that the order does not matter.
+STEPS = 1 << 10
+#: Bits of a following word's hash that are left out: its context already tells most sequences apart.
+SHORTER = U64(24)
+GROUPS = "part int, ids binary, held_out binary, lengths binary, words binary, codes binary, learned long"
+ASKED = "part int, bucket int, contexts binary, followers binary, costs binary, words binary, counts binary"
+ANSWERED = "part int, bucket int, level int, totals binary, seen binary, kinds binary, distinct long, open long"
+SCORED = "row_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+
+
+def _numbered(table: pa.Table) -> pa.Table:
+    """A group of documents as one row: ids, and lower-cased words with an end after each text, numbered in order of their hashes."""
+    tokens, lengths = [], []
+    for part in gathered(iter(table.select(["text"]).to_batches()), 4 << 20):
+        words = words_of(part.column("text"), lower=True)
+        last = np.cumsum(words.counts + 1) - 1
+        out, body = np.empty(len(words.hash) + part.num_rows, U64), np.ones(len(words.hash) + part.num_rows, bool)
+        body[last] = False
+        out[last], out[body] = END_OF_TEXT, words.hash
+        tokens.append(out)
+        lengths.append(words.counts + 1)
+    words, codes = np.unique(np.concatenate(tokens), return_inverse=True)
+    size, held_out = np.concatenate(lengths), table.column("held_out").to_numpy(zero_copy_only=False).astype(np.uint8)
+    binary = {
+        "ids": table.column("row_id").to_numpy().astype(np.int64), "held_out": held_out, "lengths": size.astype(np.int64),
+        "words": words, "codes": codes.astype(np.int32),
+    }
+    columns = {"part": table.column("part").slice(0, 1), **{k: pa.array([pack(v)], pa.binary()) for k, v in binary.items()}}
+    return pa.table(columns | {"learned": pa.array([int(size[held_out == 0].sum())])})
 
 
 class _Group:
-    """The tokens of a group of documents, and its distinct word sequences by length, each sorted by hash."""
-
-    def __init__(self, table: pa.Table):
-        parts = [_tokens(b.column("text")) for b in gathered(iter(table.select(["text"]).to_batches()), 4 << 20)]
-        sizes = np.cumsum([0] + [p[1][-1] + 1 for p in parts])
-        gram = token = np.concatenate([p[0] for p in parts])
-        self.doc = np.concatenate([p[1] + at for p, at in zip(parts, sizes[:-1], strict=True)])
-        place = np.concatenate([p[2] for p in parts])
-        #: For each length: where its sequences end, the distinct ones, and which of them ends at each place.
-        self.ends, self.keys, self.which = [], [], []
-        for length in range(len(SMOOTHING) + 1):
-            if length:
-                gram = np.concatenate([gram[:1], follow(gram[:-1], token[1:])])
-            ends = np.flatnonzero(place >= length)
-            keys, at = np.unique(gram[ends], return_inverse=True)
-            which = np.zeros(len(token), np.int32)
-            which[ends] = at
-            self.ends.append(ends)
-            self.keys.append(keys)
-            self.which.append(which)
-
-    def counts(self, weight: np.ndarray) -> list[np.ndarray]:
-        w = weight[self.doc]
-        return [np.bincount(which[ends], w[ends], len(keys)) for ends, keys, which in zip(self.ends, self.keys, self.which, strict=True)]
-
-    def totals(self, answers: pa.Table) -> list[np.ndarray]:
-        """For each length the total count of each distinct sequence."""
-        return _answered(self.keys, answers, "totals")
-
-    def gains(self, totals: list[np.ndarray], weight: np.ndarray, total: int) -> list[np.ndarray]:
-        """What each context gains over the next shorter one at the places in this group."""
-        w, out = weight[self.doc], []
-        shorter = np.log(np.maximum(totals[0], 1) / max(total, 1))[self.which[0]]
-        for k in range(len(SMOOTHING)):
-            ends = self.ends[k + 1]
-            ends = ends[w[ends] > 0]
-            context = self.which[k][ends - 1]
-            longer = np.log(totals[k + 1][self.which[k + 1][ends]] / totals[k][context])
-            out.append(np.bincount(context, np.rint((longer - shorter[ends]) * GAIN_STEPS), len(self.keys[k])))
-            shorter = np.zeros(len(w))
-            shorter[ends] = longer
-        return out
-
-    def contexts(self, totals: list[np.ndarray]) -> list[np.ndarray]:
-        """Which sequences of each length were seen often enough to become states."""
-        return [np.flatnonzero(n >= LEAST_SEEN) for n in totals[:-1]]
-
-
-def _asked(part: int, keys: list[np.ndarray], values: list[np.ndarray], buckets: int) -> pa.Table:
-    """Rows of hashes and numbers for each bucket."""
-    every = np.concatenate(keys)
-    order = np.argsort(every, kind="stable")
-    every, numbers = every[order], np.concatenate(values).astype(np.int64)[order]
-    bucket = (every >> U64(32)) * U64(buckets) >> U64(32)
-    cuts = np.searchsorted(bucket, np.arange(buckets + 1))
-    rows = [(b, pack(every[i:j]), pack(numbers[i:j])) for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if j > i]
-    return pa.table(
-        {
-            "part": pa.array([part] * len(rows), pa.int32()),
-            "bucket": pa.array([r[0] for r in rows], pa.int32()),
-            "keys": pa.array([r[1] for r in rows], pa.binary()),
-            "numbers": pa.array([r[2] for r in rows], pa.binary()),
-        }
-    )
-
-
-def _answered(keys: list[np.ndarray], answers: pa.Table, column: str) -> list[np.ndarray]:
-    """The answers to what ``_asked`` sent for these keys, in their order."""
-    order = np.argsort(np.concatenate(keys), kind="stable")
-    found = np.empty(len(order), np.int64)
-    rows = answers.filter(pc.is_valid(answers.column(column))).sort_by("bucket")
-    found[order] = np.concatenate([np.zeros(0, np.int64), *(unpack(x.as_py(), np.int64) for x in rows.column(column))])
-    return np.split(found, np.cumsum([len(k) for k in keys])[:-1])
-
-
-def _added_up(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each asked hash is among the distinct ones, the sums of these, and where the rows of the table part."""
-    keys = [unpack(x.as_py(), U64) for x in table.column("keys")]
-    numbers = np.concatenate([unpack(x.as_py(), np.int64) for x in table.column("numbers")])
-    _, at = np.unique(np.concatenate(keys), return_inverse=True)
-    return at, np.bincount(at, numbers).astype(np.int64), np.cumsum([len(k) for k in keys])[:-1]
-
-
-def _replies(table: pa.Table, column: str, values: np.ndarray, cuts: np.ndarray) -> pa.Table:
-    packed = pa.array([pack(x) for x in np.split(values, cuts)], pa.binary())
-    return pa.table({"part": table.column("part"), "bucket": table.column("bucket"), column: packed})
-
-
-def _sum_counts(table: pa.Table) -> pa.Table:
-    at, sums, cuts = _added_up(table)
-    return _replies(table, "totals", sums[at], cuts)
-
-
-def _choose_states(min_gain: float):
-    def choose(table: pa.Table) -> pa.Table:
-        at, sums, cuts = _added_up(table)
-        return _replies(table, "states", (sums >= min_gain * GAIN_STEPS).astype(np.int64)[at], cuts)
-
-    return choose
-
-
-def _learned(table: pa.Table) -> np.ndarray:
-    return ~table.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
-
-
-def _ask_counts(buckets: int):
-    def ask(table: pa.Table) -> pa.Table:
-        group = _Group(table)
-        return _asked(table.column("part")[0].as_py(), group.keys, group.counts(_learned(table)), buckets)
-
-    return ask
+    """The words of a group of documents, and what the answers so far tell about each place."""
+
+    def __init__(self, table: pa.Table, total: int, min_gain: float):
+        row = {c: table.column(c)[0].as_py() for c in table.column_names}
+        self.part, self.total, self.min_gain = row["part"], total, min_gain
+        self.ids, self.held_out = unpack(row["ids"], np.int64), unpack(row["held_out"], np.uint8).astype(bool)
+        lengths = unpack(row["lengths"], np.int64)
+        self.words, self.codes = unpack(row["words"], U64), unpack(row["codes"], np.int32)
+        self.doc = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+        self.place = np.arange(len(self.codes)) - (np.cumsum(lengths) - lengths)[self.doc]
+        self.learned = ~self.held_out[self.doc]
+        self.level = 0
+        self.at = np.arange(len(self.codes))
+        self._sequences(self.words[self.codes], np.zeros(len(self.codes), np.int64))
+
+    def _sequences(self, context: np.ndarray, word: np.ndarray) -> None:
+        """Number the distinct contexts at the open places, and the distinct pairs of context and following word."""
+        self.contexts, which = np.unique(context, return_inverse=True)
+        width = len(self.words) + 1
+        self.pairs, self.pair = np.unique(which * width + word, return_inverse=True)
+        self.owner, self.follower = self.pairs // width, self.pairs % width
+        self.hash, self.which = context, which
+
+    def asked(self, buckets: int) -> pa.Table:
+        """The contexts at the open places with what follows them, in rows for each bucket."""
+        w = self.learned[self.at]
+        counts = np.bincount(self.pair, w, len(self.pairs)).astype(np.int64)
+        costs = np.zeros(len(self.contexts), np.int64)
+        if self.level:
+            costs = np.bincount(self.which[w], np.rint(-self.log[self.at[w]] * STEPS), len(self.contexts)).astype(np.int64)
+        words = self.words[self.follower] >> SHORTER if self.level else np.zeros(len(self.pairs), U64)
+        followers = np.bincount(self.owner, minlength=len(self.contexts))
+        bucket = (self.contexts >> U64(32)) * U64(buckets) >> U64(32)
+        cuts = np.searchsorted(bucket, np.arange(buckets + 1))
+        first = np.searchsorted(self.owner, cuts)
+        rows = [
+            (b, *map(pack, (self.contexts[i:j], followers[i:j], costs[i:j], words[k:m], counts[k:m])))
+            for b, (i, j, k, m) in enumerate(zip(cuts[:-1], cuts[1:], first[:-1], first[1:], strict=True)) if j > i
+        ]
+        fields = list(zip(*rows, strict=True)) or [[]] * 6
+        names = ["contexts", "followers", "costs", "words", "counts"]
+        return pa.table(
+            {"part": pa.array([self.part] * len(rows), pa.int32()), "bucket": pa.array(fields[0], pa.int32())}
+            | {n: pa.array(f, pa.binary()) for n, f in zip(names, fields[1:], strict=True)}
+        )
 
+    def learn(self, answers: pa.Table, distinct: int) -> None:
+        """Take in the answers to what was asked last, and open the places where one more word could gain enough."""
+        answers = answers.sort_by("bucket")
+        read = lambda c: np.concatenate([np.zeros(0, np.int64), *(unpack(x.as_py(), np.int64) for x in answers.column(c))])
+        after, seen, kind = read("totals")[self.pair], read("seen")[self.which], read("kinds")[self.which]
+        at = self.at
+        if not self.level:
+            self.known = after
+            self.root = (after + 0.5) / (self.total + 0.5 * (distinct + 1))
+            self.chance, self.log = self.root.copy(), np.log(np.maximum(after, 1) / max(self.total, 1))
+            self.often, seen, going = after.copy(), np.full(len(at), self.total), np.ones(len(at), bool)
+            context = np.full(len(at), END_OF_TEXT)
+        else:
+            state, weight = kind > 0, SMOOTHING[min(self.level, len(SMOOTHING)) - 1]
+            self.often[at] = after
+            places = at[state]
+            self.chance[places] = (after[state] + weight * self.chance[places]) / (seen[state] + weight)
+            self.log[places] = np.log(np.maximum(after[state], 1) / seen[state])
+            going, context = kind > 1, self.hash
+        self.level += 1
+        going &= self.place[at] >= self.level
+        at, seen, context = at[going], seen[going], context[going]
+        # a longer context is no more frequent than its end, and gains no more than the rarest word's surprise each time
+        most = self.often[at - 1]
+        worth = (most >= LEAST_SEEN) & (most * np.log(np.maximum(seen, 1)) >= self.min_gain)
+        self.at = at[worth]
+        self._sequences(follow(context[worth], self.words[self.codes[self.at - self.level]]), self.codes[self.at].astype(np.int64))
+
+    def scores(self) -> pa.Table:
+        docs = len(self.ids)
+        return pa.table(
+            {
+                "row_id": pa.array(self.ids),
+                "held_out": pa.array(self.held_out),
+                "n_tokens": pa.array(np.bincount(self.doc, minlength=docs).astype(np.int64)),
+                "n_known": pa.array(np.bincount(self.doc[self.known > 0], minlength=docs).astype(np.int64)),
+                "base_score": pa.array(np.bincount(self.doc, np.log10(self.root), docs)),
+                "score": pa.array(np.bincount(self.doc, np.log10(self.chance), docs)),
+            }
+        )
 
-def _ask_states(total: int, buckets: int):
-    def ask(table: pa.Table, answers: pa.Table) -> pa.Table:
-        group = _Group(table)
-        totals = group.totals(answers)
-        often = group.contexts(totals)
-        gains = group.gains(totals, _learned(table), total)
-        keys = [k[at] for k, at in zip(group.keys, often, strict=False)]
-        return _asked(table.column("part")[0].as_py(), keys, [g[at] for g, at in zip(gains, often, strict=True)], buckets)
 
-    return ask
+def _decide(level: int, min_gain: float):
+    """Add up what follows each context of a bucket, and tell the groups the counts and which contexts are states.
 
+    Kinds: 0 no state, 1 a state that no longer one can improve on, 2 a state.
+    """
 
-def _score(total: int, distinct: int):
-    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        group = _Group(table)
-        totals = group.totals(answers)
-        often = group.contexts(totals)
-        chosen = _answered([k[at] for k, at in zip(group.keys, often, strict=False)], answers, "states")
-        n = totals[0][group.which[0]]
-        root = (n + 0.5) / (total + 0.5 * (distinct + 1))
-        chance = root.copy()
-        for k, weight in enumerate(SMOOTHING):
-            state = np.zeros(len(group.keys[k]), bool)
-            state[often[k]] = chosen[k] > 0
-            at = group.ends[k + 1]
-            at = at[state[group.which[k][at - 1]]]
-            seen, after = totals[k][group.which[k][at - 1]], totals[k + 1][group.which[k + 1][at]]
-            chance[at] = (after + weight * chance[at]) / (seen + weight)
-        docs = table.num_rows
+    def decide(table: pa.Table) -> pa.Table:
+        read = lambda c, kind: [unpack(x.as_py(), kind) for x in table.column(c)]
+        contexts, words = read("contexts", U64), read("words", U64)
+        every, context = np.unique(np.concatenate(contexts), return_inverse=True)
+        owner = np.repeat(context, np.concatenate(read("followers", np.int64)))
+        _, first, pair = np.unique(follow(every[owner], np.concatenate(words)), return_index=True, return_inverse=True)
+        totals = np.bincount(pair, np.concatenate(read("counts", np.int64)), len(first)).astype(np.int64)
+        seen = np.bincount(owner[first], totals, len(every)).astype(np.int64)
+        surprise = lambda n: n * np.log(np.maximum(n, 1))
+        left = surprise(seen) - np.bincount(owner[first], surprise(totals), len(every))
+        costs = np.bincount(context, np.concatenate(read("costs", np.int64)), len(every)) / STEPS
+        state = (seen >= LEAST_SEEN) & (costs - left >= min_gain)
+        kinds = state.astype(np.int64) + (state & (left >= min_gain))
+        by_context, by_pair = np.cumsum([len(x) for x in contexts])[:-1], np.cumsum([len(x) for x in words])[:-1]
+        packed = lambda values, cuts: pa.array([pack(x) for x in np.split(values, cuts)], pa.binary())
+        once = lambda n: pa.array([int(n)] + [0] * (table.num_rows - 1), pa.int64())
         return pa.table(
             {
-                "row_id": table.column("row_id"),
-                "held_out": table.column("held_out"),
-                "n_tokens": pa.array(np.bincount(group.doc, minlength=docs).astype(np.int64)),
-                "n_known": pa.array(np.bincount(group.doc[n > 0], minlength=docs).astype(np.int64)),
-                "base_score": pa.array(np.bincount(group.doc, np.log10(root), docs)),
-                "score": pa.array(np.bincount(group.doc, np.log10(chance), docs)),
+                "part": table.column("part"), "bucket": table.column("bucket"), "level": pa.array([level] * table.num_rows, pa.int32()),
+                "totals": packed(totals[pair], by_pair), "seen": packed(seen[context], by_context), "kinds": packed(kinds[context], by_context),
+                "distinct": once((seen > 0).sum()), "open": once((kinds > 1).sum()),
             }
         )
 
-    return score
+    return decide
+
 
+def _with_tree(levels: int, total: int, distinct: int, min_gain: float, then):
+    """Give ``then`` each group after it took in the answers of all levels so far."""
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in gathered(batches, GROUP_BYTES):
-        words, n = np.unique(_tokens(part.column("text"))[0], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n.astype(np.int64))], ["word", "n"])
+    def grow(table: pa.Table, answers: pa.Table) -> pa.Table:
+        group, level = _Group(table, total, min_gain), answers.column("level").to_numpy()
+        for k in range(levels):
+            group.learn(answers.filter(pa.array(level == k)), distinct)
+        return then(group)
+
+    return grow
 
 
 def suffix_tree_scores(docs: DataFrame, held_out: Column, min_gain: float = 20.0) -> DataFrame:
@@ -231,28 +217,27 @@ def suffix_tree_scores(docs: DataFrame, held_out: Column, min_gain: float = 20.0
     empty result.  Other columns of ``docs`` are ignored.
     """
     flagged = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    groups = total_bytes(flagged) // GROUP_BYTES + 1
-    named = F.xxhash64(F.col("row_id"), F.col("row_text"))
-    rows = keyed(flagged, "held_out").withColumn("part", F.pmod(named, F.lit(groups)).cast("int"))
-
-    words = rows.where(~F.col("held_out")).select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-
-    asked = "part int, bucket int, keys binary, numbers binary"
-    counts = materialize(
-        rows.groupBy("part").applyInArrow(_ask_counts(groups), asked)
-        .groupBy("bucket").applyInArrow(_sum_counts, "part int, bucket int, totals binary")
-    )
-    states = (
-        rows.groupBy("part").cogroup(counts.groupBy("part")).applyInArrow(_ask_states(total, groups), asked)
-        .groupBy("bucket").applyInArrow(_choose_states(min_gain), "part int, bucket int, states binary")
-    )
-    answers = counts.unionByName(states, allowMissingColumns=True)
-    scored = (
-        rows.groupBy("part")
-        .cogroup(answers.groupBy("part"))
-        .applyInArrow(_score(total, distinct), "row_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
-    )
+    buckets = total_bytes(flagged) // GROUP_BYTES + 1
+    named = F.pmod(F.xxhash64(F.col("row_id"), F.col("row_text")), F.lit(buckets)).cast("int")
+    groups = materialize(keyed(flagged, "held_out").withColumn("part", named).groupBy("part").applyInArrow(_numbered, GROUPS))
+    total = groups.agg(F.coalesce(F.sum("learned"), F.lit(0))).first()[0]
+
+    passes, distinct, going = [], 0, True
+    while going:
+        level = len(passes)
+        if level:
+            known = reduce(DataFrame.unionByName, passes).groupBy("part")
+            ask = _with_tree(level, total, distinct, min_gain, lambda group: group.asked(buckets))
+            asked = groups.groupBy("part").cogroup(known).applyInArrow(ask, ASKED)
+        else:
+            asked = groups.groupBy("part").applyInArrow(lambda table: _Group(table, total, min_gain).asked(buckets), ASKED)
+        answers = materialize(asked.groupBy("bucket").applyInArrow(_decide(level, min_gain), ANSWERED))
+        found = answers.agg(F.coalesce(F.sum("distinct"), F.lit(0)), F.coalesce(F.sum("open"), F.lit(0))).first()
+        distinct, going = (distinct, found[1] > 0) if level else (found[0], total > 0)
+        passes.append(answers)
+
+    score = _with_tree(len(passes), total, distinct, min_gain, _Group.scores)
+    scored = groups.groupBy("part").cogroup(reduce(DataFrame.unionByName, passes).groupBy("part")).applyInArrow(score, SCORED)
     return scored.select(
         id_or_null(), "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score"
     )
