@@ -26,17 +26,19 @@ holds the states of the whole corpus.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.text import U64, follow, gathered, id_or_null, keyed, mix, pack, total_bytes, unpack, words_of
+from ledgerlens.llm.text import U64, follow, gathered, id_or_null, keyed, mix, pack, slices, total_bytes, unpack, words_of
 from ledgerlens.session import materialize
 
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
 END_OF_TEXT = mix(np.array([0x5E0F], U64))[0]
 #: Weight, in tokens, of the shorter state's distribution in that of one, two, and three or more words.
 SMOOTHING = (2000.0, 100.0, 20.0)
@@ -46,19 +48,19 @@ LEAST_SEEN = 2
 STEPS = 1 << 10
 #: Bits of a following word's hash that are left out: its context already tells most sequences apart.
 SHORTER = U64(24)
-GROUPS = "part int, ids binary, held_out binary, lengths binary, words binary, codes binary, learned long"
-ASKED = "part int, bucket int, contexts binary, followers binary, costs binary, words binary, counts binary"
-ANSWERED = "part int, bucket int, level int, totals binary, seen binary, kinds binary, distinct long, open long"
+GROUPS = "part long, ids binary, held_out binary, lengths binary, words binary, codes binary, learned long"
+ASKED = "part long, bucket int, contexts binary, followers binary, costs binary, words binary, counts binary"
+ANSWERED = "part long, bucket int, level int, totals binary, seen binary, kinds binary, distinct long, open long"
 SCORED = "row_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
-def _numbered(table: pa.Table) -> pa.Table:
+def _numbered(table: pa.RecordBatch, part: int) -> pa.RecordBatch:
     """A group of documents as one row: ids, and lower-cased words with an end after each text, numbered in order of their hashes."""
     tokens, lengths = [], []
-    for part in gathered(iter(table.select(["text"]).to_batches()), 4 << 20):
-        words = words_of(part.column("text"), lower=True)
+    for piece in slices(iter([table])):
+        words = words_of(piece.column("text"), lower=True)
         last = np.cumsum(words.counts + 1) - 1
-        out, body = np.empty(len(words.hash) + part.num_rows, U64), np.ones(len(words.hash) + part.num_rows, bool)
+        out, body = np.empty(len(words.hash) + piece.num_rows, U64), np.ones(len(words.hash) + piece.num_rows, bool)
         body[last] = False
         out[last], out[body] = END_OF_TEXT, words.hash
         tokens.append(out)
@@ -69,15 +71,22 @@ def _numbered(table: pa.Table) -> pa.Table:
         "ids": table.column("row_id").to_numpy().astype(np.int64), "held_out": held_out, "lengths": size.astype(np.int64),
         "words": words, "codes": codes.astype(np.int32),
     }
-    columns = {"part": table.column("part").slice(0, 1), **{k: pa.array([pack(v)], pa.binary()) for k, v in binary.items()}}
-    return pa.table(columns | {"learned": pa.array([int(size[held_out == 0].sum())])})
+    columns = {"part": pa.array([part], pa.int64()), **{k: pa.array([pack(v)], pa.binary()) for k, v in binary.items()}}
+    return pa.RecordBatch.from_pydict(columns | {"learned": pa.array([int(size[held_out == 0].sum())])})
+
+
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents of a task in groups, each with a number of its own."""
+    first = TaskContext.get().partitionId() << 32
+    for k, part in enumerate(gathered(batches, GROUP_BYTES)):
+        yield _numbered(part, first + k)
 
 
 class _Group:
     """The words of a group of documents, and what the answers so far tell about each place."""
 
     def __init__(self, table: pa.Table, total: int, min_gain: float):
-        row = {c: table.column(c)[0].as_py() for c in table.column_names}
+        row = {c: table.column(c)[0].as_py() for c in table.schema.names}
         self.part, self.total, self.min_gain = row["part"], total, min_gain
         self.ids, self.held_out = unpack(row["ids"], np.int64), unpack(row["held_out"], np.uint8).astype(bool)
         lengths = unpack(row["lengths"], np.int64)
@@ -116,7 +125,7 @@ class _Group:
         fields = list(zip(*rows, strict=True)) or [[]] * 6
         names = ["contexts", "followers", "costs", "words", "counts"]
         return pa.table(
-            {"part": pa.array([self.part] * len(rows), pa.int32()), "bucket": pa.array(fields[0], pa.int32())}
+            {"part": pa.array([self.part] * len(rows), pa.int64()), "bucket": pa.array(fields[0], pa.int32())}
             | {n: pa.array(f, pa.binary()) for n, f in zip(names, fields[1:], strict=True)}
         )
 
@@ -195,6 +204,15 @@ def _decide(level: int, min_gain: float):
     return decide
 
 
+def _ask_words(total: int, min_gain: float, buckets: int):
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                yield from _Group(batch.slice(k, 1), total, min_gain).asked(buckets).to_batches()
+
+    return ask
+
+
 def _with_tree(levels: int, total: int, distinct: int, min_gain: float, then):
     """Give ``then`` each group after it took in the answers of all levels so far."""
 
@@ -218,8 +236,7 @@ def suffix_tree_scores(docs: DataFrame, held_out: Column, min_gain: float = 20.0
     """
     flagged = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     buckets = total_bytes(flagged) // GROUP_BYTES + 1
-    named = F.pmod(F.xxhash64(F.col("row_id"), F.col("row_text")), F.lit(buckets)).cast("int")
-    groups = materialize(keyed(flagged, "held_out").withColumn("part", named).groupBy("part").applyInArrow(_numbered, GROUPS))
+    groups = materialize(keyed(flagged, "held_out").mapInArrow(_groups, GROUPS))
     total = groups.agg(F.coalesce(F.sum("learned"), F.lit(0))).first()[0]
 
     passes, distinct, going = [], 0, True
@@ -230,7 +247,7 @@ def suffix_tree_scores(docs: DataFrame, held_out: Column, min_gain: float = 20.0
             ask = _with_tree(level, total, distinct, min_gain, lambda group: group.asked(buckets))
             asked = groups.groupBy("part").cogroup(known).applyInArrow(ask, ASKED)
         else:
-            asked = groups.groupBy("part").applyInArrow(lambda table: _Group(table, total, min_gain).asked(buckets), ASKED)
+            asked = groups.mapInArrow(_ask_words(total, min_gain, buckets), ASKED)
         answers = materialize(asked.groupBy("bucket").applyInArrow(_decide(level, min_gain), ANSWERED))
         found = answers.agg(F.coalesce(F.sum("distinct"), F.lit(0)), F.coalesce(F.sum("open"), F.lit(0))).first()
         distinct, going = (distinct, found[1] > 0) if level else (found[0], total > 0)
