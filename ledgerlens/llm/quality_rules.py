@@ -1,15 +1,17 @@
 """Quality rules whose thresholds follow the data instead of being fixed.
 
-For each language and source, mergeable quantile sketches (KLL) of a few text
-statistics are built in one pass.  A document is dropped where a statistic lies
-far outside the middle half of its group.  Groups with few documents borrow the
-sketch of their language, and small languages that of the whole corpus: the
-sketches are merged, not computed again.
+For each language and source, a mergeable quantile sketch of a few text
+statistics is built in one pass: counts of values in steps that grow with the
+value.  A document is dropped where a statistic lies far outside the middle half
+of its group.  Every group borrows some weight from its language, and every
+language from the whole corpus, so small groups follow these and large ones
+themselves, without a size at which the rule changes.  Sketches are merged by
+adding counts, so the limits are the same in every run.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.session import materialize
@@ -17,8 +19,11 @@ from ledgerlens.session import materialize
 SPACE = r"[\x20\x09-\x0D]+"
 MARKS = r"[#*$%&|<>]"
 WINDOW = 5
-#: Documents that a group must have for a sketch of its own.
-LEAST_DOCS = 200
+#: Weight, in documents, of the language's quartiles in those of a group, and of the corpus in those of a language.
+BORROWED = 100.0
+#: Steps of a sketch while a value grows by a factor of e.
+STEPS = 500
+QUARTILES = (0.25, 0.5, 0.75)
 #: A limit lies this many times the distance from median to quartile beyond the median.
 REACH = 8.0
 #: Statistics, and the least distance from median to quartile that counts: a group without spread tolerates some.
@@ -61,20 +66,35 @@ def _measures() -> dict[str, Column]:
     return dict(zip(RULES, map(share, ("word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")), strict=True))
 
 
+def sketched(statistics: DataFrame) -> DataFrame:
+    """Sketches of all measures: how many documents of each language and source lie in each step."""
+    step = lambda name, value: F.round(F.log1p(value / RULES[name]) * STEPS).cast("int")
+    steps = F.explode(F.array(*[F.struct(F.lit(name).alias("rule"), step(name, value).alias("step")) for name, value in _measures().items()]))
+    rows = statistics.where("n_words > 0").select("lang", "source", steps.alias("s"))
+    return rows.groupBy("lang", "source", "s.rule", "s.step").agg(F.count("*").alias("n"))
+
+
+def quartiles(sketches: DataFrame, *by: str) -> DataFrame:
+    """Number of documents and quartiles of each measure (an array under its name) of the sketches merged ``by`` these columns."""
+    merged = sketches.groupBy(*by, "rule", "step").agg(F.sum("n").alias("n"))
+    part = Window.partitionBy(*by, "rule")  # a row for each step of the sketch
+    placed = merged.withColumns({"upto": F.sum("n").over(part.orderBy("step")), "docs": F.sum("n").over(part)})
+    value = lambda name, p: F.min(F.when((F.col("rule") == name) & (F.col("upto") >= F.col("docs") * p), F.col("step"))) / STEPS
+    return placed.groupBy(*by).agg(
+        F.max("docs").alias("docs"), *[F.array(*[F.expm1(value(name, p)) * least for p in QUARTILES]).alias(name) for name, least in RULES.items()]
+    )
+
+
 def group_limits(statistics: DataFrame) -> DataFrame:
     """Least and most value of each measure for every language and source."""
-    sketches = statistics.where("n_words > 0").groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(c).alias(name) for name, c in _measures().items()]
+    sketches = materialize(sketched(statistics))
+    packed = lambda df, name: df.select(*[c for c in df.columns if c in ("lang", "source")], F.struct("docs", *RULES).alias(name))
+    own, wider = packed(quartiles(sketches, "lang", "source"), "own"), packed(quartiles(sketches, "lang"), "wider").withColumnRenamed("lang", "of")
+    groups = own.join(wider, F.col("lang").eqNullSafe(F.col("of"))).join(F.broadcast(packed(quartiles(sketches), "widest")))  # one row
+    blend = lambda docs, near, far: F.zip_with(near, far, lambda x, y: (x * F.col(docs) + y * BORROWED) / (F.col(docs) + BORROWED))
+    groups = groups.select(
+        "lang", "source", *[blend("own.docs", F.col(f"own.{r}"), blend("wider.docs", F.col(f"wider.{r}"), F.col(f"widest.{r}"))).alias(r) for r in RULES]
     )
-    merge = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in RULES]]
-    by_language = sketches.groupBy("lang").agg(*merge)
-    packed = lambda df, name: df.select(*[c for c in df.columns if c in ("lang", "source")], F.struct("n", *RULES).alias(name))
-    own, wider, widest = packed(sketches, "own"), packed(by_language, "wider").withColumnRenamed("lang", "of"), packed(by_language.agg(*merge), "widest")
-    groups = own.join(wider, F.col("lang").eqNullSafe(F.col("of"))).join(F.broadcast(widest))  # one row
-    chosen = F.when(F.col("own.n") >= LEAST_DOCS, F.col("own")).when(F.col("wider.n") >= LEAST_DOCS, F.col("wider")).otherwise(F.col("widest"))
-    groups = groups.select("lang", "source", chosen.alias("sketch"))
-    quartiles = {name: F.kll_sketch_get_quantile_double(F.col(f"sketch.{name}"), F.array(*map(F.lit, (0.25, 0.5, 0.75)))) for name in RULES}
-    groups = groups.select("lang", "source", *[q.alias(name) for name, q in quartiles.items()])
     limits = []
     for name, least in RULES.items():
         low, middle, high = (F.col(name)[k] for k in range(3))

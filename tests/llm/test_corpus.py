@@ -224,3 +224,16 @@ def test_hashes_at_the_ends_of_their_range_make_finite_bids(spark):
 
     ends = spark.createDataFrame([(-(2**63),), (2**63 - 1,)], "number long").select(F.ln(share_of(F.col("number"))).alias("x")).collect()
     assert all(-1000 < r["x"] < 0 for r in ends)
+
+
+def test_limits_follow_small_groups_without_a_jump(spark):
+    # made-up statistics: a group of short words in a language of long ones
+    def limit(size):
+        rows = [(i, "en", "long", 10, 80, 0, 0, 0) for i in range(400)] + [(i, "en", "short", 10, 30, 0, 0, 0) for i in range(size)]
+        names = "doc_id long, lang string, source string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+        limits = quality_rules.group_limits(spark.createDataFrame(rows, names)).where("of_source = 'short'")
+        return limits.first()["word_length_most"]
+
+    few, some, more, many = map(limit, (1, 199, 200, 5000))
+    assert abs(some - more) < 0.02 and few > some > many
+    assert limit(200) == more
