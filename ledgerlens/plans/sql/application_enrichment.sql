@@ -1,28 +1,25 @@
-WITH mv AS (SELECT DISTINCT ON (movement_id) * FROM movements),
-seen AS (
-  SELECT DISTINCT a.holder_id, CAST(a.submitted_at AS DATE) AS day, s.snapshot_date, s.prod_l3_code, s.prod_l2_code, s.balance, s.loaded_at
-  FROM applications a JOIN balance_snapshots s USING (holder_id)
-  WHERE CAST(s.loaded_at AS DATE) < CAST(a.submitted_at AS DATE) AND s.snapshot_date < CAST(a.submitted_at AS DATE)
-  QUALIFY RANK() OVER (PARTITION BY holder_id, day ORDER BY s.snapshot_date DESC) = 1
+WITH a AS (SELECT *, CAST(submitted_at AS DATE) AS day FROM applications WHERE holder_id IS NOT NULL),
+prev AS (
+  SELECT a.application_id, COUNT(e.application_id) AS n, SUM(e.amount) / CAST(COUNT(e.amount) AS DOUBLE) AS mean, MAX(e.amount) AS largest
+  FROM a LEFT JOIN a e ON e.holder_id = a.holder_id AND e.submitted_at < a.submitted_at GROUP BY ALL
+),
+mv AS (
+  SELECT a.application_id, COUNT(DISTINCT m.movement_id) AS n,
+         COALESCE(SUM(m.amount) FILTER (m.amount > 0), 0) AS paid_in, COALESCE(SUM(m.amount) FILTER (m.amount < 0), 0) AS paid_out
+  FROM a LEFT JOIN (SELECT DISTINCT movement_id, holder_id, booking_ts, amount, loaded_at FROM movements) m
+    ON m.holder_id = a.holder_id AND m.loaded_at <= a.submitted_at AND CAST(m.booking_ts AS DATE) BETWEEN a.day - 90 AND a.day - 1
+  GROUP BY ALL
 ),
 known AS (
-  SELECT * FROM seen QUALIFY ROW_NUMBER() OVER (PARTITION BY holder_id, day, prod_l3_code ORDER BY loaded_at DESC, balance DESC NULLS LAST) = 1
+  SELECT a.application_id, s.* FROM a JOIN balance_snapshots s ON s.holder_id = a.holder_id AND s.loaded_at <= a.submitted_at
+  QUALIFY RANK() OVER (PARTITION BY application_id ORDER BY s.snapshot_date DESC) = 1
+    AND ROW_NUMBER() OVER (PARTITION BY application_id, s.snapshot_date, s.prod_l3_code ORDER BY s.loaded_at DESC) = 1
 ),
 bal AS (
-  SELECT holder_id, day, MAX(snapshot_date) AS balance_date, SUM(balance) FILTER (prod_l2_code IN ('10', '20', '25')) AS funding_balance,
-         SUM(balance) FILTER (prod_l2_code IN ('30', '31', '36', '37', '38')) AS lending_balance
+  SELECT application_id, MAX(snapshot_date) AS balance_date, SUM(balance) FILTER (prod_l2_code IN ('10', '20', '25')) AS funding,
+         SUM(balance) FILTER (prod_l2_code IN ('30', '31', '36', '37', '38')) AS lending
   FROM known GROUP BY ALL
 )
-SELECT a.application_id, a.holder_id, a.submitted_at, a.amount,
-  (SELECT COUNT(*) FROM applications e WHERE e.holder_id = a.holder_id AND CAST(e.submitted_at AS DATE) < CAST(a.submitted_at AS DATE)) AS earlier_applications,
-  (SELECT COALESCE(SUM(e.amount), 0) FROM applications e WHERE e.holder_id = a.holder_id AND CAST(e.submitted_at AS DATE) < CAST(a.submitted_at AS DATE)) AS earlier_amount,
-  (SELECT MIN(CAST(a.submitted_at AS DATE) - CAST(e.submitted_at AS DATE)) FROM applications e
-   WHERE e.holder_id = a.holder_id AND CAST(e.submitted_at AS DATE) < CAST(a.submitted_at AS DATE)) AS days_since_application,
-  m.movements_90d, m.amount_in_90d, m.amount_out_90d, b.balance_date, b.funding_balance, b.lending_balance
-FROM applications a
-LEFT JOIN bal b ON b.holder_id = a.holder_id AND b.day = CAST(a.submitted_at AS DATE),
-LATERAL (
-  SELECT COUNT(*) AS movements_90d, COALESCE(SUM(amount) FILTER (amount > 0), 0) AS amount_in_90d, COALESCE(SUM(amount) FILTER (amount < 0), 0) AS amount_out_90d
-  FROM mv WHERE mv.holder_id = a.holder_id AND CAST(mv.loaded_at AS DATE) < CAST(a.submitted_at AS DATE)
-    AND CAST(mv.booking_ts AS DATE) BETWEEN CAST(a.submitted_at AS DATE) - 90 AND CAST(a.submitted_at AS DATE) - 1
-) m
+SELECT applications.application_id, holder_id, prev.n AS prev_applications, prev.mean AS prev_amount_mean, prev.largest AS prev_amount_max,
+       mv.n AS mov_cnt_90d, mv.paid_in AS in_sum_90d, mv.paid_out AS out_sum_90d, balance_date, funding, lending
+FROM applications LEFT JOIN prev USING (application_id) LEFT JOIN mv USING (application_id) LEFT JOIN bal USING (application_id)
