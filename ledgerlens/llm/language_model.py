@@ -16,7 +16,9 @@ Where the work is done:
    still gain, with the words that follow them and their counts, to buckets by
    hash of the context.  A bucket sees all that follows its contexts, decides
    which are states, and answers each group.
-3. Each group scores its documents with all answers.
+3. After ``REPLAYED`` passes few places can still gain from a longer context.  The
+   groups then write down what is known about these, and later passes start there.
+4. Each group scores its documents with all answers.
 
 A context is left out before it is counted only where no outcome could make it a
 state: it is too rare, or what follows the shorter one is too certain.  All
@@ -46,9 +48,15 @@ SMOOTHING = (2000.0, 100.0, 20.0)
 LEAST_SEEN = 2
 #: Log-likelihoods are added up as whole numbers of this fraction, so that the order does not matter.
 STEPS = 1 << 10
+#: Passes whose answers each later pass takes in anew; from then on the groups keep what they learned.
+REPLAYED = 3
 #: Bits of a following word's hash that are left out: its context already tells most sequences apart.
 SHORTER = U64(24)
 GROUPS = "part long, ids binary, held_out binary, lengths binary, words binary, codes binary, learned long"
+KEPT = (
+    "part long, level int, ids binary, held_out binary, lengths binary, words binary, codes binary, "
+    "known binary, base binary, done binary, at binary, chances binary, costs binary, before binary"
+)
 ASKED = "part long, bucket int, contexts binary, followers binary, costs binary, words binary, counts binary"
 ANSWERED = "part long, bucket int, level int, totals binary, seen binary, kinds binary, distinct long, open long"
 SCORED = "row_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
@@ -94,9 +102,35 @@ class _Group:
         self.doc = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
         self.place = np.arange(len(self.codes)) - (np.cumsum(lengths) - lengths)[self.doc]
         self.learned = ~self.held_out[self.doc]
-        self.level = 0
-        self.at = np.arange(len(self.codes))
-        self._sequences(self.words[self.codes], np.zeros(len(self.codes), np.int64))
+        self.often, self.cost, self.chance = np.zeros(len(self.codes), np.int64), np.zeros(len(self.codes), np.int64), np.ones(len(self.codes))
+        self.level = row.get("level", 0)
+        if not self.level:
+            self.done, self.at = np.zeros(len(self.ids)), np.arange(len(self.codes))
+            return self._sequences(self.words[self.codes], np.zeros(len(self.codes), np.int64))
+        self.known, self.base, self.done = unpack(row["known"], np.int64), unpack(row["base"], np.float64), unpack(row["done"], np.float64)
+        self.at = unpack(row["at"], np.int64)
+        self.chance[self.at], self.cost[self.at] = unpack(row["chances"], np.float64), unpack(row["costs"], np.int64)
+        self.often[self.at - 1] = unpack(row["before"], np.int64)
+        context = np.full(len(self.at), END_OF_TEXT)
+        for back in range(1, self.level + 1):
+            context = follow(context, self.words[self.codes[self.at - back]])
+        self._sequences(context, self.codes[self.at].astype(np.int64))
+
+    def kept(self) -> pa.Table:
+        """The group with what it learned: sums for the documents, and details for the open places only."""
+        is_open = np.zeros(len(self.codes), bool)
+        is_open[self.at] = True
+        done = self.done + self._per_document(np.where(is_open, 0.0, np.log10(self.chance)))
+        binary = {
+            "ids": self.ids, "held_out": self.held_out.astype(np.uint8), "lengths": np.bincount(self.doc, minlength=len(self.ids)).astype(np.int64),
+            "words": self.words, "codes": self.codes, "known": self.known, "base": self.base, "done": done,
+            "at": self.at, "chances": self.chance[self.at], "costs": self.cost[self.at], "before": self.often[self.at - 1],
+        }
+        columns = {"part": pa.array([self.part], pa.int64()), "level": pa.array([self.level], pa.int32())}
+        return pa.table(columns | {k: pa.array([pack(v)], pa.binary()) for k, v in binary.items()})
+
+    def _per_document(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.doc, values, len(self.ids))
 
     def _sequences(self, context: np.ndarray, word: np.ndarray) -> None:
         """Number the distinct contexts at the open places, and the distinct pairs of context and following word."""
@@ -112,7 +146,7 @@ class _Group:
         counts = np.bincount(self.pair, w, len(self.pairs)).astype(np.int64)
         costs = np.zeros(len(self.contexts), np.int64)
         if self.level:
-            costs = np.bincount(self.which[w], np.rint(-self.log[self.at[w]] * STEPS), len(self.contexts)).astype(np.int64)
+            costs = np.bincount(self.which[w], self.cost[self.at[w]], len(self.contexts)).astype(np.int64)
         words = self.words[self.follower] >> SHORTER if self.level else np.zeros(len(self.pairs), U64)
         followers = np.bincount(self.owner, minlength=len(self.contexts))
         bucket = (self.contexts >> U64(32)) * U64(buckets) >> U64(32)
@@ -136,17 +170,17 @@ class _Group:
         after, seen, kind = read("totals")[self.pair], read("seen")[self.which], read("kinds")[self.which]
         at = self.at
         if not self.level:
-            self.known = after
-            self.root = (after + 0.5) / (self.total + 0.5 * (distinct + 1))
-            self.chance, self.log = self.root.copy(), np.log(np.maximum(after, 1) / max(self.total, 1))
+            self.chance = (after + 0.5) / (self.total + 0.5 * (distinct + 1))
+            self.known, self.base = self._per_document(after > 0).astype(np.int64), self._per_document(np.log10(self.chance))
             self.often, seen, going = after.copy(), np.full(len(at), self.total), np.ones(len(at), bool)
+            self.cost = _cost(after, max(self.total, 1))
             context = np.full(len(at), END_OF_TEXT)
         else:
             state, weight = kind > 0, SMOOTHING[min(self.level, len(SMOOTHING)) - 1]
             self.often[at] = after
             places = at[state]
             self.chance[places] = (after[state] + weight * self.chance[places]) / (seen[state] + weight)
-            self.log[places] = np.log(np.maximum(after[state], 1) / seen[state])
+            self.cost[places] = _cost(after[state], seen[state])
             going, context = kind > 1, self.hash
         self.level += 1
         going &= self.place[at] >= self.level
@@ -158,19 +192,23 @@ class _Group:
         self._sequences(follow(context[worth], self.words[self.codes[self.at - self.level]]), self.codes[self.at].astype(np.int64))
 
     def scores(self) -> pa.Table:
-        docs = len(self.ids)
         return pa.table(
             {
                 "row_id": pa.array(self.ids),
                 "held_out": pa.array(self.held_out),
-                "n_tokens": pa.array(np.bincount(self.doc, minlength=docs).astype(np.int64)),
-                "n_known": pa.array(np.bincount(self.doc[self.known > 0], minlength=docs).astype(np.int64)),
-                "base_score": pa.array(np.bincount(self.doc, np.log10(self.root), docs)),
-                "score": pa.array(np.bincount(self.doc, np.log10(self.chance), docs)),
+                "n_tokens": pa.array(np.bincount(self.doc, minlength=len(self.ids)).astype(np.int64)),
+                "n_known": pa.array(self.known),
+                "base_score": pa.array(self.base),
+                "score": pa.array(self.done + self._per_document(np.log10(self.chance))),
             }
         )
 
 
+def _cost(n: np.ndarray, of: np.ndarray | int) -> np.ndarray:
+    """Surprise at a word seen ``n`` times ``of`` so many, in steps."""
+    return np.rint(-np.log(np.maximum(n, 1) / of) * STEPS).astype(np.int64)
+
+
 def _decide(level: int, min_gain: float):
     """Add up what follows each context of a bucket, and tell the groups the counts and which contexts are states.
 
@@ -204,7 +242,7 @@ def _decide(level: int, min_gain: float):
     return decide
 
 
-def _ask_words(total: int, min_gain: float, buckets: int):
+def _ask(total: int, min_gain: float, buckets: int):
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
@@ -213,12 +251,12 @@ def _ask_words(total: int, min_gain: float, buckets: int):
     return ask
 
 
-def _with_tree(levels: int, total: int, distinct: int, min_gain: float, then):
-    """Give ``then`` each group after it took in the answers of all levels so far."""
+def _with_tree(levels: range, total: int, distinct: int, min_gain: float, then):
+    """Give ``then`` each group after it took in the answers of all ``levels``."""
 
     def grow(table: pa.Table, answers: pa.Table) -> pa.Table:
         group, level = _Group(table, total, min_gain), answers.column("level").to_numpy()
-        for k in range(levels):
+        for k in levels:
             group.learn(answers.filter(pa.array(level == k)), distinct)
         return then(group)
 
@@ -239,22 +277,27 @@ def suffix_tree_scores(docs: DataFrame, held_out: Column, min_gain: float = 20.0
     groups = materialize(keyed(flagged, "held_out").mapInArrow(_groups, GROUPS))
     total = groups.agg(F.coalesce(F.sum("learned"), F.lit(0))).first()[0]
 
-    passes, distinct, going = [], 0, True
+    passes, first, level, distinct, going = [], 0, 0, 0, True
+
+    def with_answers(then, schema: str) -> DataFrame:
+        """What ``then`` makes of each group after it took in the answers since pass ``first``."""
+        known = reduce(DataFrame.unionByName, passes).groupBy("part")
+        return groups.groupBy("part").cogroup(known).applyInArrow(_with_tree(range(first, level), total, distinct, min_gain, then), schema)
+
     while going:
-        level = len(passes)
-        if level:
-            known = reduce(DataFrame.unionByName, passes).groupBy("part")
-            ask = _with_tree(level, total, distinct, min_gain, lambda group: group.asked(buckets))
-            asked = groups.groupBy("part").cogroup(known).applyInArrow(ask, ASKED)
+        if level == REPLAYED:
+            groups, passes, first = materialize(with_answers(_Group.kept, KEPT)), [], level
+        if passes:
+            asked = with_answers(lambda group: group.asked(buckets), ASKED)
         else:
-            asked = groups.mapInArrow(_ask_words(total, min_gain, buckets), ASKED)
+            asked = groups.mapInArrow(_ask(total, min_gain, buckets), ASKED)
         answers = materialize(asked.groupBy("bucket").applyInArrow(_decide(level, min_gain), ANSWERED))
         found = answers.agg(F.coalesce(F.sum("distinct"), F.lit(0)), F.coalesce(F.sum("open"), F.lit(0))).first()
         distinct, going = (distinct, found[1] > 0) if level else (found[0], total > 0)
         passes.append(answers)
+        level += 1
 
-    score = _with_tree(len(passes), total, distinct, min_gain, _Group.scores)
-    scored = groups.groupBy("part").cogroup(reduce(DataFrame.unionByName, passes).groupBy("part")).applyInArrow(score, SCORED)
+    scored = with_answers(_Group.scores, SCORED)
     return scored.select(
         id_or_null(), "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score"
     )
