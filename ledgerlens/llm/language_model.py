@@ -16,8 +16,9 @@ Where the work is done:
    still gain, with the words that follow them and their counts, to buckets by
    hash of the context.  A bucket sees all that follows its contexts, decides
    which are states, and answers each group.
-3. After ``REPLAYED`` passes few places can still gain from a longer context.  The
-   groups then write down what is known about these, and later passes start there.
+3. After ``REPLAYED`` passes few places can still gain from a longer context.  From
+   then on each pass writes down what is known about these, with the words of their
+   documents only, and the next one starts there.
 4. Each group scores its documents with all answers.
 
 A context is left out before it is counted only where no outcome could make it a
@@ -48,13 +49,13 @@ SMOOTHING = (2000.0, 100.0, 20.0)
 LEAST_SEEN = 2
 #: Log-likelihoods are added up as whole numbers of this fraction, so that the order does not matter.
 STEPS = 1 << 10
-#: Passes whose answers each later pass takes in anew; from then on the groups keep what they learned.
+#: Passes before the groups keep what they learned; until then it is shorter to take in all answers anew.
 REPLAYED = 3
 #: Bits of a following word's hash that are left out: its context already tells most sequences apart.
 SHORTER = U64(24)
 GROUPS = "part long, ids binary, held_out binary, lengths binary, words binary, codes binary, learned long"
 KEPT = (
-    "part long, level int, ids binary, held_out binary, lengths binary, words binary, codes binary, "
+    "part long, level int, ids binary, held_out binary, lengths binary, whole binary, words binary, codes binary, "
     "known binary, base binary, done binary, at binary, chances binary, costs binary, before binary"
 )
 ASKED = "part long, bucket int, contexts binary, followers binary, costs binary, words binary, counts binary"
@@ -97,7 +98,9 @@ class _Group:
         row = {c: table.column(c)[0].as_py() for c in table.schema.names}
         self.part, self.total, self.min_gain = row["part"], total, min_gain
         self.ids, self.held_out = unpack(row["ids"], np.int64), unpack(row["held_out"], np.uint8).astype(bool)
-        lengths = unpack(row["lengths"], np.int64)
+        self.lengths = unpack(row["lengths"], np.int64)
+        # documents without open places have left their words behind
+        lengths = np.where(unpack(row["whole"], np.uint8) > 0, self.lengths, 0) if "whole" in row else self.lengths
         self.words, self.codes = unpack(row["words"], U64), unpack(row["codes"], np.int32)
         self.doc = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
         self.place = np.arange(len(self.codes)) - (np.cumsum(lengths) - lengths)[self.doc]
@@ -106,7 +109,10 @@ class _Group:
         self.level = row.get("level", 0)
         if not self.level:
             self.done, self.at = np.zeros(len(self.ids)), np.arange(len(self.codes))
-            return self._sequences(self.words[self.codes], np.zeros(len(self.codes), np.int64))
+            self.hash, self.which = self.words[self.codes], self.codes
+            self.contexts, self.owner = self.words, np.arange(len(self.words))
+            self.pairs, self.pair, self.follower = self.owner, self.codes, np.zeros(len(self.words), np.int64)
+            return
         self.known, self.base, self.done = unpack(row["known"], np.int64), unpack(row["base"], np.float64), unpack(row["done"], np.float64)
         self.at = unpack(row["at"], np.int64)
         self.chance[self.at], self.cost[self.at] = unpack(row["chances"], np.float64), unpack(row["costs"], np.int64)
@@ -118,13 +124,15 @@ class _Group:
 
     def kept(self) -> pa.Table:
         """The group with what it learned: sums for the documents, and details for the open places only."""
-        is_open = np.zeros(len(self.codes), bool)
-        is_open[self.at] = True
+        is_open, whole = np.zeros(len(self.codes), bool), np.zeros(len(self.ids), bool)
+        is_open[self.at], whole[self.doc[self.at]] = True, True
         done = self.done + self._per_document(np.where(is_open, 0.0, np.log10(self.chance)))
+        stays = whole[self.doc]
+        used, codes = np.unique(self.codes[stays], return_inverse=True)
         binary = {
-            "ids": self.ids, "held_out": self.held_out.astype(np.uint8), "lengths": np.bincount(self.doc, minlength=len(self.ids)).astype(np.int64),
-            "words": self.words, "codes": self.codes, "known": self.known, "base": self.base, "done": done,
-            "at": self.at, "chances": self.chance[self.at], "costs": self.cost[self.at], "before": self.often[self.at - 1],
+            "ids": self.ids, "held_out": self.held_out.astype(np.uint8), "lengths": self.lengths, "whole": whole.astype(np.uint8),
+            "words": self.words[used], "codes": codes.astype(np.int32), "known": self.known, "base": self.base, "done": done,
+            "at": np.cumsum(stays)[self.at] - 1, "chances": self.chance[self.at], "costs": self.cost[self.at], "before": self.often[self.at - 1],
         }
         columns = {"part": pa.array([self.part], pa.int64()), "level": pa.array([self.level], pa.int32())}
         return pa.table(columns | {k: pa.array([pack(v)], pa.binary()) for k, v in binary.items()})
@@ -134,11 +142,23 @@ class _Group:
 
     def _sequences(self, context: np.ndarray, word: np.ndarray) -> None:
         """Number the distinct contexts at the open places, and the distinct pairs of context and following word."""
-        self.contexts, which = np.unique(context, return_inverse=True)
+        contexts, which = np.unique(context, return_inverse=True)
+        self._pairs(contexts, which, word)
+
+    def _single_words(self) -> None:
+        """The same for contexts of one word, which have numbers already."""
+        before = self.codes[self.at - 1]
+        present = np.flatnonzero(np.bincount(before, minlength=len(self.words)))
+        contexts = follow(np.full(len(present), END_OF_TEXT), self.words[present])
+        order, rank = np.argsort(contexts), np.zeros(len(self.words), np.int64)
+        rank[present[order]] = np.arange(len(order))
+        self._pairs(contexts[order], rank[before], self.codes[self.at].astype(np.int64))
+
+    def _pairs(self, contexts: np.ndarray, which: np.ndarray, word: np.ndarray) -> None:
         width = len(self.words) + 1
         self.pairs, self.pair = np.unique(which * width + word, return_inverse=True)
         self.owner, self.follower = self.pairs // width, self.pairs % width
-        self.hash, self.which = context, which
+        self.contexts, self.which, self.hash = contexts, which, contexts[which]
 
     def asked(self, buckets: int) -> pa.Table:
         """The contexts at the open places with what follows them, in rows for each bucket."""
@@ -174,7 +194,7 @@ class _Group:
             self.known, self.base = self._per_document(after > 0).astype(np.int64), self._per_document(np.log10(self.chance))
             self.often, seen, going = after.copy(), np.full(len(at), self.total), np.ones(len(at), bool)
             self.cost = _cost(after, max(self.total, 1))
-            context = np.full(len(at), END_OF_TEXT)
+            context = self.hash
         else:
             state, weight = kind > 0, SMOOTHING[min(self.level, len(SMOOTHING)) - 1]
             self.often[at] = after
@@ -189,6 +209,8 @@ class _Group:
         most = self.often[at - 1]
         worth = (most >= LEAST_SEEN) & (most * np.log(np.maximum(seen, 1)) >= self.min_gain)
         self.at = at[worth]
+        if self.level == 1:
+            return self._single_words()
         self._sequences(follow(context[worth], self.words[self.codes[self.at - self.level]]), self.codes[self.at].astype(np.int64))
 
     def scores(self) -> pa.Table:
@@ -196,7 +218,7 @@ class _Group:
             {
                 "row_id": pa.array(self.ids),
                 "held_out": pa.array(self.held_out),
-                "n_tokens": pa.array(np.bincount(self.doc, minlength=len(self.ids)).astype(np.int64)),
+                "n_tokens": pa.array(self.lengths),
                 "n_known": pa.array(self.known),
                 "base_score": pa.array(self.base),
                 "score": pa.array(self.done + self._per_document(np.log10(self.chance))),
@@ -285,7 +307,7 @@ def suffix_tree_scores(docs: DataFrame, held_out: Column, min_gain: float = 20.0
         return groups.groupBy("part").cogroup(known).applyInArrow(_with_tree(range(first, level), total, distinct, min_gain, then), schema)
 
     while going:
-        if level == REPLAYED:
+        if level >= REPLAYED:
             groups, passes, first = materialize(with_answers(_Group.kept, KEPT)), [], level
         if passes:
             asked = with_answers(lambda group: group.asked(buckets), ASKED)
