@@ -14,7 +14,7 @@ from ledgerlens.modeling import explain
 from ledgerlens.modeling import models as m
 from ledgerlens.operators import evaluation as ev
 from ledgerlens.plans.common import PANEL_KEYS, panel
-from ledgerlens.session import run_folder
+from ledgerlens.session import materialize, run_folder
 
 TEST_DATE = "2024-12-31"
 KEEP = [*PANEL_KEYS, "target"]
@@ -466,8 +466,8 @@ def jaccard_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def jaccard_neighbours_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Approximate 25 nearest holders by Jaccard distance, via MinHash LSH over distinct feature patterns."""
+    """Approximate 25 nearest holders by Jaccard distance, comparing distinct feature patterns that sort near to each other."""
     from ledgerlens.operators.neighbours import approx_pattern_neighbours, holder_neighbours
 
     rows, pats, nf = _pattern_rows(spark, base_dir)
-    return holder_neighbours(rows, "holder_id", approx_pattern_neighbours(pats, nf))
+    return holder_neighbours(rows, "holder_id", approx_pattern_neighbours(materialize(pats), nf))

@@ -66,3 +66,18 @@ def test_approx_recall_and_exact_distances(spark, sf001, expected):
         total += len(must)
         found += len(must & got.get(h, set()))
     assert total == 0 or found / total >= 0.9
+
+
+def test_blocks_of_sorted_patterns_find_nearly_all_neighbours(spark):
+    import random
+
+    from ledgerlens.operators.neighbours import approx_pattern_neighbours, exact_pattern_neighbours
+
+    rng = random.Random(5)
+    masks = {sum((rng.random() < (i + 1) / 15) << i for i in range(14)) for _ in range(3000)}
+    pats = spark.createDataFrame([(m, [k]) for k, m in enumerate(sorted(masks))], "mask long, ids array<long>")
+    read = lambda found: {r["mask"]: [(n["id"], n["distance"]) for n in r["neighbours"]] for r in found.collect()}
+    exact, near = read(exact_pattern_neighbours(pats)), read(approx_pattern_neighbours(pats, 14, block=len(masks) // 4))
+    nearer = {(m, i) for m, found in exact.items() for i, d in found if d < found[-1][1]}
+    assert set(near) == set(exact)
+    assert len(nearer & {(m, i) for m, found in near.items() for i, _ in found}) >= 0.9 * len(nearer)
