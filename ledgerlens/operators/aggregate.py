@@ -174,8 +174,9 @@ def cell_aggregates(cells: DataFrame, key: str) -> DataFrame:
 def finish_cell_stats(stats: DataFrame, keys: DataFrame, key: str, categories: Sequence[str],
                       all_label: str = "all") -> DataFrame:
     """Rounded statistics on the full key x category x sign grid; empty cells get count 0."""
-    out = stats.select(
-        key, "category", "sign",
+    labels = [*categories, all_label]
+    cell = F.struct(
+        "category", "sign",
         F.round(F.round(F.col("_sum"), 2).cast("double"), 4).alias("round_sum"),
         F.col("_n").cast("long").alias("count"),
         # exact decimal mean, rounded half-up at 4 places
@@ -185,14 +186,18 @@ def finish_cell_stats(stats: DataFrame, keys: DataFrame, key: str, categories: S
         F.round(F.col("_max"), 4).alias("max"),
         F.round(F.col("_min"), 4).alias("min"),
     )
-    labels = [*categories, all_label]
-    grid_cells = F.array(*[F.struct(F.lit(c).alias("category"), F.lit(s).alias("sign")) for c in labels for s in ("in", "out", "tot")])
-    grid = keys.select(key).distinct().select(key, F.inline(grid_cells))
-    full = grid.join(out, [key, "category", "sign"], "left")
-    return full.select(
-        key, "category", "sign", "round_sum", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
-        "mean", "abs_stddev", "abs_cv", "max", "min",
-    )
+    found = stats.where(F.col(key).isNotNull() & F.col("category").isin(labels)).select(key, cell.alias("_cell"))
+    # only cells with movements are shuffled; the empty ones are added to each key where it ends up
+    every = keys.select(key).distinct().withColumn("_cell", F.lit(None))
+    packed = found.unionByName(every).groupBy(key).agg(F.collect_list("_cell").alias("_cells"))
+    grid = F.array(*[F.struct(F.lit(c).alias("category"), F.lit(s).alias("sign")) for c in labels for s in ("in", "out", "tot")])
+    held = F.transform("_cells", lambda c: F.struct(c["category"].alias("category"), c["sign"].alias("sign")))
+    no_value = [F.lit(None).cast("double").alias(c) for c in ("mean", "abs_stddev", "abs_cv", "max", "min")]
+    empty = F.transform(F.array_except(grid, held), lambda c: F.struct(
+        c["category"].alias("category"), c["sign"].alias("sign"), F.lit(None).cast("double").alias("round_sum"),
+        F.lit(0).cast("long").alias("count"), *no_value,
+    ))
+    return packed.select(key, F.inline(F.concat("_cells", empty)))
 
 
 def signed_category_stats(
@@ -208,7 +213,7 @@ def signed_category_stats(
 
     Each movement feeds at most four (category, sign) cells, so the rows are
     exploded into their cells and aggregated once (map-side combine); cells
-    without rows are filled from the key x category x sign grid with count 0.
+    of the category x sign grid without rows are added to each key with count 0.
     """
     stats = cell_aggregates(category_cells(df, key, category_col, value_col, all_label), key)
     return finish_cell_stats(stats, df, key, categories, all_label)
