@@ -29,7 +29,19 @@ def prepared_panel(spark: SparkSession, base_dir: str, fill: str = "name") -> tu
     p = panel(spark, base_dir)
     num, txt = m.feature_columns(p)
     p = m.with_text_defaults(m.numeric_inputs(p, num, fill=fill), txt)
-    return p, num, txt
+    return dealt_rows(p), num, txt
+
+
+def dealt_rows(p: DataFrame, rows_per_task: int = 50_000) -> DataFrame:
+    """The panel written once in even parts, where it is too large for one task.
+
+    Fitting passes over the rows hundreds of times with one task per part, and a
+    panel of a few large files would leave most cores idle.
+    """
+    parts = math.ceil(p.count() / rows_per_task)
+    if parts <= 1:
+        return p
+    return materialize(p.repartition(parts, *PANEL_KEYS).sortWithinPartitions(*PANEL_KEYS))
 
 
 def _quarter_split(p: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -123,3 +123,10 @@ def test_kernel_svm_learns_from_text_features(spark):
     mean = lambda names: sum(r["pred"] for r in scored if r["name"] in names) / sum(r["name"] in names for r in scored)
     assert mean("ac") > 0.8 and mean("bd") < 0.2
     assert predict(spark.createDataFrame([(0.5, "new", 0)], train.schema), ["target"]).count() == 1
+
+
+def test_large_panels_are_dealt_into_even_parts(spark):
+    p = spark.range(1000).selectExpr("id as holder_id", "date'2024-12-31' as reference_date", "id % 7 as x").coalesce(1)
+    dealt = models.dealt_rows(p, rows_per_task=250)
+    assert len(dealt.inputFiles()) == 4
+    assert sorted(dealt.collect()) == sorted(p.collect())
