@@ -10,7 +10,7 @@ import math
 import os
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Model, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -107,7 +107,12 @@ def fit_pipeline(train: DataFrame, numeric: Sequence[str], text: Sequence[str],
     return Pipeline(stages=[*stages, estimator]).fit(train)
 
 
-def score(model: PipelineModel, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+def fit_inputs(train: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> PipelineModel:
+    """The part of ``fit_pipeline`` before the estimator: it adds the column ``features`` that estimators read."""
+    return Pipeline(stages=assembly_stages(numeric, text)[0]).fit(train)
+
+
+def score(model: Model, df: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Rows of ``keep`` plus ``pred`` = predicted probability of class 1."""
     out = model.transform(df)
     return out.select(*keep, vector_to_array("probability")[1].alias("pred"))

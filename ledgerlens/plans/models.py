@@ -320,7 +320,10 @@ def propensity_training(spark: SparkSession, base_dir: str, trials: int = 64, pa
     """
     p, num, txt = prepared_panel(spark, base_dir)
     train, test = _quarter_split(p)
-    fit_rows, valid_rows = train.where(~F.col("is_validation")), train.where("is_validation")
+    # features are indexed and assembled once for all trials
+    inputs = m.fit_inputs(train.where(~F.col("is_validation")), num, txt).transform(train)
+    inputs = materialize(inputs.select("target", "is_validation", "features"))
+    fit_rows, valid_rows = inputs.where(~F.col("is_validation")), inputs.where("is_validation")
     rng = random.Random(42)
     grid = []
     for t in range(trials):
@@ -333,8 +336,7 @@ def propensity_training(spark: SparkSession, base_dir: str, trials: int = 64, pa
     def run(g):
         est = m.gbt_classifier(max_iter=g["max_iter"], depth=g["depth"], step=g["step"], subsample=g["subsample"],
                                col_fraction=str(g["col_fraction"]), validation=None)
-        model = m.fit_pipeline(fit_rows, num, txt, est)
-        s = m.score(model, valid_rows, ["target"])
+        s = m.score(est.fit(fit_rows), valid_rows, ["target"])
         return {**g, "pr_auc": ev.pr_auc(s, "pred", "target").first()["pr_auc"]}
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:

@@ -130,3 +130,10 @@ def test_large_panels_are_dealt_into_even_parts(spark):
     dealt = models.dealt_rows(p, rows_per_task=250)
     assert len(dealt.inputFiles()) == 4
     assert sorted(dealt.collect()) == sorted(p.collect())
+
+
+def test_inputs_assembled_once_give_the_same_model(spark):
+    df = _frame(spark)
+    est, names = m.gbt_classifier(max_iter=2, depth=2, validation=None), ["x1", "x2", "x3"]
+    inputs = m.fit_inputs(df, names, []).transform(df)
+    assert m.score(est.fit(inputs), inputs, ["k"]).collect() == m.score(m.fit_pipeline(df, names, [], est), df, ["k"]).collect()
