@@ -1,14 +1,18 @@
 """The suffix tree's scores against a plain statement of its rules."""
 
 import math
+import os
 import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import language_model
+from ledgerlens.llm.text import U64, distinct
+from ledgerlens.session import SHUFFLE_CLEANUP_CONF, checkpoint_root
 
 MIN_GAIN = 6.0
 
@@ -69,3 +73,25 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "one two"), (2, None)], "doc_id long, text string")
     found = {r["doc_id"]: r for r in language_model.suffix_tree_scores(docs, F.lit(True)).collect()}
     assert found[1]["n_tokens"] == 3 and found[1]["n_known"] == 0 and found[2]["train_tokens"] == 0
+
+
+def test_replaced_tables_take_no_disk(spark):
+    folder = os.path.join(checkpoint_root(spark), "materialized")
+    tables = lambda: set(os.listdir(folder)) if os.path.exists(folder) else set()
+    before, cleanup = tables(), spark.conf.get(SHUFFLE_CLEANUP_CONF, None)
+    # made-up texts in which a word depends on how many like it came before, so that the tree takes many passes
+    docs = spark.createDataFrame([(i, "a a a a a b " * 40 + "c " * i) for i in range(20)], "doc_id long, text string")
+    scored = language_model.suffix_tree_scores(docs, F.lit(False), MIN_GAIN)
+    assert len(tables() - before) <= 2
+    assert spark.conf.get(SHUFFLE_CLEANUP_CONF, None) == cleanup
+    assert scored.count() == scored.count() == 20
+
+
+@pytest.mark.parametrize("largest", [5, 1 << 40, (1 << 64) - 1])
+def test_distinct_numbers_and_their_places(largest):
+    values = np.random.default_rng(3).integers(0, largest, 500, U64, endpoint=True)
+    values = np.concatenate([values, values[:99], [U64(largest)]])
+    for part in (values, values[:1], values[:0]):
+        found, which = distinct(part)
+        expected = np.unique(part, return_inverse=True)
+        assert found.tolist() == expected[0].tolist() and which.tolist() == expected[1].tolist()
