@@ -32,7 +32,7 @@ from pyspark.sql.window import Window
 from ledgerlens.llm.anchors import bitmap_of, marked
 from ledgerlens.llm.components import components
 from ledgerlens.llm.text import U64, NO_ID, follow, gathered, keyed, mix, pack, slices, total_bytes, unpack, whole_windows, windows_of, words_of
-from ledgerlens.session import materialize
+from ledgerlens.session import ScratchTables
 
 SHINGLE = 5
 PERCENT = 80
@@ -41,7 +41,7 @@ BUCKET_BYTES = 8 << 20
 PICKED = 0.4
 #: Sets with one prefix shingle that are put in order together.
 CHAIN = 10_000
-#: In an order by hash, each set is compared with so many before it.
+#: In each order, by size or by hash, a set is compared with so many before it.
 REACH = 8
 #: So many shingles before a common one are looked at to see that it is not the first.
 EARLIER = 8
@@ -179,13 +179,13 @@ def _describe(percent: int, bitmap):
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs of set names (a, b) whose sets are similar enough."""
+    """Those of the pairs of set names (a, b) whose sets are similar enough, with all their columns."""
     side = lambda k: sets.select(F.col("name").alias(k), F.col("shingles").alias(f"{k}_has"))
     both = F.size(F.array_intersect("a_has", "b_has"))
     return (
         pairs.join(side("a"), "a").join(side("b"), "b")
         .where(both * 100 >= (F.size("a_has") + F.size("b_has") - both) * percent)
-        .select("a", "b")
+        .select(*pairs.columns)
     )
 
 
@@ -194,15 +194,17 @@ def _neighbours(postings: DataFrame, order: Column, reach: int, percent: int) ->
 
     Long lists are ordered in parts.  Where a common shingle stands in the two
     sets bounds how many they share; pairs that cannot share enough are left out.
+    Returns the pairs (a, b) and the list, or one of the lists, where they met.
     """
     part = F.pmod(F.xxhash64("name"), F.ceil(F.col("df") / CHAIN))
-    parts = postings.select("shingle", part.alias("part"), F.struct(order.alias("order"), "n", "name", "component", "known", "pos").alias("item"))
-    heads = parts.groupBy("shingle", "part").agg(F.min("item").alias("item"))
+    parts = postings.select("shingle", "df", part.alias("part"), F.struct(order.alias("order"), "n", "name", "component", "known", "pos").alias("item"))
+    heads = parts.where(F.col("df") > CHAIN).groupBy("shingle", "part").agg(F.min("item").alias("item"))
 
     def chain(df: DataFrame, *keys: str) -> DataFrame:
         places = Window.partitionBy(*keys).orderBy("item")
         earlier = F.array(*[F.lag("item", k).over(places) for k in range(1, reach + 1)])
-        return df.select(F.col("item").alias("y"), earlier.alias("earlier")).select(F.explode("earlier").alias("x"), "y")
+        spot = F.xxhash64(*keys).alias("spot")
+        return df.select(spot, F.col("item").alias("y"), earlier.alias("earlier")).select("spot", F.explode("earlier").alias("x"), "y")
 
     close = F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent
     pairs = chain(parts, "shingle", "part").union(chain(heads, "shingle")).where(close & (F.col("x.component") != F.col("y.component")))
@@ -210,7 +212,7 @@ def _neighbours(postings: DataFrame, order: Column, reach: int, percent: int) ->
     spare = most * (100 + percent) - (F.col("x.n") + F.col("y.n")) * percent
     return (
         pairs.groupBy(F.least("x.name", "y.name").alias("a"), F.greatest("x.name", "y.name").alias("b"))
-        .agg(F.min(spare).alias("spare")).where("spare >= 0").select("a", "b")
+        .agg(F.min(spare).alias("spare"), F.min("spot").alias("spot")).where("spare >= 0").select("a", "b", "spot")
     )
 
 
@@ -242,12 +244,13 @@ def _group_pairs(prefixes: DataFrame, label: DataFrame, percent: int) -> DataFra
 
 def _joined_further(joined: DataFrame, links: DataFrame) -> DataFrame:
     """Components after more links, from those known so far: each node's link to its component stands for all earlier ones."""
-    return components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+    return components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links.select("a", "b")))
 
 
 def _placed(docs: DataFrame, percent: int) -> DataFrame:
     """For each row its row_id and row_text, the size of its set, and its component; NULL for sets without shingles."""
     rows, spark = keyed(docs), docs.sparkSession
+    write = ScratchTables(spark).write
     size = total_bytes(rows)
     shared = (
         rows.select("text").mapInArrow(_send_picked(percent, size // BUCKET_BYTES + 1), "bucket int, hashes binary, names binary, need binary, n binary")
@@ -255,35 +258,37 @@ def _placed(docs: DataFrame, percent: int) -> DataFrame:
         .groupBy("bucket").applyInArrow(_often_shared, "name long")
     )
     bitmap = spark.sparkContext.broadcast(bitmap_of(shared, "name", size))
-    described = materialize(rows.mapInArrow(_describe(percent, bitmap), "row_id long, row_text long, n long, name binary, shingles array<long>"))
+    described = write(rows.mapInArrow(_describe(percent, bitmap), "row_id long, row_text long, n long, name binary, shingles array<long>"))
 
-    sets = materialize(described.where("shingles IS NOT NULL").dropDuplicates(["name"]).select("name", "n", "shingles"))
+    sets = write(described.where("shingles IS NOT NULL").dropDuplicates(["name"]).select("name", "n", "shingles"))
     each = sets.select("name", "n", F.explode("shingles").alias("shingle"))
     often = each.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
     # shingles that one set alone has come first in the order, then the rarest
     order = F.sort_array(F.collect_list(F.struct("df", "shingle")))
     prefix_size = F.floor(F.col("n") * (100 - percent) / 100) + 1
     alone = F.col("n") - F.size("shared")
-    prefixes = materialize(
+    prefixes = write(
         each.join(often, "shingle").groupBy("name", "n").agg(order.alias("shared"))
         .where(prefix_size > alone)
         .select("name", "n", F.size("shared").alias("known"), F.slice("shared", F.lit(1), (prefix_size - alone).cast("int")).alias("shared"))
         .select("name", "n", "known", F.col("shared.shingle").alias("prefix"), "shared")
     )
     postings = prefixes.select("name", "n", "known", F.posexplode("shared").alias("pos", "s")).select("name", "n", "known", "pos", "s.shingle", "s.df")
-    joined = components(_verified(_neighbours(postings.withColumn("component", F.col("name")), F.col("n"), 1, percent), sets, percent))
-    # sets that this left apart meet others, in an order that differs by shingle and turn, until a turn links next to none
+    # sets meet others of their size first, then in an order that differs by shingle and turn, until a turn links next to none
     n_sets = sets.count()
+    labelled, order, joined = postings.withColumn("component", F.col("name")), F.col("n"), None
     for turn in count():
-        labelled = postings.join(joined, F.col("name") == F.col("node"), "left").withColumn("component", F.coalesce("component", "name"))
-        order = F.xxhash64("name", "shingle", F.lit(turn))
-        more = materialize(_verified(_neighbours(labelled, order, REACH, percent), sets, percent))
+        more = write(_verified(_neighbours(labelled, order, REACH, percent), sets, percent))
         found = more.count()
-        if found:
+        if joined is None:
+            joined = components(more, "spot")
+        elif found:
             joined = _joined_further(joined, more)
         if found * 200 <= n_sets:
             break
-    more = materialize(_verified(_group_pairs(prefixes, joined, percent), sets, percent))
+        labelled = postings.join(joined, F.col("name") == F.col("node"), "left").withColumn("component", F.coalesce("component", "name"))
+        order = F.xxhash64("name", "shingle", F.lit(turn))
+    more = write(_verified(_group_pairs(prefixes, joined, percent), sets, percent))
     if not more.isEmpty():
         joined = _joined_further(joined, more)
     return described.join(joined, F.col("name") == F.col("node"), "left").select(

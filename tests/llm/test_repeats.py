@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from ledgerlens.llm import anchors, bytestrings, passages
+from ledgerlens.llm import components as component_search
 from ledgerlens.llm.components import components
 from ledgerlens.llm.decontamination import contamination, without_contaminated
 from ledgerlens.llm.near_copies import near_copy_components, without_near_copies
@@ -115,6 +116,15 @@ def test_components_follow_long_chains(spark):
     assert found == {k: 0 for k in range(1, 41)} | {100: 90, 95: 90}
 
 
+def test_chains_that_meet_in_one_place_take_one_round(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(component_search, "materialize", lambda df: written.append(df) or df.localCheckpoint())
+    links = spark.createDataFrame([(k + 1, k, k // 300) for k in range(600) if k != 299], "a long, b long, place long")
+    found = {r["node"]: r["component"] for r in components(links, "place").collect()}
+    assert found == {k: 0 for k in range(1, 300)} | {k: 300 for k in range(301, 601)}
+    assert len(written) == 1
+
+
 def test_benchmark_windows_are_found(spark, corpus, pairs):
     texts = [t for _, t in pairs]
     items = [(1, " ".join(WORD.findall(texts[10])[3:30])), (2, "ONE!"), (20, "one two"), (3, None), (None, "b, c"), (4, "Never seen at all")]
